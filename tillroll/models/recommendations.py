@@ -15,9 +15,9 @@ from tillroll.operators.neighbours import nearest_neighbours, score_unowned
 from tillroll.operators.pairs import count_pairs
 from tillroll.operators.ranking import top_per_group, value_ranks
 from tillroll.operators.sets import stack
+from tillroll.plans.baskets import invoice_members
 from tillroll.plans.buyers import dated_invoices, days_ago
 from tillroll.plans.catalogue import ARTIST
-from tillroll.plans.sales import lines_of, with_item
 from tillroll.policy import IDLE_DAYS
 from tillroll.sources.scratch import Output, materialize, output_folder
 from tillroll.sources.store import Source, Store, open_store
@@ -88,23 +88,15 @@ def _spaced(column: str) -> Column:
 
 def _purchases(store: Store, days: int) -> DataFrame:
     """One row per dated invoice of a listed customer and artist on it."""
-    invoices = dated_invoices(store).select(
-        "invoice_id",
-        F.col("invoice_id").alias("basket"),
-        "customer_id",
-        (days_ago(store, "invoice_date") <= days).alias("later"),
-    )
+    later = (days_ago(store, "invoice_date") <= days).alias("later")
+    invoices = dated_invoices(store).select("invoice_id", "customer_id", later)
     listed = lookup(invoices, store["store_customer"].select("customer_id"), "customer_id", "semi")
-    return (
-        with_item(store, lines_of(store, listed), ARTIST)
-        .groupBy("basket", F.col("artist_id").alias("item"), "customer_id", "later")
-        .agg(F.count("*").alias("lines"))
-    )
+    return invoice_members(store, ARTIST, listed)
 
 
 def _artist_neighbours(history: DataFrame, k: int) -> DataFrame:
     """Each artist's nearest neighbours, weighted by their share of the invoices in common."""
-    shared = count_pairs(history.select("basket", "item", "lines"))
+    shared = count_pairs(history)
     arcs = both_directions(shared.withColumnRenamed("baskets", "weight"), "item", "neighbour")
     total = F.aggregate("neighbours.weight", F.lit(float(_PRIOR_INVOICES)), lambda a, b: a + b)
     return (
