@@ -3,19 +3,24 @@ from pathlib import Path
 
 import pytest
 
+from tests.helpers import settings
 from tests.stores import messy_store, write_store
 from tillroll import build_session
+from tillroll.operators import joins, pairs, similarity
+from tillroll.sources import stored_table
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    options = {
         "spark.sql.shuffle.partitions": "8",
+        # Tests are many and short, so the JVM's optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone far from UTC and with daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/Santiago",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -39,3 +44,22 @@ def messy(tmp_path_factory) -> Path:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> Path:
     return write_store(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def small_buckets(monkeypatch):
+    """Splits even a tiny stored table into several partitions."""
+    monkeypatch.setattr(stored_table, "IDS_PER_RANGE", 16)
+    monkeypatch.setattr(stored_table, "BUCKETS", 4)
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch, small_buckets):
+    """Lowers every size limit, so that a tiny store takes the paths meant for a huge one."""
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
+    monkeypatch.setattr(joins, "PROBE_FRACTION", 0.5)
+    monkeypatch.setattr(pairs, "BLOCK_ITEMS", 3)
+    monkeypatch.setattr(pairs, "SEED_ITEMS", 3)
+    monkeypatch.setattr(similarity, "NARROW_BASKET", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -1,14 +1,20 @@
-"""Comparing Spark results with DuckDB, and adjusting the session for one test."""
+"""Comparing Spark results with DuckDB, adjusting the session, and stopping jobs midway."""
 
+import itertools
 import re
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pyarrow as pa
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillroll.registry import sql_for
+from tillroll.sources.files import Location
 from tillroll.sources.schemas import SCHEMAS
 
 
@@ -21,6 +27,11 @@ def duck(folder: Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def frame_of(spark, rows, schema: str):
+    columns = [pa.array(column) for column in zip(*rows)]
+    return spark.createDataFrame(pa.table(columns, names=StructType.fromDDL(schema).names), schema)
+
+
 def rows_of(frame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
@@ -37,13 +48,13 @@ def assert_same_rows(actual, expected) -> None:
         assert got == tuple(close)
 
 
-def assert_matches_sql(result, job, folder: Path) -> None:
+def assert_matches_sql(result, job, folder: Path, ordered: bool = True) -> None:
     """Same columns, types and rows as the job's SQL, and the same order if that ends in one."""
     sql = sql_for(job)
     expected = duck(folder).sql(sql).to_arrow_table()
     declared = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in declared]
-    arrange = list if re.search(r"^ORDER BY", sql, re.MULTILINE) else in_any_order
+    arrange = list if ordered and re.search(r"^ORDER BY", sql, re.MULTILINE) else in_any_order
     expected_rows = [tuple(row.values()) for row in expected.to_pylist()]
     assert_same_rows(arrange(rows_of(result)), arrange(expected_rows))
 
@@ -65,3 +76,50 @@ def settings(spark, values: dict[str, str]):
 
 def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+class Stopped(Exception):
+    """Stands in for a job that dies after writing files but before committing them."""
+
+
+@contextmanager
+def _stopping_when(should_stop):
+    publish = Location.publish_text
+
+    def publish_or_stop(commit, text):
+        if should_stop(commit.uri):
+            raise Stopped
+        publish(commit, text)
+
+    with mock.patch.object(Location, "publish_text", publish_or_stop):
+        yield
+
+
+def stopping_after(commits: int):
+    """Lets a number of commits through and fails all later ones."""
+    attempts = itertools.count()
+    return _stopping_when(lambda _: next(attempts) >= commits)
+
+
+def run_with_stops(job, versions: int = 4) -> int:
+    """Stop a job once at each of every table's first commits, restarting it until it ends.
+
+    Returns the number of stops.
+    """
+    stopped_at = set()
+
+    def first_attempt(commit: str) -> bool:
+        if commit in stopped_at or int(Path(commit).stem) > versions:
+            return False
+        stopped_at.add(commit)
+        return True
+
+    with _stopping_when(first_attempt):
+        while True:
+            stops = len(stopped_at)
+            try:
+                job()
+                return stops
+            except (Stopped, StreamingQueryException):
+                if len(stopped_at) == stops:
+                    raise

@@ -1,15 +1,44 @@
 """Every job that SQL can state is held against that SQL, run by DuckDB."""
 
+import re
+
 import pytest
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, physical_plan
+from tests.stores import messy_store, write_store
 from tillroll.registry import JOBS, sql_for
 
 WITH_SQL = [name for name, job in JOBS.items() if sql_for(job)]
+UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
+
+
+@pytest.fixture(scope="module")
+def mostly_null(tmp_path_factory):
+    return write_store(tmp_path_factory.mktemp("nulls"), **messy_store(seed=3, nulls=0.25))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("store", ["sample", "messy", "empty"])
+@pytest.mark.parametrize("store", ["sample", "messy"])
 def test_job_matches_its_sql(spark, request, store, name):
     folder = request.getfixturevalue(store)
     assert_matches_sql(JOBS[name](spark, folder), JOBS[name], folder)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+@pytest.mark.usefixtures("as_if_large")
+def test_the_plan_for_large_data_gives_the_same_rows(spark, mostly_null, name):
+    result = JOBS[name](spark, mostly_null)
+    assert_matches_sql(result, JOBS[name], mostly_null)
+    assert not UNSCALABLE.search(physical_plan(result))
+    assert "BroadcastExchange" not in physical_plan(result)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_an_empty_store_is_no_error(spark, empty, name):
+    result = JOBS[name](spark, empty)
+    if name in WITH_SQL:
+        assert_matches_sql(result, JOBS[name], empty)
+    elif name == "store_analysis_run":
+        assert [row.row_count for row in result.collect()] == [0] * 22
+    else:
+        assert result.collect() == []

@@ -3,5 +3,6 @@
 from tillroll.session import build_session
 from tillroll.sources.store import Store
 from tillroll.sources.stored_table import StoredTable
+from tillroll.streaming.runner import Pace
 
-__all__ = ["Store", "StoredTable", "build_session"]
+__all__ = ["Pace", "Store", "StoredTable", "build_session"]

@@ -7,6 +7,7 @@ table, so it can be run again whenever more notices or profiles have come in.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.jobs.quarantine import quarantine
 from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import first_per_group
 from tillroll.plans.profiles import latest_profiles
@@ -34,8 +35,7 @@ def release_year_backfill(
 
     with scratch_tables(spark) as keep:
         notices = keep(check_notices(store["album_release"], stored))
-        invalid = notices.where(F.col("reason").isNotNull()).drop("ReleaseYear")
-        StoredTable(spark, f"{folder}/quarantine").replace(invalid)
+        quarantine(notices.where(F.col("reason").isNotNull()).drop("ReleaseYear"), folder)
         valid = notices.where(F.col("reason").isNull()).select("album_id", *dating)
         winners = first_per_group(
             valid.unionByName(stored.select("album_id", *dating).dropna()),
@@ -74,8 +74,7 @@ def customer_profile_upsert(
     store = open_store(spark, source)
     folder = output_folder(spark, output, "customer_profiles")
     updates = store["profile_update"]
-    anonymous = updates.where(F.col("customer_id").isNull()).distinct()
-    StoredTable(spark, f"{folder}/quarantine").replace(anonymous)
+    quarantine(updates.where(F.col("customer_id").isNull()), folder)
 
     customers = _seeded(spark, f"{folder}/store_customer", store["store_customer"])
     customers.add_columns(

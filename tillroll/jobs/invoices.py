@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of
 from tillroll.functions.money import cents, money
+from tillroll.jobs.quarantine import quarantine
 from tillroll.plans.changes import (
     ACCEPTED,
     apply_entries,
@@ -27,7 +28,7 @@ def invoice_merge(spark: SparkSession, source: Source, *, output: Output = None)
     folder = output_folder(spark, output, "invoice_merge")
     feed = store["invoice_feed"]
     invalid = feed.withColumn("outcome", change_outcome()).where(F.col("outcome") != ACCEPTED)
-    StoredTable(spark, f"{folder}/quarantine").replace(invalid.distinct())
+    quarantine(invalid, folder)
 
     ledger = StoredTable(spark, f"{folder}/invoice", bucket_by="invoice_id")
     if not ledger.exists:

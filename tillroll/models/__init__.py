@@ -3,12 +3,13 @@
 from tillroll.models.churn import churn_drivers, churn_prediction
 from tillroll.models.recommendations import artist_recommendations
 from tillroll.models.taste import taste_segments
-from tillroll.models.value import future_value_prediction
+from tillroll.models.value import customer_outlook, future_value_prediction
 
 __all__ = [
     "artist_recommendations",
     "churn_drivers",
     "churn_prediction",
+    "customer_outlook",
     "future_value_prediction",
     "taste_segments",
 ]

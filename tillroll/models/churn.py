@@ -1,13 +1,11 @@
 """Who will stop buying, and what goes with it."""
 
-import math
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.models.history import behaviour, customer_histories, with_features
+from tillroll.models.history import Scorer, behaviour, customer_histories, with_features
 from tillroll.models.outputs import report, save
 from tillroll.policy import IDLE_DAYS
 from tillroll.sources.scratch import Output, output_folder
@@ -26,21 +24,25 @@ def churn_prediction(
     """
     folder = output_folder(spark, output, "churn_prediction")
     histories = customer_histories(open_store(spark, source), days)
-    scores = save(with_churn_probability(histories), folder, "scores")
+    scores = save(histories.transform(fit_churn(histories)), folder, "scores")
     report(churn_quality(scores), folder, "quality")
     return scores.select("customer_id", "held_out", "churned", "churn_probability")
 
 
-def with_churn_probability(histories: DataFrame) -> DataFrame:
-    """Fit a logistic regression on the customers who are not held out, and score everyone."""
-    examples = with_features(histories, behaviour())
-    training = examples.where(~F.col("held_out")).withColumn("label", F.col("churned").cast("int"))
+def fit_churn(histories: DataFrame) -> Scorer:
+    """Learn ``churn_probability`` by logistic regression, from the customers not held out."""
+    training = histories.where(~F.col("held_out")).withColumn("label", F.col("churned").cast("int"))
     share = training.agg(F.avg("label")).first()[0]
     if share in (None, 0, 1):
-        return histories.withColumn("churn_probability", F.lit(0.5 if share is None else share))
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training)
-    probability = vector_to_array("probability")[1].alias("churn_probability")
-    return model.transform(examples).select(*histories.columns, probability)
+        constant = F.lit(0.5 if share is None else share)
+        return lambda rows: rows.withColumn("churn_probability", constant)
+    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(with_features(training, behaviour()))
+
+    def score(rows: DataFrame) -> DataFrame:
+        probability = vector_to_array("probability")[1].alias("churn_probability")
+        return model.transform(with_features(rows, behaviour())).select(*rows.columns, probability)
+
+    return score
 
 
 def churn_quality(scores: DataFrame) -> DataFrame:
@@ -58,6 +60,8 @@ def churn_quality(scores: DataFrame) -> DataFrame:
     rising = Window.partitionBy("predictor").orderBy("level")
     stayed_below = F.sum("stayed").over(rising) - F.col("stayed") / 2
     customers = F.sum("lost") + F.sum("stayed")
+    comparisons = F.sum("lost").cast("double") * F.sum("stayed")
+    is_probability = F.col("predictor") != "idle_days"
     return (
         scores.where("held_out")
         .withColumns(predictors)
@@ -72,12 +76,8 @@ def churn_quality(scores: DataFrame) -> DataFrame:
         .groupBy("predictor")
         .agg(
             customers.alias("customers"),
-            F.try_divide(F.try_divide(F.sum("ordered"), F.sum("lost")), F.sum("stayed")).alias(
-                "roc_area"
-            ),
-            F.when(F.col("predictor") != "idle_days", F.sum("error") / customers).alias(
-                "mean_squared_error"
-            ),
+            F.try_divide(F.sum("ordered"), comparisons).alias("roc_area"),
+            F.when(is_probability, F.sum("error") / customers).alias("mean_squared_error"),
         )
     )
 
@@ -98,7 +98,7 @@ def churn_drivers(
     moments = examples.agg(
         *[F.array(F.avg(name), F.stddev(name)).alias(name) for name in (*FACTORS, "label")]
     ).first()
-    ratios = []
+    coefficients = []
     if moments["label"][1]:
         standardised = [
             (F.col(name) - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
@@ -106,5 +106,10 @@ def churn_drivers(
         ]
         regression = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-10)
         model = regression.fit(with_features(examples, standardised))
-        ratios = list(zip(FACTORS, map(math.exp, model.coefficients.toArray())))
-    return spark.createDataFrame(ratios, "factor string, odds_ratio double")
+        coefficients = model.coefficients.toArray().tolist()
+    return (
+        spark.range(1)
+        .select(F.posexplode(F.lit(coefficients).cast("array<double>")).alias("index", "value"))
+        .select(F.get(F.lit(list(FACTORS)), "index"), F.exp("value"))
+        .toDF("factor", "odds_ratio")
+    )

@@ -4,7 +4,7 @@ The last ``days`` of invoices are what happened next. All features come from bef
 model never sees what it is asked to predict.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -18,15 +18,22 @@ from tillroll.sources.store import Store
 # One customer in this many is kept out of training, to measure the model on.
 HOLD_OUT_EVERY = 5
 
+# A fitted model: it adds its predictions to customer histories.
+Scorer = Callable[[DataFrame], DataFrame]
 
-def customer_histories(store: Store, days: int) -> DataFrame:
-    """One row per listed customer who bought before the split: their history and its outcome."""
+
+def customer_histories(store: Store, days: int, *, up_to_now: bool = False) -> DataFrame:
+    """One row per listed customer who bought before the split: their history and its outcome.
+
+    With ``up_to_now`` the split is tomorrow, so all invoices are history and no outcome is known.
+    """
+    split_days_ago = -1 if up_to_now else days
     before = F.col("days_to_split") > 0
     days_to_split = F.when(before, F.col("days_to_split"))
     amount = F.zeroifnull(cents("total"))
     customers = (
         dated_invoices(store)
-        .withColumn("days_to_split", days_ago(store, "invoice_date") - days)
+        .withColumn("days_to_split", days_ago(store, "invoice_date") - split_days_ago)
         .groupBy("customer_id")
         .agg(
             F.min(days_to_split).alias("idle_days"),

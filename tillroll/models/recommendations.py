@@ -49,7 +49,7 @@ def artist_recommendations(
     owned = materialize(
         history.groupBy("customer_id", "item").agg(F.sqrt(F.count("*")).alias("interest"))
     )
-    learned = score_unowned(owned, _artist_neighbours(history, neighbours))
+    learned = _best(score_unowned(owned, _artist_neighbours(history, neighbours)), k)
     popular = materialize(most_popular_unowned(owned, k))
 
     scores = learned.unionByName(popular).groupBy("customer_id", "item").agg(F.max("score"))
@@ -69,21 +69,20 @@ def most_popular_unowned(owned: DataFrame, k: int) -> DataFrame:
     with more than those. The ``score`` is negative and rises with popularity.
     """
     items = owned.groupBy("item").agg(F.count("*").alias("buyers"))
-    items = items.withColumn("order", F.pmod(F.hash("item"), _TIE_GROUPS) - _spaced("buyers"))
+    tie_group = F.pmod(F.hash("item"), _TIE_GROUPS)
+    items = materialize(items.withColumn("order", tie_group - F.col("buyers") * _TIE_GROUPS))
     among_equals = F.row_number().over(Window.partitionBy("order").orderBy("item"))
     chart = items.join(value_ranks(items, "order"), "order").select(
-        (F.col("below") + among_equals).alias("place"), "item", (-1 / F.col("buyers")).alias("score")
+        "item",
+        (F.col("below") + among_equals).alias("place"),
+        (-1 / F.col("buyers")).alias("score"),
     )
     places = F.explode(F.sequence(F.lit(1), F.col("count") + k)).alias("place")
     considered = owned.groupBy("customer_id").count().select("customer_id", places)
     unowned = lookup(considered, materialize(chart), "place").join(
         owned, ["customer_id", "item"], "anti"
     )
-    return _best(unowned, k).select("customer_id", "item", "score")
-
-
-def _spaced(column: str) -> Column:
-    return F.col(column) * _TIE_GROUPS
+    return _best(unowned.drop("place"), k)
 
 
 def _purchases(store: Store, days: int) -> DataFrame:
@@ -111,7 +110,8 @@ def _as_share(neighbour: Column) -> Column:
 
 
 def _best(scores: DataFrame, k: int) -> DataFrame:
-    return top_per_group(scores, ["customer_id"], [F.desc("score"), "item"], k, position="offer_rank")
+    order = [F.desc("score"), "item"]
+    return top_per_group(scores, ["customer_id"], order, k, position="offer_rank")
 
 
 def _hits(later: DataFrame, **offers: DataFrame) -> DataFrame:

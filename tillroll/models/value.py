@@ -6,8 +6,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.models.churn import with_churn_probability
-from tillroll.models.history import behaviour, customer_histories, with_features
+from tillroll.models.churn import fit_churn
+from tillroll.models.history import Scorer, behaviour, customer_histories, with_features
 from tillroll.models.outputs import report, save
 from tillroll.policy import IDLE_DAYS
 from tillroll.sources.scratch import Output, output_folder
@@ -26,35 +26,56 @@ def future_value_prediction(
     """
     folder = output_folder(spark, output, "future_value")
     histories = customer_histories(open_store(spark, source), days)
-    predictions = save(with_predicted_revenue(histories), folder, "predictions")
+    predictions = save(histories.transform(fit_revenue(histories)), folder, "predictions")
     report(value_quality(predictions), folder, "quality")
     return predictions.select("customer_id", "held_out", "actual_revenue", "predicted_revenue")
 
 
-def with_predicted_revenue(histories: DataFrame) -> DataFrame:
-    """Add the median of each customer's coming revenue, the forecast of least absolute error.
+def customer_outlook(spark: SparkSession, source: Source, *, days: int = IDLE_DAYS) -> DataFrame:
+    """Each buyer's risk of churn and likely revenue in the ``days`` after the latest invoice.
 
-    One model says whether they will buy at all and a second how much if they do, on a log scale.
-    The median is zero for anyone more likely to churn than not. Medians suit decisions about
-    single customers, but their sum understates the store's revenue.
+    This puts the models to use: they learn from the last ``days`` as in ``churn_prediction`` and
+    ``future_value_prediction``, and then judge everyone by their whole history.
     """
-    scored = with_features(with_churn_probability(histories), behaviour())
-    spenders = scored.where(~F.col("held_out") & ~F.col("churned")).withColumn(
-        "label", F.log1p(F.greatest(F.col("actual_revenue").cast("double"), F.lit(0.0)))
-    )
-    least, most = spenders.agg(F.min("label"), F.max("label")).first()
-    if least == most:
-        scored, spread = scored.withColumn("prediction", F.lit(most or 0.0)), 0.0
-    else:
-        model = LinearRegression(regParam=1e-3, solver="normal").fit(spenders)
-        scored, spread = model.transform(scored), model.summary.rootMeanSquaredError
+    store = open_store(spark, source)
+    score = fit_revenue(customer_histories(store, days))
+    outlook = score(customer_histories(store, days, up_to_now=True))
+    return outlook.select("customer_id", "churn_probability", "predicted_revenue")
+
+
+def fit_revenue(histories: DataFrame) -> Scorer:
+    """Learn ``predicted_revenue``: the median outcome, which has the least absolute error.
+
+    One model says whether a customer will buy at all and a second how much if they do, on a log
+    scale. The median is zero for anyone more likely to churn than not. Medians suit decisions
+    about single customers, but their sum understates the store's revenue.
+    """
+    with_churn = fit_churn(histories)
+    with_amount, spread = _fit_amount(histories.where(~F.col("held_out") & ~F.col("churned")))
 
     # Churn takes up the lowest part of the distribution, which moves the median down among the
     # amounts. With logistic errors, that shift is the logarithm of 1 - 2p.
     margin = 1 - 2 * F.col("churn_probability")
     median = F.expm1(F.col("prediction") + spread * _LOGISTIC_SCALE * F.log(margin))
-    predicted = F.greatest(F.when(margin > 0, median), F.lit(0.0))
-    return scored.select(*histories.columns, predicted.alias("predicted_revenue"))
+    predicted = F.greatest(F.when(margin > 0, median), F.lit(0.0)).alias("predicted_revenue")
+
+    def score(rows: DataFrame) -> DataFrame:
+        return with_amount(with_churn(rows)).select(*rows.columns, "churn_probability", predicted)
+
+    return score
+
+
+def _fit_amount(spenders: DataFrame) -> tuple[Scorer, float]:
+    """Learn the log of revenue as ``prediction``; also return the deviation of its errors."""
+    amount = F.greatest(F.col("actual_revenue").cast("double"), F.lit(0.0))
+    training = spenders.withColumn("label", F.log1p(amount))
+    least, most = training.agg(F.min("label"), F.max("label")).first()
+    if least == most:
+        return lambda rows: rows.withColumn("prediction", F.lit(most or 0.0)), 0.0
+    regression = LinearRegression(regParam=1e-3, solver="normal")
+    model = regression.fit(with_features(training, behaviour()))
+    spread = model.summary.rootMeanSquaredError
+    return lambda rows: model.transform(with_features(rows, behaviour())), spread
 
 
 def value_quality(predictions: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ PROBE_FRACTION = 0.002
 # Any key beyond this many holds under a thousandth of the rows, and joins unsalted.
 MAX_HOT_KEYS = 1_000
 
+_ROW_HEADER_BYTES = 8
+
 Join = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -50,14 +52,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows``, one per key, are within ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark sizes a join as the product of its inputs. A table with one row per key is no longer
-    than its longest input, so the summed size of the inputs is accepted as well.
+    than its longest input, so it is sized here as that many rows of its own width.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     plan = rows._jdf.queryExecution().optimizedPlan()
-    if plan.stats().sizeInBytes() <= limit:
-        return True
-    inputs = plan.collectLeaves()
-    return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())) <= limit
+    leaves = plan.collectLeaves()
+    inputs = [leaves.apply(index) for index in range(leaves.size())]
+    longest = max(table.stats().sizeInBytes() / _row_bytes(table) for table in inputs)
+    return longest * _row_bytes(plan) <= limit
+
+
+def _row_bytes(plan) -> int:
+    return _ROW_HEADER_BYTES + plan.schema().defaultSize()
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[int | None, float]:

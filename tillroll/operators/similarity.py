@@ -11,6 +11,7 @@ avoids them, after Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Sea
 3. For the few pairs left, the baskets set aside are looked up one by one.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,25 @@ from tillroll.operators.joins import lookup
 from tillroll.operators.pairs import basket_pairs
 from tillroll.sources.scratch import materialize
 
+# If the average member's basket is no broader than this, setting any aside would not pay.
+NARROW_BASKET = 16
+
+
+@dataclass(frozen=True)
+class _Bar:
+    """What two items must share: a ``share`` of their baskets, and at least ``count``."""
+
+    share: Fraction
+    count: int
+
+    def met_by(self, shared: Column, either: Column) -> Column:
+        enough = shared * self.share.denominator >= either * self.share.numerator
+        return enough & (shared >= self.count)
+
+    def met_in_pair(self, shared: Column) -> Column:
+        """For a pair whose two numbers of baskets add up to the column ``sizes``."""
+        return self.met_by(shared, F.col("sizes") - shared)
+
 
 def similar_items(members: DataFrame, threshold: float, min_shared: int = 1) -> DataFrame:
     """All ``item_1 < item_2`` with enough ``shared`` baskets and Jaccard ``similarity``.
@@ -28,32 +48,50 @@ def similar_items(members: DataFrame, threshold: float, min_shared: int = 1) ->
     """
     if not 0 < threshold <= 1:
         raise ValueError("the similarity threshold must be above 0 and at most 1")
-    share = Fraction(str(threshold))
+    bar = _Bar(Fraction(str(threshold)), min_shared)
+    members = materialize(members.select("basket", "item"))
+    breadths = members.groupBy("basket").agg(F.count("*").alias("breadth"))
+    typical = breadths.agg(F.sum(F.col("breadth") ** 2) / F.sum("breadth")).first()[0]
+    if typical is None or typical <= NARROW_BASKET:
+        sizes = members.groupBy("item").agg(F.count("*").alias("size"))
+        pairs = _meetings(lookup(members, sizes, "item"), bar).withColumnRenamed("seen", "shared")
+    else:
+        pairs = _search(_with_cutoffs(members, breadths, bar), bar)
+    return pairs.where(bar.met_in_pair(F.col("shared"))).select(
+        F.least("item", "partner").alias("item_1"),
+        F.greatest("item", "partner").alias("item_2"),
+        "shared",
+        (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity"),
+    )
 
-    def qualifies(shared: Column, sizes: Column) -> Column:
-        similar = shared * share.denominator >= (sizes - shared) * share.numerator
-        return similar & (shared >= min_shared)
 
-    members = _with_cutoffs(materialize(members.select("basket", "item")), share, min_shared)
-    searched = F.col("breadth") <= F.col("cutoff")
+def _meetings(members: DataFrame, bar: _Bar, *kept: str) -> DataFrame:
+    """Count the baskets in which an ``item`` is ``seen`` with a ``partner`` of comparable size.
 
-    # Up to the lower of a pair's two cutoffs every shared basket is seen. Any others are among
-    # those set aside by the item with that cutoff, which is called the pair's lead.
-    sizes = F.col("first.size") + F.col("second.size")
+    The item is the member of the two whose columns sort first. It brings its ``kept`` columns.
+    """
     lead, other = F.least("first", "second"), F.greatest("first", "second")
-    candidates = materialize(
-        basket_pairs(members.where(searched).select("basket", "cutoff", "aside", "item", "size"))
-        .where(qualifies(F.least("first.size", "second.size"), sizes))
+    return (
+        basket_pairs(members)
+        .withColumn("sizes", F.col("first.size") + F.col("second.size"))
+        .where(bar.met_in_pair(F.least("first.size", "second.size")))
         .groupBy(
-            lead["item"].alias("item"),
+            *[lead[name].alias(name) for name in ("item", *kept)],
             other["item"].alias("partner"),
-            lead["aside"].alias("aside"),
-            sizes.alias("sizes"),
+            "sizes",
         )
         .agg(F.count("*").alias("seen"))
-        .where(qualifies(F.col("seen") + F.col("aside"), F.col("sizes")))
     )
 
+
+def _search(members: DataFrame, bar: _Bar) -> DataFrame:
+    # Up to the lower of a pair's two cutoffs every shared basket is seen. Any others are among
+    # those set aside by the item with that cutoff, so the cutoff decides which item leads.
+    searched = F.col("breadth") <= F.col("cutoff")
+    probes = members.where(searched).select("basket", "cutoff", "aside", "item", "size")
+    at_best = F.col("seen") + F.col("aside")
+    candidates = materialize(_meetings(probes, bar, "aside").where(bar.met_in_pair(at_best)))
+
     set_aside = members.where(~searched).select("item", "basket")
     unseen = (
         lookup(set_aside, candidates.select("item", "partner"), "item")
@@ -61,40 +99,29 @@ def similar_items(members: DataFrame, threshold: float, min_shared: int = 1) ->
         .groupBy("item", "partner")
         .agg(F.count("*").alias("unseen"))
     )
-    return (
-        candidates.join(unseen, ["item", "partner"], "left")
-        .withColumn("shared", F.col("seen") + F.zeroifnull("unseen"))
-        .where(qualifies(F.col("shared"), F.col("sizes")))
-        .select(
-            F.least("item", "partner").alias("item_1"),
-            F.greatest("item", "partner").alias("item_2"),
-            "shared",
-            (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity"),
-        )
-    )
+    shared = F.col("seen") + F.zeroifnull("unseen")
+    return candidates.join(unseen, ["item", "partner"], "left").withColumn("shared", shared)
 
 
-def _with_cutoffs(members: DataFrame, share: Fraction, min_shared: int) -> DataFrame:
+def _with_cutoffs(members: DataFrame, breadths: DataFrame, bar: _Bar) -> DataFrame:
     """Add the basket's ``breadth``, and the item's ``size``, ``cutoff`` and baskets ``aside``.
 
     An item sets aside its baskets broader than its cutoff. The cutoff comes from counts per
     breadth, so that a best seller's baskets are never sorted in one task. Items too small to
     qualify drop out.
     """
-    breadths = members.groupBy("basket").agg(F.count("*").alias("breadth"))
     measured = lookup(members, breadths, "basket")
     item = Window.partitionBy("item")
-    from_here = F.sum("count").over(item.orderBy(F.desc("breadth")))
-    enough = (from_here >= min_shared) & (
-        from_here * share.denominator >= F.col("size") * share.numerator
-    )
     cutoffs = (
         measured.groupBy("item", "breadth")
         .count()
         .withColumn("size", F.sum("count").over(item))
-        .withColumns({"enough": enough, "broader": from_here - F.col("count")})
-        .where("enough")
+        .withColumn("this_broad", F.sum("count").over(item.orderBy(F.desc("breadth"))))
+        .where(bar.met_by(F.col("this_broad"), F.col("size")))
         .groupBy("item", "size")
-        .agg(F.max("breadth").alias("cutoff"), F.min("broader").alias("aside"))
+        .agg(
+            F.max("breadth").alias("cutoff"),
+            F.min(F.col("this_broad") - F.col("count")).alias("aside"),
+        )
     )
     return materialize(lookup(measured, materialize(cutoffs), "item", keys_from=members))

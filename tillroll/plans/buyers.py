@@ -1,8 +1,7 @@
 """One row per buyer, and the rules that say who has stopped buying.
 
 Invoices are always reduced per customer before they meet the customer table, so a shared
-account with a third of all invoices is one row in that join. Recency is measured against the
-latest invoice, never the clock, so a report on the same data always gives the same answer.
+account with a third of all invoices is one row in that join.
 """
 
 from typing import Literal
@@ -18,14 +17,9 @@ from tillroll.sources.store import Store
 Grain = Literal["line", "invoice"]
 
 
-def latest_invoice_date(store: Store) -> Column:
-    """The moment that counts as now, as a scalar subquery."""
-    return store["invoice"].agg(F.max("invoice_date")).scalar()
-
-
 def days_ago(store: Store, moment: Column | str) -> Column:
-    """Calendar days from ``moment`` to the latest invoice."""
-    return F.datediff(latest_invoice_date(store), moment).cast("long")
+    """Calendar days from ``moment`` to the store's present."""
+    return F.datediff(store.now, moment).cast("long")
 
 
 def idle_over_days(store: Store, days: int) -> Column:
@@ -35,7 +29,7 @@ def idle_over_days(store: Store, days: int) -> Column:
 
 def idle_over_months(store: Store, months: int) -> Column:
     """Whether ``last_purchase`` is more than ``months`` calendar months ago; false if undated."""
-    cutoff = months_before(latest_invoice_date(store), months)
+    cutoff = months_before(store.now, months)
     return F.coalesce(F.col("last_purchase") < cutoff, F.lit(False))
 
 

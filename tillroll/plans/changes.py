@@ -7,6 +7,7 @@ keeps a row marked ``voided``, so that an older change arriving late cannot brin
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.merging import recompute_by
 from tillroll.operators.ranking import first_per_group
 
 ACCEPTED = "accepted"
@@ -34,7 +35,7 @@ def ledger_entries(feed: DataFrame) -> DataFrame:
 
 def apply_entries(ledger: DataFrame, entries: DataFrame) -> DataFrame:
     """The ledger with each invoice at its highest change. Repeating it changes nothing."""
-    return _latest(ledger.unionByName(entries.select(ledger.columns)))
+    return recompute_by("invoice_id", _latest)(ledger, entries.select(ledger.columns))
 
 
 def _latest(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import completed_years
 from tillroll.operators.ranking import first_per_group
-from tillroll.plans.buyers import latest_invoice_date
 from tillroll.sources.store import Store
 
 # Youngest and oldest age of each band. Any other age is a typing error.
@@ -24,9 +23,7 @@ def latest_profiles(updates: DataFrame) -> DataFrame:
 def with_demographics(store: Store, customers: DataFrame) -> DataFrame:
     """Add ``gender`` and the ``age_band`` at the latest invoice to one row per customer."""
     profiles = latest_profiles(store["profile_update"]).select(
-        "customer_id",
-        "gender",
-        completed_years(F.col("birth_date"), latest_invoice_date(store)).alias("age"),
+        "customer_id", "gender", completed_years(F.col("birth_date"), store.now).alias("age")
     )
     bands = [F.when(F.col("age").between(low, high), f"{low}-{high}") for low, high in AGE_BANDS]
     return (

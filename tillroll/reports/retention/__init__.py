@@ -5,6 +5,7 @@ from tillroll.reports.retention.churn import (
     inactive_customers,
     regional_churn,
     regional_factor_correlation,
+    sales_region_churn,
     spending_decline,
 )
 from tillroll.reports.retention.cohorts import (
@@ -37,6 +38,7 @@ __all__ = [
     "lifetime_value",
     "regional_churn",
     "regional_factor_correlation",
+    "sales_region_churn",
     "segment_churn_and_value",
     "spending_decline",
     "vip_churn",

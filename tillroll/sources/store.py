@@ -2,19 +2,24 @@
 
 import os
 from collections.abc import Callable, Iterable
+from datetime import datetime
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources.files import Location
 from tillroll.sources.schemas import SCHEMAS, SchemaError, conform
 
+Moment = datetime | str | None
+
 
 class Store:
     """The input tables by name, each opened on first use with its declared columns."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame], as_of: Moment = None):
         self._open_table = cache(open_table)
+        self._as_of = as_of
 
     def __getitem__(self, table: str) -> DataFrame:
         return self._open_table(table)
@@ -64,7 +69,25 @@ class Store:
     def replacing(self, **frames: DataFrame) -> "Store":
         """This store with some tables swapped, for example for their merged or repaired form."""
         swapped = Store.from_frames(**frames)
-        return Store(lambda table: swapped[table] if table in frames else self[table])
+        return Store(lambda table: (swapped if table in frames else self)[table], self._as_of)
+
+    def at(self, as_of: Moment) -> "Store":
+        """This store seen from a given moment in store time: later invoices do not exist yet."""
+        if as_of is None:
+            return self
+        store = Store(self._open_table, as_of)
+        dated = F.col("invoice_date")
+        return store.replacing(invoice=self["invoice"].where(dated.isNull() | (dated <= store.now)))
+
+    @property
+    def now(self) -> Column:
+        """The moment that recency is measured from: by default that of the latest invoice.
+
+        It is never the clock, so a report on the same data always gives the same answer.
+        """
+        if self._as_of is None:
+            return self["invoice"].agg(F.max("invoice_date")).scalar()
+        return F.lit(str(self._as_of)).cast("timestamp_ntz")
 
 
 Source = str | os.PathLike | Store
