@@ -47,8 +47,8 @@ def test_pagerank_meets_its_tolerance_on_slowly_mixing_shapes(spark, tolerance):
     star = [(0, leaf, 1 + leaf % 3 * 500) for leaf in range(1, 60)]
     chain = [(a, b, 2 ** (a % 9)) for a, b in pairwise(range(100, 160))]
     edges = [*star, *chain, (200, 201, 1)]
-    ranks = pagerank(frame_of(spark, edges, "item_1 long, item_2 long, weight long"), 0.85, tolerance)
-    assert_close_to_solution(ranks, edges, tolerance)
+    graph = frame_of(spark, edges, "item_1 long, item_2 long, weight long")
+    assert_close_to_solution(pagerank(graph, 0.85, tolerance), edges, tolerance)
 
 
 @pytest.mark.parametrize("fixtures", [["sample"], ["messy", "as_if_large"]], ids=" ".join)

@@ -73,7 +73,7 @@ def test_churn_model_beats_simple_rules_on_held_out_customers(spark, sample, tmp
 def test_value_model_beats_constants_on_held_out_customers(spark, sample, tmp_path):
     result = by_customer(models.future_value_prediction(spark, sample, output=tmp_path))
     held, actual = result.held_out, result.actual_revenue.astype(float)
-    predictors = {"model": result.predicted_revenue, "zero": 0, "training_mean": actual[~held].mean()}
+    predictors = dict(model=result.predicted_revenue, zero=0, training_mean=actual[~held].mean())
     errors = {name: (actual - guess)[held].abs().mean() for name, guess in predictors.items()}
 
     assert errors["model"] < min(errors["zero"], errors["training_mean"])

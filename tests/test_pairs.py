@@ -47,7 +47,7 @@ def test_every_pair_is_counted_whatever_the_block_size(spark, monkeypatch, block
 
 def test_one_huge_basket_is_paired_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(pairs, "BLOCK_ITEMS", 50)
-    members = spark.range(1000).select(F.lit(1).cast("long").alias("basket"), F.col("id").alias("item"))
+    members = spark.range(1000).selectExpr("1L AS basket", "id AS item")
     per_task = dict(rows_of(pairs.basket_pairs(members).groupBy(F.spark_partition_id()).count()))
     assert sum(per_task.values()) == 1000 * 999 // 2
     assert max(per_task.values()) < sum(per_task.values()) / 4

@@ -30,7 +30,7 @@ def sales_fact_build(spark: SparkSession, source: Source, *, output: Output = No
     """
     store = open_store(spark, source)
     lines = store["invoice_line"]
-    homes = store["store_customer"].select("customer_id", F.col("country").alias("customer_country"))
+    homes = store["store_customer"].select("customer_id", "country")
     invoices = store["invoice"].select(
         "invoice_id",
         "customer_id",
@@ -44,7 +44,7 @@ def sales_fact_build(spark: SparkSession, source: Source, *, output: Output = No
         money(line_cents()).alias("amount"),
         "customer_id",
         "billing_country",
-        "customer_country",
+        F.col("country").alias("customer_country"),
         "track_name",
         "album_id",
         "album_title",

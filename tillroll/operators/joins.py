@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = 50_000
+HOT_KEY_ROWS = 10_000
 # Hot keys are spotted in a sample. One that is missed joins more slowly, never wrongly.
 PROBE_FRACTION = 0.002
 # Any key beyond this many holds under a thousandth of the rows, and joins unsalted.

@@ -25,7 +25,7 @@ def genre_bundle_rules(spark: SparkSession, source: Source) -> DataFrame:
     """
     kinds = materialize(_genre_baskets(open_store(spark, source)).groupBy("genres").count())
     all_baskets = kinds.agg(F.sum("count")).scalar()
-    holding = kinds.select(F.explode("genres").alias("genre"), "count").groupBy("genre").sum("count")
+    holding = kinds.withColumn("genre", F.explode("genres")).groupBy("genre").sum("count")
     members = F.transform("genres", lambda genre: F.struct(genre.alias("item"), "count"))
     shared = (
         pairs_of(kinds.withColumn("members", members), "members", "members")

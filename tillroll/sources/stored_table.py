@@ -22,8 +22,8 @@ from pyspark.sql.types import DataType, StructType
 from tillroll.sources.files import FreshFolder, Location
 
 # Neighbouring ids share a bucket, so a batch of recent ids touches few of them.
-IDS_PER_RANGE = 2**18
-BUCKETS = 1024
+IDS_PER_RANGE = 2**15
+BUCKETS = 4096
 
 # Folders that this run wrote and then superseded stay for this many commits, for slow readers.
 GRACE_COMMITS = 10
