@@ -15,6 +15,7 @@ from tests.helpers import (
     physical_plan,
     rows_of,
     run_with_stops,
+    settings,
     stopping_after,
 )
 from tests.stores import NOW, messy_store, write_rows, write_store
@@ -76,7 +77,8 @@ def test_bad_notices_are_quarantined_once_with_their_reason(spark, tmp_path):
     albums = jobs.release_year_backfill(spark, source, output=tmp_path)
 
     assert rows_of(albums) == [(1, "Blue", 5, 1999)]
-    assert sorted(rows_of(stored(spark, tmp_path / "quarantine").select("notice_id", "reason"))) == [
+    quarantined = stored(spark, tmp_path / "quarantine").select("notice_id", "reason")
+    assert sorted(rows_of(quarantined)) == [
         (1, "implausible_year"),
         (2, "implausible_year"),
         (3, "unreadable_year"),
@@ -136,6 +138,16 @@ def test_a_second_load_replaces_the_first_and_reports_read_it(spark, empty, mess
     assert_matches_sql(shares, genre_sales_share, messy)
 
 
+def test_a_bucketed_load_saves_the_shuffle_of_lines_and_invoices(spark, messy, tmp_path):
+    jobs.store_load(spark, messy, namespace="bucketed", buckets=4, output=tmp_path)
+    store = Store.from_namespace(spark, "bucketed")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for report in (JOBS["top_tracks"], JOBS["lifetime_value"]):
+            result = report(spark, store)
+            assert "hashpartitioning(invoice_id" not in physical_plan(result)
+            assert_matches_sql(result, report, messy)
+
+
 @pytest.mark.parametrize(
     ("columns", "message"),
     [

@@ -29,7 +29,8 @@ def test_a_top_list_needs_no_global_sort(spark, sample, report):
     "report",
     [sales.market_charts, sales.genre_mix_comparison, retention.segment_churn_and_value],
 )
-def test_the_largest_table_is_read_once(spark, sample, report):
+def test_the_largest_table_is_read_once(spark, sample, monkeypatch, report):
+    monkeypatch.setattr(sales.markets, "materialize", lambda rows: rows)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert physical_plan(report(spark, sample)).count("invoice_line.parquet") == 1
 

@@ -5,12 +5,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import Stopped, frame_of, rows_of, stopping_after
+from tests.helpers import Stopped, frame_of, in_any_order, rows_of, stopping_after
 from tillroll import Store, StoredTable
+from tillroll.concurrency import map_concurrently
 from tillroll.reports.customers import customer_breakdown
 from tillroll.sources import stored_table
 from tillroll.sources.schemas import SchemaError
 from tillroll.sources.scratch import materialize, scratch_tables, shared_folder
+from tillroll.sources.store import CSV_OPTIONS, SharingStore, shared_view
 
 
 def files_of(frame) -> set[Path]:
@@ -46,6 +48,33 @@ def test_frames_are_matched_by_name_in_any_case_and_widened(spark):
         customer_breakdown(spark, store)
 
 
+@pytest.mark.parametrize("file_format", ["orc", "csv"])
+@pytest.mark.parametrize("table", ["store_customer", "invoice"])
+def test_other_formats_keep_every_value(spark, messy, tmp_path, file_format, table):
+    rows = Store.from_folder(spark, messy)[table]
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    export = rows.select([name.upper() for name in reversed(rows.columns)]).write
+    export.save(str(tmp_path / f"{table}.{file_format}"), file_format, **CSV_OPTIONS, **untrimmed)
+
+    read_back = Store.from_folder(spark, tmp_path, file_format=file_format)[table]
+
+    assert read_back.dtypes == rows.dtypes
+    assert in_any_order(rows_of(read_back)) == in_any_order(rows_of(rows))
+
+
+def test_a_shared_view_is_computed_once_per_argument(spark):
+    built = []
+
+    @shared_view
+    def numbers(store, count):
+        built.append(count)
+        return spark.range(count)
+
+    store = SharingStore(Store.from_frames())
+    sizes = map_concurrently(spark, lambda count: numbers(store, count).count(), [2, 2, 3, 2])
+    assert (sizes, sorted(built)) == ([2, 2, 3, 2], [2, 3])
+
+
 def test_a_stopped_write_leaves_the_old_table(spark, tmp_path):
     StoredTable(spark, tmp_path).replace(spark.range(2), progress=1)
     with stopping_after(commits=0), pytest.raises(Stopped):

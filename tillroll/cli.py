@@ -37,8 +37,9 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job and show the first rows of its result")
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from 'tillroll list'")
     source = run.add_mutually_exclusive_group(required=True)
-    source.add_argument("--input", metavar="FOLDER", help="folder with <table>.parquet")
+    source.add_argument("--input", metavar="FOLDER", help="folder with <table>.<format>")
     source.add_argument("--from-namespace", metavar="NAME", help="namespace with the tables")
+    run.add_argument("--format", choices=("parquet", "orc", "csv"), default="parquet")
     run.add_argument("--output", metavar="FOLDER", help="where to save the result")
     run.add_argument(
         "--set",
@@ -72,8 +73,8 @@ def _job_options(parser: argparse.ArgumentParser, request: argparse.Namespace) -
     for name in options.keys() - known.keys():
         parser.error(f"{request.job} has no option {name!r}")
     if "pace" in known:
-        if request.input is None:
-            parser.error("a stream reads files, so it needs --input")
+        if request.input is None or request.format != "parquet":
+            parser.error("a stream needs --input with Parquet files")
         options["pace"] = Pace(request.files_per_batch, request.every)
     elif request.every or request.files_per_batch:
         parser.error(f"{request.job} is not a stream")
@@ -91,7 +92,12 @@ def _list_jobs() -> None:
 
 def _run(request: argparse.Namespace, options: dict) -> None:
     spark = build_session(request.master)
-    source = request.input or Store.from_namespace(spark, request.from_namespace)
+    if request.from_namespace:
+        source = Store.from_namespace(spark, request.from_namespace)
+    elif request.format != "parquet":
+        source = Store.from_folder(spark, request.input, file_format=request.format)
+    else:
+        source = request.input
     result = JOBS[request.job](spark, source, **options)
     if request.output and "output" not in options:
         result = StoredTable(spark, request.output).replace(result).read()

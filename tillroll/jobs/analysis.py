@@ -18,7 +18,7 @@ from tillroll.reports.retention import churn, cohorts, value
 from tillroll.reports.sales import home_market, markets, revenue
 from tillroll.sources.schemas import STORE_SCHEMAS
 from tillroll.sources.scratch import Output, output_folder
-from tillroll.sources.store import Source, input_stamp
+from tillroll.sources.store import SharingStore, Source, input_stamp
 from tillroll.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -65,7 +65,7 @@ def store_analysis_run(
     Each saved report records the input files and home market that it was made from. A run over
     the same ones only makes the reports that are missing; any other run replaces them all.
     """
-    store = checked_store(spark, source)
+    store = SharingStore(checked_store(spark, source))
     folder = output_folder(spark, output, "store_analysis")
     stamp = input_stamp(spark, source, STORE_SCHEMAS)
     made_from = {"country": country, "input": stamp}

@@ -39,7 +39,8 @@ def sales_fact_build(spark: SparkSession, source: Source, *, output: Output = No
     )
     # The catalogue comes last, so that its long names cross the network as little as possible.
     billed = lookup(lines, lookup(invoices, homes, "customer_id", "left"), "invoice_id", "left")
-    facts = lookup(billed, flat_catalogue(store), "track_id", "left", keys_from=lines).select(
+    catalogue = flat_catalogue(store, "track_name")
+    facts = lookup(billed, catalogue, "track_id", "left", keys_from=lines).select(
         *lines.columns,
         money(line_cents()).alias("amount"),
         "customer_id",

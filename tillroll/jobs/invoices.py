@@ -63,17 +63,16 @@ class MonthlyRevenue:
             self.load(invoices, self._buyers.progress)
         if self.totals.has_applied(through):
             return
-        new = (
+        per_customer = (
             _after(invoices, self.totals.progress)
             .where((F.col("invoice_id") <= through) & F.col("invoice_date").isNotNull())
             .withColumn("invoice_month", month_of("invoice_date"))
-        )
-        per_customer = new.groupBy("invoice_month", "billing_country", "customer_id").agg(
-            F.count("*").alias("invoices"), F.sum(cents("total")).alias("revenue")
+            .groupBy("invoice_month", "billing_country", "customer_id")
+            .agg(F.count("*").alias("invoices"), F.sum(cents("total")).alias("revenue"))
         )
         self._buyers.append(per_customer, step=through)
 
-        months = self.totals.partitions_of(new)
+        months = self._buyers.last_touched
         reopened = (
             self._buyers.read(months)
             .groupBy("invoice_month", "billing_country")

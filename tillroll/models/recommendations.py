@@ -26,6 +26,7 @@ from tillroll.sources.store import Source, Store, open_store
 _PRIOR_INVOICES = 5
 # Equally popular artists are numbered in this many separate groups.
 _TIE_GROUPS = 1024
+_PLACES_PER_ROW = 1024
 
 
 def artist_recommendations(
@@ -77,12 +78,19 @@ def most_popular_unowned(owned: DataFrame, k: int) -> DataFrame:
         (F.col("below") + among_equals).alias("place"),
         (-1 / F.col("buyers")).alias("score"),
     )
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + k)).alias("place")
-    considered = owned.groupBy("customer_id").count().select("customer_id", places)
-    unowned = lookup(considered, materialize(chart), "place").join(
-        owned, ["customer_id", "item"], "anti"
+    depths = owned.groupBy("customer_id").agg((F.count("*") + k).alias("depth"))
+    considered = lookup(_places_up_to(depths), materialize(chart), "place").drop("place")
+    return _best(considered.join(owned, ["customer_id", "item"], "anti"), k)
+
+
+def _places_up_to(depths: DataFrame) -> DataFrame:
+    """One row per customer and ``place`` from 1 to their ``depth``; a deep one is shared out."""
+    last = F.least("depth", F.col("first") + _PLACES_PER_ROW - 1)
+    return (
+        depths.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_ROW))))
+        .repartition("customer_id", "first")
+        .select("customer_id", F.explode(F.sequence("first", last)).alias("place"))
     )
-    return _best(unowned.drop("place"), k)
 
 
 def _purchases(store: Store, days: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +44,8 @@ def choose_lookup(facts: DataFrame, parents: DataFrame, key: str, how: str = "in
     if fits_broadcast(parents):
         return lambda left, right: left.join(F.broadcast(right), key, how)
     hot = hot_keys(facts, key)
-    if not hot:
+    # Spark drops null keys before the shuffle, unless the join has to keep them.
+    if not any(value is not None or how in ("left", "anti") for value in hot):
         return lambda left, right: left.join(right, key, how)
     return lambda left, right: _salted_join(left, right, key, how, hot)
 
@@ -66,6 +68,7 @@ def _row_bytes(plan) -> int:
     return _ROW_HEADER_BYTES + plan.schema().defaultSize()
 
 
+@lru_cache(maxsize=64)
 def hot_keys(rows: DataFrame, key: str) -> dict[int | None, float]:
     """Estimated row counts of the keys, null included, that are too big for one task."""
     counts = rows.select(key).sample(PROBE_FRACTION, seed=0).groupBy(key).count()

@@ -63,8 +63,8 @@ def track_items(store: Store, level: Level, *, listed: bool = True) -> DataFrame
     return owners.select("track_id", level.key).distinct()
 
 
-def flat_catalogue(store: Store) -> DataFrame:
-    """One row per track with the ids and names of all levels, null where a row is missing.
+def flat_catalogue(store: Store, *track_columns: str) -> DataFrame:
+    """One row per track with the id and name of its album, artist and genre, or nulls.
 
     ``album_listed``, ``artist_listed`` and ``genre_listed`` are true where the row exists.
     """
@@ -72,6 +72,6 @@ def flat_catalogue(store: Store) -> DataFrame:
     genres = names(store, GENRE).withColumn("genre_listed", F.lit(True))
     albums = store["album"].withColumnRenamed(ALBUM.name_column, ALBUM.name)
     albums = lookup(albums, artists, "artist_id", "left").withColumn("album_listed", F.lit(True))
-    flat = tracks(store, TRACK.name, "album_id", "genre_id")
+    flat = tracks(store, "album_id", "genre_id", *track_columns)
     flat = lookup(flat, genres, "genre_id", "left", keys_from=store["track"])
     return lookup(flat, albums, "album_id", "left", keys_from=store["track"])

@@ -10,19 +10,15 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import line_cents
 from tillroll.operators.joins import lookup
 from tillroll.plans.catalogue import Level, track_items
-from tillroll.sources.store import Store
-
-
-def invoices_billed_to(store: Store, country: str) -> DataFrame:
-    """Ids of the invoices with this billing country."""
-    return store["invoice"].where(F.col("billing_country") == country).select("invoice_id")
+from tillroll.sources.store import Store, shared_view
 
 
 def invoices_of_residents(store: Store, where: Column) -> DataFrame:
     """``invoice_id`` and home ``country`` for the invoices of the customers who meet ``where``."""
     residents = store["store_customer"].where(where).select("customer_id", "country")
     invoices = store["invoice"].select("invoice_id", "customer_id")
-    return lookup(invoices, residents, "customer_id").drop("customer_id")
+    theirs = lookup(invoices, residents, "customer_id", keys_from=store["invoice"])
+    return theirs.drop("customer_id")
 
 
 def lines_of(store: Store, invoices: DataFrame, *measures: str) -> DataFrame:
@@ -32,13 +28,30 @@ def lines_of(store: Store, invoices: DataFrame, *measures: str) -> DataFrame:
     """
     lines = store["invoice_line"].withColumns({"units": F.col("quantity"), "sales": line_cents()})
     lines = lines.select("invoice_id", "track_id", *measures)
-    return lookup(lines, invoices, "invoice_id").drop("invoice_id")
+    return lookup(lines, invoices, "invoice_id", keys_from=store["invoice_line"]).drop("invoice_id")
+
+
+def track_totals(store: Store, invoices: DataFrame, *by: str) -> DataFrame:
+    """``units`` and ``sales`` per track, so that a hit is one row before it meets the catalogue."""
+    return (
+        lines_of(store, invoices, "units", "sales")
+        .groupBy(*by, "track_id")
+        .agg(F.sum("units").alias("units"), F.sum("sales").alias("sales"))
+    )
+
+
+@shared_view
+def tracks_billed_to(store: Store, country: str) -> DataFrame:
+    """Totals per track over the invoices with this billing country."""
+    invoices = store["invoice"].where(F.col("billing_country") == country)
+    return track_totals(store, invoices.select("invoice_id"))
 
 
-def track_totals(store: Store, invoices: DataFrame, measure: str, *by: str) -> DataFrame:
-    """A measure summed per track, so that a hit is one row before it meets the catalogue."""
-    lines = lines_of(store, invoices, measure)
-    return lines.groupBy(*by, "track_id").agg(F.sum(measure).alias(measure))
+@shared_view
+def tracks_sold_to_residents(store: Store, country: str) -> DataFrame:
+    """Totals per track over the invoices of the customers with this home country."""
+    invoices = invoices_of_residents(store, F.col("country") == country)
+    return track_totals(store, invoices.select("invoice_id"))
 
 
 def roll_up(store: Store, totals: DataFrame, level: Level, measure: str) -> DataFrame:
@@ -60,6 +73,7 @@ def customer_items(store: Store, level: Level, *invoice_columns: Column) -> Data
     return with_item(store, lines_of(store, invoices), level)
 
 
+@shared_view
 def line_totals(store: Store) -> DataFrame:
     """The lines of each invoice id reduced to one row. Spark prunes the unused measures."""
     return (

@@ -11,13 +11,19 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The jobs share many plan fragments, and iterative ones repeat theirs.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # One application runs one job, so it needs no class loader per session to slow down codegen.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression dominates short jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
+    # Batch work wants throughput from the garbage collector, not short pauses.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
     "spark.sql.shuffle.partitions": "8",
+    # With few cores and much memory, Spark would hand every small task pages of 32 MB or more.
+    "spark.buffer.pageSize": "2m",
     # Lets several cores share one small file.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.ui.showConsoleProgress": "false",

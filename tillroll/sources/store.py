@@ -1,17 +1,24 @@
 """The store's tables, opened from files, from a catalog or from DataFrames."""
 
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Hashable, Iterable
 from datetime import datetime
-from functools import cache
+from functools import cache, wraps
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.sources.files import Location
 from tillroll.sources.schemas import SCHEMAS, SchemaError, conform
+from tillroll.sources.scratch import materialize
 
 Moment = datetime | str | None
+View = Callable[..., DataFrame]
+
+# A database export: a header, quoted text that may span lines, and \N for null.
+CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "nullValue": r"\N"}
 
 
 class Store:
@@ -26,21 +33,29 @@ class Store:
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, folder: str | os.PathLike, *, checked: bool = False
+        cls,
+        spark: SparkSession,
+        folder: str | os.PathLike,
+        *,
+        file_format: str = "parquet",
+        checked: bool = False,
     ) -> "Store":
-        """Read ``<folder>/<table>.parquet``, each a file or a folder of files.
+        """Read ``<folder>/<table>.parquet``, ``.orc`` or ``.csv``, each a file or a folder.
 
-        By default the declared schemas are trusted, which saves a Spark job per table. With
-        ``checked``, a missing table or column or an incompatible type raises ``SchemaError``.
+        With ``checked``, a missing table or column or an incompatible type raises
+        ``SchemaError``. Without it, Parquet is trusted to have the declared schemas, which saves
+        a Spark job per table. The other formats are always checked.
         """
 
         def open_table(table: str) -> DataFrame:
-            path = table_path(folder, table)
-            if not checked:
+            path = table_path(folder, table, file_format)
+            if file_format == "parquet" and not checked:
                 return spark.read.schema(SCHEMAS[table]).parquet(path)
             if not Location(spark, path).exists():
                 raise SchemaError(f"table {table} is missing: there is nothing at {path}")
-            return conform(spark.read.parquet(path), table)
+            if file_format == "csv":
+                return conform(_read_csv(spark, path, table), table)
+            return conform(spark.read.load(path, file_format), table)
 
         return cls(open_table)
 
@@ -79,6 +94,10 @@ class Store:
         dated = F.col("invoice_date")
         return store.replacing(invoice=self["invoice"].where(dated.isNull() | (dated <= store.now)))
 
+    def view(self, build: View, *arguments: Hashable) -> DataFrame:
+        """Build a :func:`shared_view`. For a single report it simply stays part of the plan."""
+        return build(self, *arguments)
+
     @property
     def now(self) -> Column:
         """The moment that recency is measured from: by default that of the latest invoice.
@@ -90,6 +109,27 @@ class Store:
         return F.lit(str(self._as_of)).cast("timestamp_ntz")
 
 
+class SharingStore(Store):
+    """A store for running many reports: each shared view is computed once, for all of them."""
+
+    def __init__(self, store: Store):
+        super().__init__(store._open_table, store._as_of)
+        self._views: dict[tuple, DataFrame] = {}
+        self._locks: dict[tuple, Lock] = {}
+
+    def view(self, build: View, *arguments: Hashable) -> DataFrame:
+        key = (build, *arguments)
+        with self._locks.setdefault(key, Lock()):
+            if key not in self._views:
+                self._views[key] = materialize(build(self, *arguments))
+            return self._views[key]
+
+
+def shared_view(build: View) -> View:
+    """Mark a function of a store whose result is small and costly, and serves several reports."""
+    return wraps(build)(lambda store, *arguments: store.view(build, *arguments))
+
+
 Source = str | os.PathLike | Store
 
 
@@ -100,8 +140,8 @@ def open_store(spark: SparkSession, source: Source, *, checked: bool = False) ->
     return Store.from_folder(spark, source, checked=checked)
 
 
-def table_path(folder: str | os.PathLike, table: str) -> str:
-    return f"{os.fspath(folder).rstrip('/')}/{table}.parquet"
+def table_path(folder: str | os.PathLike, table: str, file_format: str = "parquet") -> str:
+    return f"{os.fspath(folder).rstrip('/')}/{table}.{file_format}"
 
 
 def input_stamp(spark: SparkSession, source: Source, tables: Iterable[str]) -> dict | None:
@@ -110,3 +150,12 @@ def input_stamp(spark: SparkSession, source: Source, tables: Iterable[str]) -> d
         return None
     locations = (Location(spark, table_path(source, table)) for table in tables)
     return {location.uri: location.stamp() for location in locations}
+
+
+def _read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read columns in the order of the header, failing on a value that is not of its type."""
+    types = {field.name: field.dataType for field in SCHEMAS[table]}
+    header = spark.read.csv(path, **CSV_OPTIONS).columns
+    fields = [StructField(name, types.get(name.lower(), StringType())) for name in header]
+    reader = spark.read.schema(StructType(fields))
+    return reader.csv(path, mode="FAILFAST", enforceSchema=False, **CSV_OPTIONS)

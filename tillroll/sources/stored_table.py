@@ -37,8 +37,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class StoredTable:
     """A table in ``folder``. To read an existing one, no further argument is needed.
 
-    ``schema`` gives the columns until the first write. The table is split either by the date
-    or integer column ``partition_by``, or into ranges of the id column ``bucket_by``.
+    ``schema`` gives the columns until the first write. The table is split either by the column
+    ``partition_by``, which holds dates, integers or plain words, or into ranges of the id column
+    ``bucket_by``.
     """
 
     def __init__(
@@ -63,6 +64,7 @@ class StoredTable:
         self._state = {
             "version": 0,
             "progress": None,
+            "last_touched": [],
             "schema": schema and schema.jsonValue(),
             "partition_by": _BUCKET if bucket_by else partition_by,
             "buckets": bucket_by and [bucket_by, IDS_PER_RANGE, BUCKETS],
@@ -78,6 +80,11 @@ class StoredTable:
         """The JSON value last committed as ``progress``, or None."""
         return self._state["progress"]
 
+    @property
+    def last_touched(self) -> list[str]:
+        """The partitions that were written together with that progress."""
+        return self._state["last_touched"]
+
     @property
     def schema(self) -> StructType:
         if self._state["schema"] is None:
@@ -108,7 +115,7 @@ class StoredTable:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self._spark.range(1).select(nulls).limit(0)
         reader = self._spark.read.schema(schema).option("basePath", f"{self._folder}/data")
-        return reader.parquet(*paths).drop("write", _BUCKET).to(schema)
+        return reader.parquet(*paths).to(schema)
 
     def replace(
         self, rows: DataFrame, partitions: Iterable[str] | None = None, *, progress: Any = None
@@ -169,13 +176,11 @@ class StoredTable:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             balanced = self._with_partition(rows).hint("rebalance", column)
             balanced.write.partitionBy(column).parquet(folder.path)
-        for partition in folder.children() if column else [""]:
+        touched = folder.children() if column else [""]
+        for partition in touched:
             writes[partition] = [*writes.get(partition, []), folder.name]
-        self._commit(
-            writes=writes,
-            schema=rows.schema.toNullable().jsonValue(),
-            progress=self.progress if progress is None else progress,
-        )
+        advance = {} if progress is None else {"progress": progress, "last_touched": touched}
+        self._commit(writes=writes, schema=rows.schema.toNullable().jsonValue(), **advance)
         self._own_writes[folder] = self._state["version"]
         self._expire_own_writes()
 

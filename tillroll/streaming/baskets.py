@@ -35,29 +35,24 @@ def stream_genre_pairs(
         with scratch_tables(spark) as keep:
             new = keep(basket_members(store, GENRE, listed=False))
             nearby = baskets.read(baskets.partitions_of(new))
-            old = lookup(nearby, new.select("basket").distinct(), "basket", "semi")
-            grown = keep(_before_and_after(old, new))
-            pairs.merge(_gained_pairs(grown), add_by("genre_1", "genre_2"), step=number)
+            old = keep(lookup(nearby, new.select("basket").distinct(), "basket", "semi"))
+            pairs.merge(_gained_pairs(old, new), add_by("genre_1", "genre_2"), step=number)
             baskets.append(new, step=number)
 
     run_stream(read_stream(spark, source, "invoice_line", pace), apply_batch, folder, pace)
     return pairs.read()
 
 
-def _before_and_after(old: DataFrame, new: DataFrame) -> DataFrame:
-    return (
-        old.withColumn("before", F.col("lines"))
-        .unionByName(new.withColumn("before", F.lit(0)))
-        .groupBy("basket", "item")
-        .agg(F.sum("before").alias("before"), F.sum("lines").alias("after"))
+def _gained_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
+    """How much each pair's frequency rises when baskets with ``old`` lines get ``new`` ones."""
+    lines = old.withColumn("before", F.col("lines")).unionByName(new.withColumn("before", F.lit(0)))
+    members = lines.groupBy("basket", "item").agg(
+        F.sum("before").alias("before"), F.sum("lines").alias("after")
     )
-
-
-def _gained_pairs(members: DataFrame) -> DataFrame:
     first, second = F.col("first"), F.col("second")
     gain = first["after"] * second["after"] - first["before"] * second["before"]
     return (
-        basket_pairs(members)
+        basket_pairs(members, sizes_from=lines)
         .groupBy(first["item"].alias("genre_1"), second["item"].alias("genre_2"))
         .agg(F.sum(gain).alias("frequency"))
     )

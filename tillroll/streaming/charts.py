@@ -104,7 +104,7 @@ class WeeklyCharts:
     def _chart(self, sold: DataFrame, tracks: DataFrame, number: int) -> None:
         sold = sold.withColumn("quarter", F.trunc("week_start", "quarter"))
         self.units.append(_weekly_units(sold), step=number)
-        quarters = self.units.partitions_of(sold)
+        quarters = self.units.last_touched
         charts = top_per_group(
             _weekly_units(self.units.read(quarters)).join(tracks, "track_id"),
             ["week_start"],

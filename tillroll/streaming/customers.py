@@ -39,12 +39,12 @@ def stream_customer_status(
     )
     table = StoredTable(spark, f"{folder}/customers", invoices.schema, bucket_by="customer_id")
 
-    def summarise(rows: DataFrame) -> DataFrame:
+    def add_up(stored: DataFrame, batch: DataFrame) -> DataFrame:
         latest = F.max("last_purchase").alias("last_purchase")
-        return rows.groupBy("customer_id").agg(*_summed_purchases(), latest)
+        return stored.unionByName(batch).groupBy("customer_id").agg(*_summed_purchases(), latest)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        table.merge(batch, recompute_by("customer_id", summarise), step=number)
+        table.merge(batch, add_up, step=number)
 
     run_stream(invoices, apply_batch, folder, pace)
     customers = table.read()
@@ -94,7 +94,7 @@ def stream_vip_alerts(
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         history.merge(batch, recompute_by("customer_id", earliest), step=number)
-        touched = history.partitions_of(batch)
+        touched = history.last_touched
         alerts.replace(first_reaching(history.read(touched)), touched)
 
     run_stream(invoices, apply_batch, folder, pace)
