@@ -1,10 +1,11 @@
 """Customer segments by taste in music."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import map_concurrently
 from tillroll.models.outputs import report, save
 from tillroll.plans.catalogue import GENRE
 from tillroll.plans.sales import customer_items
@@ -16,10 +17,11 @@ MAX_GENRES = 10_000
 
 
 def taste_segments(
-    spark: SparkSession, source: Source, *, k: int = 6, seed: int = 0, output: Output = None
+    spark: SparkSession, source: Source, *, k: int = 6, starts: int = 3, output: Output = None
 ) -> DataFrame:
     """Cluster customers by the share of their lines in each genre, with k-means.
 
+    A single run can settle on a poor clustering, so the tightest of several ``starts`` is kept.
     ``distance`` is how far a customer is from the mean taste of their segment. The result goes
     to ``<output>/customers``, and each segment's size and genre shares to ``<output>/segments``.
     """
@@ -29,7 +31,7 @@ def taste_segments(
     if len(genres) > MAX_GENRES:
         raise ValueError(f"cannot cluster tastes over more than {MAX_GENRES} genres")
 
-    assigned = _assign(materialize(_tastes(store, genres)), k, seed)
+    assigned = _assign(materialize(_tastes(store, genres)), k, starts)
     segments = materialize(
         assigned.select("segment", F.posexplode("taste").alias("index", "share"))
         .groupBy("segment", "index")
@@ -67,9 +69,14 @@ def _tastes(store: Store, genres: list[int]) -> DataFrame:
     )
 
 
-def _assign(tastes: DataFrame, k: int, seed: int) -> DataFrame:
+def _assign(tastes: DataFrame, k: int, starts: int) -> DataFrame:
     if tastes.isEmpty():
         return tastes.withColumn("segment", F.lit(0))
     points = tastes.withColumn("features", array_to_vector("taste"))
-    model = KMeans(k=k, seed=seed, tol=1e-3, maxIter=50, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed, tol=5e-3, maxIter=50, predictionCol="segment").fit(points)
+
+    models = map_concurrently(tastes.sparkSession, fit, range(starts))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).drop("features")
