@@ -10,9 +10,10 @@ from tillroll import Store, StoredTable
 from tillroll.concurrency import map_concurrently
 from tillroll.reports.customers import customer_breakdown
 from tillroll.sources import stored_table
+from tillroll.sources.folders import CSV_OPTIONS
 from tillroll.sources.schemas import SchemaError
 from tillroll.sources.scratch import materialize, scratch_tables, shared_folder
-from tillroll.sources.store import CSV_OPTIONS, SharingStore, shared_view
+from tillroll.sources.store import SharingStore, shared_view
 
 
 def files_of(frame) -> set[Path]:
@@ -113,6 +114,7 @@ def test_a_run_clears_away_only_its_own_superseded_writes(spark, tmp_path, monke
     assert not any(file.exists() for file in oldest)
     assert all(file.exists() for file in earlier_run | previous)
     assert table.read().count() == 4
+    assert set(map(Path, table.superseded())) == {file.parent for file in earlier_run | previous}
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):

@@ -18,7 +18,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     request = parser.parse_args(arguments)
     if request.command == "list":
-        _list_jobs()
+        print("".join(map(_describe, JOBS)), end="")
         return
     options = _job_options(parser, request)
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -83,11 +83,10 @@ def _job_options(parser: argparse.ArgumentParser, request: argparse.Namespace) -
     return options
 
 
-def _list_jobs() -> None:
-    for name, job in JOBS.items():
-        options = [option for option in options_of(job) if option not in ("output", "pace")]
-        print(name, f"[{', '.join(options)}]" if options else "")
-        print("   ", summary_of(job))
+def _describe(name: str) -> str:
+    options = [option for option in options_of(JOBS[name]) if option not in ("output", "pace")]
+    heading = f"{name} [{', '.join(options)}]" if options else name
+    return f"{heading}\n    {summary_of(JOBS[name])}\n"
 
 
 def _run(request: argparse.Namespace, options: dict) -> None:

@@ -16,9 +16,10 @@ from tillroll.reports.audit import checks
 from tillroll.reports.customers import habits, population
 from tillroll.reports.retention import churn, cohorts, value
 from tillroll.reports.sales import home_market, markets, revenue
+from tillroll.sources.folders import input_stamp
 from tillroll.sources.schemas import STORE_SCHEMAS
 from tillroll.sources.scratch import Output, output_folder
-from tillroll.sources.store import SharingStore, Source, input_stamp
+from tillroll.sources.store import SharingStore, Source, Store
 from tillroll.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -63,11 +64,12 @@ def store_analysis_run(
 
     Returns the number of rows saved per report. Findings of the audits do not stop the run.
     Each saved report records the input files and home market that it was made from. A run over
-    the same ones only makes the reports that are missing; any other run replaces them all.
+    the same ones only makes the reports that are missing; any other run replaces them all,
+    as does any run over a ``Store``, whose changes cannot be seen.
     """
     store = SharingStore(checked_store(spark, source))
     folder = output_folder(spark, output, "store_analysis")
-    stamp = input_stamp(spark, source, STORE_SCHEMAS)
+    stamp = None if isinstance(source, Store) else input_stamp(spark, source, STORE_SCHEMAS)
     made_from = {"country": country, "input": stamp}
 
     def save(report: Report) -> DataFrame:

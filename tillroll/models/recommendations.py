@@ -1,19 +1,19 @@
 """Artists that a customer has not bought yet, and is likely to.
 
-The model is a nearest-neighbour one: it learns which artists share invoices, and suggests the
-neighbours of those a customer buys most. Unlike a factor model, it never has to score every
-customer against every artist.
+The model learns which artists are bought alongside the main artist of an invoice, and suggests
+the nearest neighbours of those a customer buys most. Training is linear in the order lines, and
+no customer is ever scored against all artists.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.models.outputs import report, save
 from tillroll.operators.graph import both_directions
 from tillroll.operators.joins import lookup
-from tillroll.operators.neighbours import nearest_neighbours, score_unowned
-from tillroll.operators.pairs import count_pairs
-from tillroll.operators.ranking import top_per_group, value_ranks
+from tillroll.operators.neighbours import best_offers, nearest_neighbours, score_unowned
+from tillroll.operators.popularity import most_popular_unowned
+from tillroll.operators.ranking import first_per_group
 from tillroll.operators.sets import stack
 from tillroll.plans.baskets import invoice_members
 from tillroll.plans.buyers import dated_invoices, days_ago
@@ -23,10 +23,7 @@ from tillroll.sources.scratch import Output, materialize, output_folder
 from tillroll.sources.store import Source, Store, open_store
 
 # Invoices added to each artist's total, so that a rarely bought artist says little.
-_PRIOR_INVOICES = 5
-# Equally popular artists are numbered in this many separate groups.
-_TIE_GROUPS = 1024
-_PLACES_PER_ROW = 1024
+_PRIOR_INVOICES = 5.0
 
 
 def artist_recommendations(
@@ -50,49 +47,17 @@ def artist_recommendations(
     owned = materialize(
         history.groupBy("customer_id", "item").agg(F.sqrt(F.count("*")).alias("interest"))
     )
-    learned = _best(score_unowned(owned, _artist_neighbours(history, neighbours)), k)
+    learned = best_offers(score_unowned(owned, _artist_neighbours(history, neighbours)), k)
     popular = materialize(most_popular_unowned(owned, k))
 
-    scores = learned.unionByName(popular).groupBy("customer_id", "item").agg(F.max("score"))
-    offers = _best(scores.toDF("customer_id", "item", "score"), k).select(
-        "customer_id", "offer_rank", F.col("item").alias("artist_id"), "score"
-    )
-    offers = save(offers, folder, "offers")
+    either = learned.unionByName(popular).groupBy("customer_id", "item")
+    offers = best_offers(either.agg(F.max("score").alias("score")), k)
+    offers = save(offers.withColumnRenamed("item", "artist_id"), folder, "offers")
     by_model = offers.withColumnRenamed("artist_id", "item")
     report(_hits(purchases.where("later"), model=by_model, most_popular=popular), folder, "quality")
     return offers
 
 
-def most_popular_unowned(owned: DataFrame, k: int) -> DataFrame:
-    """For each customer, ``k`` items with most buyers among those they lack, or all of them.
-
-    Someone who owns ``n`` items must lack ``k`` of the first ``n + k``, so nobody is compared
-    with more than those. The ``score`` is negative and rises with popularity.
-    """
-    items = owned.groupBy("item").agg(F.count("*").alias("buyers"))
-    tie_group = F.pmod(F.hash("item"), _TIE_GROUPS)
-    items = materialize(items.withColumn("order", tie_group - F.col("buyers") * _TIE_GROUPS))
-    among_equals = F.row_number().over(Window.partitionBy("order").orderBy("item"))
-    chart = items.join(value_ranks(items, "order"), "order").select(
-        "item",
-        (F.col("below") + among_equals).alias("place"),
-        (-1 / F.col("buyers")).alias("score"),
-    )
-    depths = owned.groupBy("customer_id").agg((F.count("*") + k).alias("depth"))
-    considered = lookup(_places_up_to(depths), materialize(chart), "place").drop("place")
-    return _best(considered.join(owned, ["customer_id", "item"], "anti"), k)
-
-
-def _places_up_to(depths: DataFrame) -> DataFrame:
-    """One row per customer and ``place`` from 1 to their ``depth``; a deep one is shared out."""
-    last = F.least("depth", F.col("first") + _PLACES_PER_ROW - 1)
-    return (
-        depths.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_ROW))))
-        .repartition("customer_id", "first")
-        .select("customer_id", F.explode(F.sequence("first", last)).alias("place"))
-    )
-
-
 def _purchases(store: Store, days: int) -> DataFrame:
     """One row per dated invoice of a listed customer and artist on it."""
     later = (days_ago(store, "invoice_date") <= days).alias("later")
@@ -102,12 +67,22 @@ def _purchases(store: Store, days: int) -> DataFrame:
 
 
 def _artist_neighbours(history: DataFrame, k: int) -> DataFrame:
-    """Each artist's nearest neighbours, weighted by their share of the invoices in common."""
-    shared = count_pairs(history)
-    arcs = both_directions(shared.withColumnRenamed("baskets", "weight"), "item", "neighbour")
-    total = F.aggregate("neighbours.weight", F.lit(float(_PRIOR_INVOICES)), lambda a, b: a + b)
+    """Each artist's nearest neighbours, weighted by their share of the invoices that link them.
+
+    An invoice links its main artist, the one with most lines, to each other artist on it.
+    """
+    main = first_per_group(history, ["basket"], [F.desc("lines"), F.hash("basket", "item"), "item"])
+    main = materialize(main.select("basket", F.col("item").alias("main")))
+    ends = F.least("item", "main").alias("item_1"), F.greatest("item", "main").alias("item_2")
+    links = (
+        lookup(history.select("basket", "item"), main, "basket")
+        .where(F.col("item") != F.col("main"))
+        .groupBy(*ends)
+        .agg(F.count("*").alias("weight"))
+    )
+    total = F.aggregate("neighbours.weight", F.lit(_PRIOR_INVOICES), lambda a, b: a + b)
     return (
-        nearest_neighbours(arcs, k)
+        nearest_neighbours(both_directions(links, "item", "neighbour"), k)
         .withColumn("total", total)
         .select("item", F.transform("neighbours", _as_share).alias("neighbours"))
     )
@@ -117,11 +92,6 @@ def _as_share(neighbour: Column) -> Column:
     return neighbour.withField("weight", neighbour["weight"] / F.col("total"))
 
 
-def _best(scores: DataFrame, k: int) -> DataFrame:
-    order = [F.desc("score"), "item"]
-    return top_per_group(scores, ["customer_id"], order, k, position="offer_rank")
-
-
 def _hits(later: DataFrame, **offers: DataFrame) -> DataFrame:
     """One row with, for each way of choosing offers, the customers who then bought one."""
     key = ["customer_id", "item"]

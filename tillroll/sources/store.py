@@ -1,25 +1,20 @@
 """The store's tables, opened from files, from a catalog or from DataFrames."""
 
-import os
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Hashable
 from datetime import datetime
 from functools import cache, wraps
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tillroll.sources.files import Location
-from tillroll.sources.schemas import SCHEMAS, SchemaError, conform
+from tillroll.sources.folders import Folder, read_table
+from tillroll.sources.schemas import SchemaError, conform
 from tillroll.sources.scratch import materialize
 
 Moment = datetime | str | None
 View = Callable[..., DataFrame]
 
-# A database export: a header, quoted text that may span lines, and \N for null.
-CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "nullValue": r"\N"}
-
 
 class Store:
     """The input tables by name, each opened on first use with its declared columns."""
@@ -35,7 +30,7 @@ class Store:
     def from_folder(
         cls,
         spark: SparkSession,
-        folder: str | os.PathLike,
+        folder: Folder,
         *,
         file_format: str = "parquet",
         checked: bool = False,
@@ -46,18 +41,7 @@ class Store:
         ``SchemaError``. Without it, Parquet is trusted to have the declared schemas, which saves
         a Spark job per table. The other formats are always checked.
         """
-
-        def open_table(table: str) -> DataFrame:
-            path = table_path(folder, table, file_format)
-            if file_format == "parquet" and not checked:
-                return spark.read.schema(SCHEMAS[table]).parquet(path)
-            if not Location(spark, path).exists():
-                raise SchemaError(f"table {table} is missing: there is nothing at {path}")
-            if file_format == "csv":
-                return conform(_read_csv(spark, path, table), table)
-            return conform(spark.read.load(path, file_format), table)
-
-        return cls(open_table)
+        return cls(lambda table: read_table(spark, folder, table, file_format, checked))
 
     @classmethod
     def from_namespace(cls, spark: SparkSession, namespace: str) -> "Store":
@@ -130,7 +114,7 @@ def shared_view(build: View) -> View:
     return wraps(build)(lambda store, *arguments: store.view(build, *arguments))
 
 
-Source = str | os.PathLike | Store
+Source = Folder | Store
 
 
 def open_store(spark: SparkSession, source: Source, *, checked: bool = False) -> Store:
@@ -138,24 +122,3 @@ def open_store(spark: SparkSession, source: Source, *, checked: bool = False) ->
     if isinstance(source, Store):
         return source
     return Store.from_folder(spark, source, checked=checked)
-
-
-def table_path(folder: str | os.PathLike, table: str, file_format: str = "parquet") -> str:
-    return f"{os.fspath(folder).rstrip('/')}/{table}.{file_format}"
-
-
-def input_stamp(spark: SparkSession, source: Source, tables: Iterable[str]) -> dict | None:
-    """A JSON value that changes when the files of ``tables`` do; None if they are not files."""
-    if isinstance(source, Store):
-        return None
-    locations = (Location(spark, table_path(source, table)) for table in tables)
-    return {location.uri: location.stamp() for location in locations}
-
-
-def _read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read columns in the order of the header, failing on a value that is not of its type."""
-    types = {field.name: field.dataType for field in SCHEMAS[table]}
-    header = spark.read.csv(path, **CSV_OPTIONS).columns
-    fields = [StructField(name, types.get(name.lower(), StringType())) for name in header]
-    reader = spark.read.schema(StructType(fields))
-    return reader.csv(path, mode="FAILFAST", enforceSchema=False, **CSV_OPTIONS)

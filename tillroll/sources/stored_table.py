@@ -161,6 +161,14 @@ class StoredTable:
         if missing:
             self._commit(schema=schema.jsonValue())
 
+    def superseded(self) -> list[str]:
+        """Data folders that the table no longer uses. While no job writes to it, they can go."""
+        written = Location(self._spark, f"{self._folder}/data").children()
+        return [f"{self._folder}/data/{name}" for name in sorted(set(written) - self._in_use())]
+
+    def _in_use(self) -> set[str]:
+        return {write for writes in self._state["writes"].values() for write in writes}
+
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         if not self._state["buckets"]:
             return rows
@@ -191,7 +199,7 @@ class StoredTable:
         self._state = state
 
     def _expire_own_writes(self) -> None:
-        current = {write for writes in self._state["writes"].values() for write in writes}
+        current = self._in_use()
         for folder, last_used in list(self._own_writes.items()):
             if folder.name in current:
                 self._own_writes[folder] = self._state["version"]

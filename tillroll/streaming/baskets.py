@@ -8,10 +8,11 @@ from tillroll.operators.merging import add_by
 from tillroll.operators.pairs import basket_pairs
 from tillroll.plans.baskets import basket_members
 from tillroll.plans.catalogue import GENRE
+from tillroll.sources.folders import Folder
 from tillroll.sources.scratch import Output, output_folder, scratch_tables
 from tillroll.sources.store import open_store
 from tillroll.sources.stored_table import StoredTable
-from tillroll.streaming.runner import CATCH_UP, Folder, Pace, read_stream, run_stream
+from tillroll.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 
 def stream_genre_pairs(

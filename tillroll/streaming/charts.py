@@ -8,10 +8,11 @@ from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import top_per_group
 from tillroll.plans.catalogue import TRACK, names
 from tillroll.policy import HOME_MARKET
+from tillroll.sources.folders import Folder
 from tillroll.sources.scratch import Output, output_folder, scratch_tables
 from tillroll.sources.store import open_store
 from tillroll.sources.stored_table import StoredTable
-from tillroll.streaming.runner import CATCH_UP, Folder, Pace, read_stream, run_stream
+from tillroll.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 
 def stream_weekly_top_tracks(

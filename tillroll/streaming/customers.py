@@ -14,10 +14,11 @@ from tillroll.operators.merging import recompute_by
 from tillroll.operators.ranking import first_per_group, top_per_group
 from tillroll.plans.buyers import is_vip, status
 from tillroll.policy import CHURN_MONTHS, IDLE_DAYS, VIP_PURCHASES, VIP_SPEND
+from tillroll.sources.folders import Folder
 from tillroll.sources.scratch import Output, output_folder
 from tillroll.sources.store import open_store
 from tillroll.sources.stored_table import StoredTable
-from tillroll.streaming.runner import CATCH_UP, Folder, Pace, read_stream, run_stream
+from tillroll.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 
 def stream_customer_status(

@@ -12,10 +12,11 @@ from tillroll.plans.changes import (
     ledger_entries,
     opening_ledger,
 )
+from tillroll.sources.folders import Folder
 from tillroll.sources.scratch import Output, output_folder, scratch_tables
 from tillroll.sources.store import open_store
 from tillroll.sources.stored_table import StoredTable
-from tillroll.streaming.runner import CATCH_UP, Folder, Pace, read_stream, run_stream
+from tillroll.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 
 def stream_daily_revenue(

@@ -1,6 +1,5 @@
 """Reading tables as streams, and running a stream into batch code."""
 
-import os
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,11 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.files import Location
+from tillroll.sources.folders import Folder, table_path
 from tillroll.sources.schemas import SCHEMAS
 from tillroll.sources.scratch import scratch_tables
-from tillroll.sources.store import table_path
-
-Folder = str | os.PathLike
 
 
 @dataclass(frozen=True)
