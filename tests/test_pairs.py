@@ -42,7 +42,8 @@ def as_counter(counted) -> Counter:
 def test_every_pair_is_counted_whatever_the_block_size(spark, monkeypatch, block):
     monkeypatch.setattr(pairs, "BLOCK_ITEMS", block)
     baskets = random_baskets(seed=1)
-    assert as_counter(pairs.count_pairs(members_of(spark, baskets))) == frequencies_of(baskets)
+    paired = pairs.basket_pairs(members_of(spark, baskets))
+    assert as_counter(pairs.count_pairs(paired)) == frequencies_of(baskets)
 
 
 def test_one_huge_basket_is_paired_by_many_tasks(spark, monkeypatch):

@@ -49,6 +49,11 @@ def names(store: Store, level: Level) -> DataFrame:
     return store[level.table].select(level.key, F.col(level.name_column).alias(level.name))
 
 
+def genres_in_use(store: Store) -> int:
+    """How many different genre ids the tracks carry, listed or not."""
+    return store["track"].agg(F.count_distinct("genre_id")).first()[0]
+
+
 def track_items(store: Store, level: Level, *, listed: bool = True) -> DataFrame:
     """``track_id`` and its genre, album or artist id, for the tracks that have one.
 

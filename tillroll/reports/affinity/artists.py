@@ -23,7 +23,7 @@ def artist_affinity_groups(
     store = open_store(spark, source)
     links = similar_items(basket_members(store, ARTIST), threshold, min_shared)
     roots = connected_components(links).withColumnRenamed("node", "artist_id")
-    sold_tracks = basket_lines(store).select("track_id").distinct()
+    sold_tracks = basket_lines(store["invoice_line"]).select("track_id").distinct()
     grouped = materialize(
         sold_tracks.join(track_items(store, ARTIST), "track_id")
         .select("artist_id")

@@ -76,4 +76,5 @@ def frequent_genre_sets(
 def _genre_baskets(store: Store) -> DataFrame:
     """One sorted array per basket. It is never longer than the genre table."""
     genres = F.sort_array(F.collect_set("genre_id")).alias("genres")
-    return with_item(store, basket_lines(store), GENRE).groupBy("basket").agg(genres).drop("basket")
+    lines = with_item(store, basket_lines(store["invoice_line"]), GENRE)
+    return lines.groupBy("basket").agg(genres).drop("basket")

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition of one side turns out this small, hash it instead of sorting both.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The jobs share many plan fragments, and iterative ones repeat theirs.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # One application runs one job, so it needs no class loader per session to slow down codegen.

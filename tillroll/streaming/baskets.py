@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import lookup
 from tillroll.operators.merging import add_by
 from tillroll.operators.pairs import basket_pairs
-from tillroll.plans.baskets import basket_members
-from tillroll.plans.catalogue import GENRE
+from tillroll.plans.baskets import as_members, basket_lines
+from tillroll.plans.catalogue import GENRE, genres_in_use
 from tillroll.sources.folders import Folder
 from tillroll.sources.scratch import Output, output_folder, scratch_tables
 from tillroll.sources.store import open_store
@@ -32,19 +32,21 @@ def stream_genre_pairs(
     )
 
     def apply_batch(lines: DataFrame, number: int) -> None:
-        store = open_store(spark, source).replacing(invoice_line=lines)
+        store = open_store(spark, source)
         with scratch_tables(spark) as keep:
-            new = keep(basket_members(store, GENRE, listed=False))
+            new = keep(as_members(store, lines, GENRE, listed=False))
             nearby = baskets.read(baskets.partitions_of(new))
             old = keep(lookup(nearby, new.select("basket").distinct(), "basket", "semi"))
-            pairs.merge(_gained_pairs(old, new), add_by("genre_1", "genre_2"), step=number)
+            gained = _gained_pairs(old, new, genres_in_use(store))
+            pairs.merge(gained, add_by("genre_1", "genre_2"), step=number)
             baskets.append(new, step=number)
 
-    run_stream(read_stream(spark, source, "invoice_line", pace), apply_batch, folder, pace)
+    arriving = basket_lines(read_stream(spark, source, "invoice_line", pace))
+    run_stream(arriving, apply_batch, folder, pace)
     return pairs.read()
 
 
-def _gained_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
+def _gained_pairs(old: DataFrame, new: DataFrame, genres: int) -> DataFrame:
     """How much each pair's frequency rises when baskets with ``old`` lines get ``new`` ones."""
     lines = old.withColumn("before", F.col("lines")).unionByName(new.withColumn("before", F.lit(0)))
     members = lines.groupBy("basket", "item").agg(
@@ -53,7 +55,7 @@ def _gained_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
     first, second = F.col("first"), F.col("second")
     gain = first["after"] * second["after"] - first["before"] * second["before"]
     return (
-        basket_pairs(members, sizes_from=lines)
+        basket_pairs(members, distinct_items=genres)
         .groupBy(first["item"].alias("genre_1"), second["item"].alias("genre_2"))
         .agg(F.sum(gain).alias("frequency"))
     )
