@@ -3,11 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import settings
+from tests.helpers import lowered_limits
 from tests.stores import messy_store, write_store
 from tillroll import build_session
-from tillroll.operators import joins, pairs, similarity
-from tillroll.sources import stored_table
 
 
 @pytest.fixture(scope="session")
@@ -47,19 +45,6 @@ def empty(tmp_path_factory) -> Path:
 
 
 @pytest.fixture
-def small_buckets(monkeypatch):
-    """Splits even a tiny stored table into several partitions."""
-    monkeypatch.setattr(stored_table, "IDS_PER_RANGE", 16)
-    monkeypatch.setattr(stored_table, "BUCKETS", 4)
-
-
-@pytest.fixture
-def as_if_large(spark, monkeypatch, small_buckets):
-    """Lowers every size limit, so that a tiny store takes the paths meant for a huge one."""
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
-    monkeypatch.setattr(joins, "PROBE_FRACTION", 0.5)
-    monkeypatch.setattr(pairs, "BLOCK_ITEMS", 3)
-    monkeypatch.setattr(pairs, "SEED_ITEMS", 3)
-    monkeypatch.setattr(similarity, "NARROW_BASKET", 0)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark):
+    with lowered_limits(spark):
         yield

@@ -13,7 +13,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillroll.operators import joins, pairs, similarity
 from tillroll.registry import sql_for
+from tillroll.sources import stored_table
 from tillroll.sources.files import Location
 from tillroll.sources.schemas import SCHEMAS
 
@@ -74,6 +76,24 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+def small_buckets():
+    """Splits even a tiny stored table into several partitions."""
+    return mock.patch.multiple(stored_table, IDS_PER_RANGE=16, BUCKETS=4)
+
+
+@contextmanager
+def lowered_limits(spark):
+    """Lowers every size limit, so that a tiny store takes the paths meant for a huge one."""
+    with (
+        small_buckets(),
+        mock.patch.multiple(joins, HOT_KEY_ROWS=10, PROBE_FRACTION=0.5),
+        mock.patch.multiple(pairs, BLOCK_ITEMS=3, SEED_ITEMS=3),
+        mock.patch.multiple(similarity, NARROW_BASKET=0),
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+    ):
+        yield
+
+
 def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -1,10 +1,12 @@
 """Every job that SQL can state is held against that SQL, run by DuckDB."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
-from tests.helpers import assert_matches_sql, physical_plan
+from tests.helpers import assert_matches_sql, lowered_limits, physical_plan
 from tests.stores import messy_store, write_store
 from tillroll.registry import JOBS, sql_for
 
@@ -17,28 +19,37 @@ def mostly_null(tmp_path_factory):
     return write_store(tmp_path_factory.mktemp("nulls"), **messy_store(seed=3, nulls=0.25))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("store", ["sample", "messy"])
-def test_job_matches_its_sql(spark, request, store, name):
+@pytest.fixture(
+    scope="module",
+    params=[("sample", False), ("messy", False), ("empty", False), ("mostly_null", True)],
+    ids=["sample", "messy", "empty", "as_if_large"],
+)
+def comparisons(request, spark):
+    """The selected jobs' comparisons on one store, run side by side to keep the cores busy."""
+    store, as_if_large = request.param
     folder = request.getfixturevalue(store)
-    assert_matches_sql(JOBS[name](spark, folder), JOBS[name], folder)
+
+    def compare(name):
+        result = JOBS[name](spark, folder)
+        assert_matches_sql(result, JOBS[name], folder)
+        assert not UNSCALABLE.search(physical_plan(result))
+        assert not (as_if_large and "BroadcastExchange" in physical_plan(result))
+
+    cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    selected = [case["name"] for case in cases if case.get("comparisons") == request.param]
+    with lowered_limits(spark) if as_if_large else nullcontext(), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.usefixtures("as_if_large")
-def test_the_plan_for_large_data_gives_the_same_rows(spark, mostly_null, name):
-    result = JOBS[name](spark, mostly_null)
-    assert_matches_sql(result, JOBS[name], mostly_null)
-    assert not UNSCALABLE.search(physical_plan(result))
-    assert "BroadcastExchange" not in physical_plan(result)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_an_empty_store_is_no_error(spark, empty, name):
-    result = JOBS[name](spark, empty)
-    if name in WITH_SQL:
-        assert_matches_sql(result, JOBS[name], empty)
-    elif name == "store_analysis_run":
-        assert [row.row_count for row in result.collect()] == [0] * 22
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in WITH_SQL])
+def test_the_other_jobs_find_nothing_in_an_empty_store(spark, empty, name):
+    rows = JOBS[name](spark, empty).collect()
+    if name == "store_analysis_run":
+        assert [row.row_count for row in rows] == [0] * 22
     else:
-        assert result.collect() == []
+        assert rows == []

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.helpers import assert_matches_sql, rows_of, run_with_stops
+from tests.helpers import assert_matches_sql, rows_of, run_with_stops, small_buckets
 from tests.stores import messy_store, write_rows
 from tillroll import Pace, StoredTable, streaming
 
@@ -36,7 +36,6 @@ def purchase(number, day, total):
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
-@pytest.mark.usefixtures("small_buckets")
 def test_shuffled_batches_with_a_stop_at_every_commit(spark, tmp_path, job):
     source, chance = tmp_path / "in", random.Random(5)
     for table, rows in messy_store(seed=2).items():
@@ -48,7 +47,8 @@ def test_shuffled_batches_with_a_stop_at_every_commit(spark, tmp_path, job):
     def run():
         return job(spark, source, output=tmp_path / "out", pace=Pace(files_per_batch=1))
 
-    assert run_with_stops(run) >= 3
+    with small_buckets():
+        assert run_with_stops(run) >= 3
     assert_matches_sql(run(), job, source)
 
 
