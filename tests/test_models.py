@@ -167,6 +167,21 @@ def test_taste_segments_are_tight_and_reported(spark, request, tmp_path, store):
         assert shares == pytest.approx(list(means.loc[segment]))
 
 
+@pytest.mark.parametrize("genres", [[1], [1, 1, 1], [1, 1, 2]])
+def test_fewer_tastes_than_segments_get_one_segment_each(spark, tmp_path, genres):
+    folder = write_store(
+        tmp_path,
+        genre=[(1, "Rock"), (2, "Jazz")],
+        track=[(1, "One", None, 1), (2, "Two", None, 2)],
+        store_customer=[(number,) for number in range(len(genres))],
+        invoice=[(number, number) for number in range(len(genres))],
+        invoice_line=list(enumerate(genres)),
+    )
+    result = by_customer(models.taste_segments(spark, folder))
+    assert result.segment.nunique() == len(set(genres))
+    assert list(result.distance) == [0] * len(genres)
+
+
 @pytest.mark.parametrize("fixtures", [["sample"], ["messy", "as_if_large"]], ids=" ".join)
 def test_recommendations_are_new_complete_and_get_bought(spark, request, tmp_path, fixtures):
     folder, *_ = map(request.getfixturevalue, fixtures)

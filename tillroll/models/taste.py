@@ -70,7 +70,9 @@ def _tastes(store: Store, genres: list[int]) -> DataFrame:
 
 
 def _assign(tastes: DataFrame, k: int, starts: int) -> DataFrame:
-    if tastes.isEmpty():
+    # Spark's k-means fails unless it has two different points.
+    lowest, highest = tastes.agg(F.min("taste"), F.max("taste")).first()
+    if lowest == highest:
         return tastes.withColumn("segment", F.lit(0))
     points = tastes.withColumn("features", array_to_vector("taste"))
 
