@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import duck, rows_of
-from tests.stores import NOW, write_store
+from tests.stores import NOW, messy_store, write_store
 from tillroll import Store, StoredTable, models
 
 HISTORIES = """
@@ -182,6 +182,13 @@ def test_fewer_tastes_than_segments_get_one_segment_each(spark, tmp_path, genres
     assert list(result.distance) == [0] * len(genres)
 
 
+def test_fewer_customers_than_segments_are_their_own_means(spark, tmp_path):
+    folder = write_store(tmp_path, **messy_store(seed=11, nulls=0.02, size=6))
+    result = by_customer(models.taste_segments(spark, folder))
+    assert 1 < len(result) < 6
+    assert (result.distance == 0).all()
+
+
 @pytest.mark.parametrize("fixtures", [["sample"], ["messy", "as_if_large"]], ids=" ".join)
 def test_recommendations_are_new_complete_and_get_bought(spark, request, tmp_path, fixtures):
     folder, *_ = map(request.getfixturevalue, fixtures)

@@ -70,14 +70,14 @@ def _tastes(store: Store, genres: list[int]) -> DataFrame:
 
 
 def _assign(tastes: DataFrame, k: int, starts: int) -> DataFrame:
-    # Spark's k-means fails unless it has two different points.
-    lowest, highest = tastes.agg(F.min("taste"), F.max("taste")).first()
-    if lowest == highest:
+    if tastes.isEmpty():
         return tastes.withColumn("segment", F.lit(0))
     points = tastes.withColumn("features", array_to_vector("taste"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, tol=5e-3, maxIter=50, predictionCol="segment").fit(points)
+        # Spark's other solver fails if there are fewer than k different points.
+        means = KMeans(k=k, seed=seed, solver="row", tol=5e-3, maxIter=50, predictionCol="segment")
+        return means.fit(points)
 
     models = map_concurrently(tastes.sparkSession, fit, range(starts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
