@@ -38,7 +38,8 @@ def test_exact_copies_of_one_row_are_spread_over_tasks(spark, hot):
 def test_parents_are_broadcast_only_within_the_limit(spark):
     facts = spark.range(100).toDF("key")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
-        assert joins.fits_broadcast(spark.range(1000).join(spark.range(1000), "id"))
+        assert joins.fits_broadcast(spark.range(600).join(spark.range(600), "id"))
+        assert not joins.fits_broadcast(spark.range(1000).union(spark.range(1000, 2000)))
         assert not joins.fits_broadcast(spark.range(10_000).join(spark.range(10), "id", "left"))
     with settings(spark, NO_BROADCAST):
         assert "Broadcast" not in physical_plan(joins.lookup(facts, facts.distinct(), "key"))

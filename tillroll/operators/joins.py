@@ -54,14 +54,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows``, one per key, are within ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark sizes a join as the product of its inputs. A table with one row per key is no longer
-    than its longest input, so it is sized here as that many rows of its own width.
+    than its inputs together, so it is sized here as that many rows of its own width.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     plan = rows._jdf.queryExecution().optimizedPlan()
     leaves = plan.collectLeaves()
     inputs = [leaves.apply(index) for index in range(leaves.size())]
-    longest = max(table.stats().sizeInBytes() / _row_bytes(table) for table in inputs)
-    return longest * _row_bytes(plan) <= limit
+    length = sum(table.stats().sizeInBytes() / _row_bytes(table) for table in inputs)
+    return length * _row_bytes(plan) <= limit
 
 
 def _row_bytes(plan) -> int:

@@ -44,12 +44,13 @@ class _Bar:
 def similar_items(members: DataFrame, threshold: float, min_shared: int = 1) -> DataFrame:
     """All ``item_1 < item_2`` with enough ``shared`` baskets and Jaccard ``similarity``.
 
-    ``members`` has one row per ``basket`` and ``item``.
+    ``members`` has one row per ``basket`` and ``item``. It is read several times, so it should
+    be a stored or materialized table.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the similarity threshold must be above 0 and at most 1")
     bar = _Bar(Fraction(str(threshold)), min_shared)
-    members = materialize(members.select("basket", "item"))
+    members = members.select("basket", "item")
     breadths = members.groupBy("basket").agg(F.count("*").alias("breadth"))
     typical = breadths.agg(F.sum(F.col("breadth") ** 2) / F.sum("breadth")).first()[0]
     if typical is None or typical <= NARROW_BASKET:

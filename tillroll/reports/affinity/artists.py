@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillroll.operators.graph import connected_components, pagerank
 from tillroll.operators.joins import lookup
 from tillroll.operators.similarity import similar_items
-from tillroll.plans.baskets import basket_lines, basket_members, co_purchases
-from tillroll.plans.catalogue import ARTIST, track_items
+from tillroll.plans.baskets import basket_members, co_purchases
+from tillroll.plans.catalogue import ARTIST
 from tillroll.sources.scratch import materialize
 from tillroll.sources.store import Source, open_store
 
@@ -20,16 +20,13 @@ def artist_affinity_groups(
     Two artists are linked if enough invoices hold both, by number and as a share of those that
     hold either. A group is everyone connected by links; a sold artist without any stands alone.
     """
-    store = open_store(spark, source)
-    links = similar_items(basket_members(store, ARTIST), threshold, min_shared)
-    roots = connected_components(links).withColumnRenamed("node", "artist_id")
-    sold_tracks = basket_lines(store["invoice_line"]).select("track_id").distinct()
+    members = materialize(basket_members(open_store(spark, source), ARTIST).drop("lines"))
+    roots = connected_components(similar_items(members, threshold, min_shared))
     grouped = materialize(
-        sold_tracks.join(track_items(store, ARTIST), "track_id")
-        .select("artist_id")
+        members.select(F.col("item").alias("node"))
         .distinct()
-        .join(roots, "artist_id", "left")
-        .select("artist_id", F.coalesce("root", "artist_id").alias("group_id"))
+        .join(roots, "node", "left")
+        .select(F.col("node").alias("artist_id"), F.coalesce("root", "node").alias("group_id"))
     )
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return lookup(grouped, sizes, "group_id").select("artist_id", "group_id", "group_size")
