@@ -3,13 +3,13 @@
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import frame_of, rows_of
-from tillroll.operators import pairs, similarity
+from tillroll.operators import neighbours, pairs, similarity
 
 
 def random_baskets(seed: int) -> dict[int, Counter]:
@@ -77,6 +77,27 @@ def test_frequent_pairs_are_exactly_those_over_the_share(spark, share):
     assert as_counter(pairs.frequent_pairs(members_of(spark, baskets), share)) == expected
 
 
+@pytest.mark.parametrize("giants", [1, 2, 6])
+def test_nearest_neighbours_are_exact_without_pairing_giant_baskets(spark, monkeypatch, giants):
+    monkeypatch.setattr(pairs, "BLOCK_ITEMS", 8)
+    monkeypatch.setattr(neighbours, "MAX_GIANTS", giants)
+    baskets = random_baskets(seed=4) | {-3: Counter(range(30, 90)), -4: Counter(range(0, 99, 3))}
+    shared = defaultdict(Counter)
+    for basket in baskets.values():
+        for a, b in permutations(basket, 2):
+            shared[a][b] += 1
+    expected = {
+        item: set(sorted(weights.items(), key=lambda arc: (-arc[1], arc[0]))[:3])
+        for item, weights in shared.items()
+    }
+
+    arcs = neighbours.heaviest_arcs(members_of(spark, baskets), 3)
+
+    nearest = rows_of(neighbours.nearest_neighbours(arcs, 3))
+    assert {item: set(map(tuple, near)) for item, near in nearest} == expected
+    assert arcs.count() < sum(map(len, shared.values()))
+
+
 @pytest.mark.parametrize("narrow", [0, 10**6], ids=["setting aside", "direct"])
 @pytest.mark.parametrize(("threshold", "min_shared"), [(0.3, 3), (0.05, 3), (0.5, 1), (1.0, 2)])
 def test_similarity_search_misses_nothing(spark, monkeypatch, narrow, threshold, min_shared):

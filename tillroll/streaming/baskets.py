@@ -55,7 +55,7 @@ def _gained_pairs(old: DataFrame, new: DataFrame, genres: int) -> DataFrame:
     first, second = F.col("first"), F.col("second")
     gain = first["after"] * second["after"] - first["before"] * second["before"]
     return (
-        basket_pairs(members, distinct_items=genres)
+        basket_pairs(members, max_items=genres)
         .groupBy(first["item"].alias("genre_1"), second["item"].alias("genre_2"))
         .agg(F.sum(gain).alias("frequency"))
     )
