@@ -20,8 +20,13 @@ def spark(tmp_path_factory):
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
+    gateway = session.sparkContext._gateway
     yield session
     session.stop()
+    # End the JVM and the threads that served stream batches, so that Python exits cleanly.
+    gateway.proc.stdin.close()
+    gateway.proc.wait()
+    gateway.shutdown_callback_server()
 
 
 @pytest.fixture(scope="session")
