@@ -1,11 +1,13 @@
 """Many-to-one joins that hold up when one key owns a large share of the rows."""
 
 import math
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Hashable
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 10_000
@@ -14,9 +16,10 @@ PROBE_FRACTION = 0.002
 # Any key beyond this many holds under a thousandth of the rows, and joins unsalted.
 MAX_HOT_KEYS = 1_000
 
-_ROW_HEADER_BYTES = 8
+_FIELD_BYTES = 8
 
 Join = Callable[[DataFrame, DataFrame], DataFrame]
+HotKeys = dict[Hashable, float]
 
 
 def lookup(
@@ -27,12 +30,12 @@ def lookup(
     *,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to ``parents``, which has a row or a few per value of the integer ``key``.
+    """Join ``facts`` to ``parents``, which has a row or a few per value of ``key``.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Parents that pass the session's
-    broadcast limit are broadcast. Otherwise both sides are shuffled, with each hot key salted
-    over many tasks. If ``facts`` is costly to compute, pass the table that its keys come from
-    as ``keys_from``, and the hot keys are looked for there.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Parents whose measured size is within the
+    session's broadcast limit are broadcast. Otherwise both sides are shuffled, with each hot key
+    salted over as many tasks as it needs. If ``facts`` is costly to compute, pass the table that
+    its keys come from as ``keys_from``, and the hot keys are looked for there.
     """
     return choose_lookup(keys_from or facts, parents, key, how)(facts, parents)
 
@@ -43,33 +46,60 @@ def choose_lookup(facts: DataFrame, parents: DataFrame, key: str, how: str = "in
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_broadcast(parents):
         return lambda left, right: left.join(F.broadcast(right), key, how)
+
+    # Spark goes by file sizes, and would broadcast a large table that compresses well.
+    deceptive = _looks_small(parents)
     hot = hot_keys(facts, key)
     # Spark drops null keys before the shuffle, unless the join has to keep them.
-    if not any(value is not None or how in ("left", "anti") for value in hot):
-        return lambda left, right: left.join(right, key, how)
-    return lambda left, right: _salted_join(left, right, key, how, hot)
+    salted = any(value is not None or how in ("left", "anti") for value in hot)
+
+    def shuffled(left: DataFrame, right: DataFrame) -> DataFrame:
+        right = right.hint("merge") if deceptive else right
+        return _salted_join(left, right, key, how, hot) if salted else left.join(right, key, how)
+
+    return shuffled
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows``, one per key, are within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether the uncompressed ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Spark sizes a join as the product of its inputs. A table with one row per key is no longer
-    than its inputs together, so it is sized here as that many rows of its own width.
+    File sizes only ever rule a table out, which spares measuring one that is plainly large.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _looks_small(rows) and measured_bytes(rows) <= _broadcast_limit(rows)
+
+
+@lru_cache(maxsize=64)
+def measured_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` in memory, from their number and the lengths of their values."""
+    size = F.lit(_FIELD_BYTES * (1 + len(rows.columns))).cast("long")
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(field.name))
+        elif not isinstance(field.dataType, AtomicType):
+            # Every element of a nested value takes at least one character when it is written out.
+            size += _FIELD_BYTES * F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+    return rows.agg(F.sum(size)).collect()[0][0] or 0
+
+
+def _looks_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` would fit if they were as many as the file sizes of their inputs suggest."""
     plan = rows._jdf.queryExecution().optimizedPlan()
     leaves = plan.collectLeaves()
     inputs = [leaves.apply(index) for index in range(leaves.size())]
     length = sum(table.stats().sizeInBytes() / _row_bytes(table) for table in inputs)
-    return length * _row_bytes(plan) <= limit
+    return length * _row_bytes(plan) <= _broadcast_limit(rows)
 
 
 def _row_bytes(plan) -> int:
-    return _ROW_HEADER_BYTES + plan.schema().defaultSize()
+    return _FIELD_BYTES + plan.schema().defaultSize()
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 @lru_cache(maxsize=64)
-def hot_keys(rows: DataFrame, key: str) -> dict[int | None, float]:
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """Estimated row counts of the keys, null included, that are too big for one task."""
     counts = rows.select(key).sample(PROBE_FRACTION, seed=0).groupBy(key).count()
     hottest = counts.where(F.col("count") > HOT_KEY_ROWS * PROBE_FRACTION).orderBy(F.desc("count"))
@@ -81,10 +111,9 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def _salted_join(
-    facts: DataFrame, parents: DataFrame, key: str, how: str, hot: dict[int | None, float]
+    facts: DataFrame, parents: DataFrame, key: str, how: str, hot: HotKeys
 ) -> DataFrame:
-    splits = min(math.ceil(max(hot.values()) / HOT_KEY_ROWS), 8 * shuffle_partitions(facts))
-    salts = F.when(_is_one_of(key, hot), splits).otherwise(1)
+    salts = _salts_per_key(key, hot, most=8 * shuffle_partitions(facts))
     # Unlike a random salt, this one is the same when a lost task runs again. The partition
     # number separates rows that are exact copies of each other.
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
@@ -92,5 +121,15 @@ def _salted_join(
     return facts.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def _is_one_of(key: str, values: dict[int | None, float]) -> Column:
-    return F.col(key).isNull() | F.col(key).isin([value for value in values if value is not None])
+def _salts_per_key(key: str, hot: HotKeys, most: int) -> Column:
+    """Enough salts for each key's own rows, rounded up to a power of two to keep the cases few."""
+    keys_by_salts = defaultdict(list)
+    for value, rows in hot.items():
+        keys_by_salts[min(2 ** math.ceil(math.log2(rows / HOT_KEY_ROWS)), most)].append(value)
+    salts = F.lit(1)
+    for count, values in keys_by_salts.items():
+        is_listed = F.col(key).isin([value for value in values if value is not None])
+        if None in values:
+            is_listed |= F.col(key).isNull()
+        salts = F.when(is_listed, count).otherwise(salts)
+    return salts
