@@ -31,5 +31,7 @@ def options_of(job: Job) -> dict[str, object]:
 def sql_for(job: Job) -> str | None:
     """DuckDB SQL for what the job returns with default arguments, where SQL can state that."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = files(package) / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

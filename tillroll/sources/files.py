@@ -44,14 +44,18 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
-        """Create this file so that it appears whole or not at all."""
-        draft = Location(self._spark, f"{self._path.getParent()}/_{uuid.uuid4().hex}")
-        stream = self._system.create(draft._path, False)
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file, which must not exist yet."""
+        stream = self._system.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Create this file so that it appears whole or not at all."""
+        draft = Location(self._spark, f"{self._path.getParent()}/_{uuid.uuid4().hex}")
+        draft.write_bytes(text.encode())
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(f"{self.uri} was written by another job")
 
