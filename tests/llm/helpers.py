@@ -47,7 +47,8 @@ def prose(seed: int, words: int) -> str:
     def word() -> str:
         if draw.random() < 0.35:
             return draw.choice("the of and to in a is that".split())
-        return "".join(draw.choices(syllables, k=draw.randint(2, 4))) + draw.choice(["."] + [""] * 9)
+        letters = "".join(draw.choices(syllables, k=draw.randint(2, 4)))
+        return letters + draw.choice(["."] + [""] * 9)
 
     return " ".join(word() for _ in range(words))
 

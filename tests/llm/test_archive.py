@@ -20,9 +20,10 @@ def record(kind: str, content_type: str, content: bytes) -> bytes:
 
 
 def described(spark, folder) -> dict:
-    ids = [archive.page_of(warc.field(F.col("head"), f"WARC-{n}")) for n in ("Record-ID", "Refers-To")]
+    head = F.col("head")
+    ids = [archive.page_of(warc.field(head, name)) for name in ("WARC-Record-ID", "WARC-Refers-To")]
     rows = archive.read_archive(spark, str(folder))
-    rows = rows.select(*ids, warc.field(F.col("head"), "WARC-Type"), "payload").collect()
+    rows = rows.select(*ids, warc.field(head, "WARC-Type"), "payload").collect()
     return {row[0]: tuple(row[1:]) for row in rows}
 
 
@@ -41,14 +42,15 @@ def test_large_copies_revisit_the_highest_id_and_all_payloads_are_stored_once(sp
 
 
 def test_a_page_becomes_a_standard_record_that_survives_warc_files(spark, tmp_path):
-    rows = [(1, "http://a.example/ x\r\nWARC-Type: no", "<p>\r\n\r\né"), (2, "", LARGE), (3, "", LARGE)]
+    rows = [(1, "http://a.example/ x\r\nWARC-Type: no", "<p>\r\n\r\né")]
+    rows += [(2, "", LARGE), (3, "", LARGE)]
     captured = datetime(2024, 5, 6, tzinfo=timezone.utc)
     archive.archive_pages(table(spark, rows, PAGES), str(tmp_path / "a"), captured=captured)
     records = archive.read_archive(spark, str(tmp_path / "a"))
 
     warc.write_warc_files(records, str(tmp_path / "files"))
 
-    read_back = {row.record for row in warc.read_warc_files(spark, str(tmp_path / "files")).collect()}
+    read_back = {row.record for row in warc.read_warc_files(spark, f"{tmp_path}/files").collect()}
     assert read_back == {row.record for row in records.collect()}
     payload = rows[0][2]
     assert (
@@ -74,7 +76,7 @@ def test_foreign_records_come_back_byte_for_byte(spark, tmp_path):
     ]
     (tmp_path / "in.warc.gz").write_bytes(b"".join(map(gzip.compress, originals)))
 
-    archive.archive_records(warc.read_warc_files(spark, str(tmp_path / "in.warc.gz")), f"{tmp_path}/a")
+    archive.archive_records(warc.read_warc_files(spark, f"{tmp_path}/in.warc.gz"), f"{tmp_path}/a")
 
     restored = archive.read_archive(spark, f"{tmp_path}/a").orderBy("position")
     assert [row.record for row in restored.collect()] == originals

@@ -53,7 +53,8 @@ def test_the_blocks_of_a_hot_text_are_spread_and_no_python_runs(spark):
 
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         named = block_naming._name(block_naming._blocks(docs, F.col("text"), 2048))
-        per_task = [row[1] for row in named.groupBy(F.spark_partition_id()).agg(F.count("name")).collect()]
+        counts = named.groupBy(F.spark_partition_id()).agg(F.count("name"))
+        per_task = [row[1] for row in counts.collect()]
 
     assert sum(per_task) == 9000 and max(per_task) < 1500
     assert "Window" in physical_plan(named)

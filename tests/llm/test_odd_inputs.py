@@ -50,7 +50,8 @@ def tidy(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def untidy(spark, tmp_path_factory):
     """The same documents among rows without an id, repeated rows, and lesser texts of one id."""
-    rows = [*ROWS, *ROWS[6:], (None, TEXTS[6], "a"), (None, None, None), (8, None, "b"), (8, "", "b")]
+    rows = [*ROWS, *ROWS[6:], (None, TEXTS[6], "a"), (None, None, None)]
+    rows += [(8, None, "b"), (8, "", "b")]
     others = {name: rows * 2 for name, rows in OTHERS.items()}
     folder = tmp_path_factory.mktemp("untidy")
     return write(spark, folder, with_clashing_columns, documents=rows, pages=rows, **others)
@@ -75,7 +76,8 @@ def test_queries_match_their_sql(spark, tidy, sample, query):
         connection = duckdb.connect()
         for name in SCHEMAS:
             path = folder / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         expected, result = connection.sql(sql_for(query)), query(spark, str(folder))
 
         assert result.columns == expected.columns

@@ -59,7 +59,9 @@ def assert_is_a_packing(pieces, texts: dict, window: int, name: str = "word_bpe_
 @settings(deadline=None)
 def test_any_task_sees_the_turns_of_one_sequential_run(queues, window):
     sizes, weights = map(list, zip(*queues))
-    stream, mixture = sequential_round_robin(sizes, weights, window), Mixture.of(sizes, weights, window)
+    stream = sequential_round_robin(sizes, weights, window)
+
+    mixture = Mixture.of(sizes, weights, window)
 
     for queue, size in enumerate(sizes):
         places = [place for place, sender in enumerate(stream) if sender == queue]

@@ -24,10 +24,11 @@ def corpus(spark, tmp_path_factory) -> str:
 
     folder = tmp_path_factory.mktemp("corpus")
     docs = with_clashing_columns(table(spark, rows, DOCUMENTS))
-    docs = docs.withColumns({"tags": F.create_map(F.lit("a"), F.lit([1])), "at": F.current_timestamp()})
+    docs = docs.selectExpr("*", "map('a', array(1)) AS tags", "current_timestamp() AS fetched")
     docs.write.parquet(f"{folder}/documents.parquet")
     table(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
-    table(spark, [(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = table(spark, [(1, item)], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

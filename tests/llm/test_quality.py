@@ -20,7 +20,8 @@ def test_held_out_documents_are_classified_well(spark, sample):
 
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in found)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found)
-    tested = [(row, labels[row.doc_id].quality) for row in found if row.held_out and row.doc_id in labels]
+    held_out = [row for row in found if row.held_out and row.doc_id in labels]
+    tested = [(row, labels[row.doc_id].quality) for row in held_out]
     for label in (0, 1):
         assert np.mean([row.predicted == label for row, truth in tested if truth == label]) >= 0.9
     assert np.mean([(row.score - truth) ** 2 for row, truth in tested]) < 0.02
@@ -35,7 +36,8 @@ def test_scores_ignore_held_out_labels_and_all_but_the_text(spark, samples, tmp_
     docs = spark.read.parquet(str(folder / "documents.parquet")).select("doc_id", "text")
     docs.repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
 
-    before, after = (sorted(queries.quality_classifier(spark, str(f)).collect()) for f in (folder, tmp_path))
+    before = sorted(queries.quality_classifier(spark, str(folder)).collect())
+    after = sorted(queries.quality_classifier(spark, str(tmp_path)).collect())
 
     assert [row.score for row in after] == pytest.approx([row.score for row in before], abs=1e-6)
 

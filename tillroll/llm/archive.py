@@ -18,7 +18,11 @@ from tillroll.operators.joins import lookup
 
 
 def archive_pages(
-    pages: DataFrame, folder: str, *, min_revisit_bytes: int = 1000, captured: datetime | None = None
+    pages: DataFrame,
+    folder: str,
+    *,
+    min_revisit_bytes: int = 1000,
+    captured: datetime | None = None,
 ) -> None:
     """Write a new archive with one record per page, whose payload is the ``html`` in UTF-8.
 

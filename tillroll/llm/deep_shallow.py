@@ -22,7 +22,7 @@ _LEADING_ZEROS = np.array([8 - value.bit_length() for value in range(256)])
 def sort_suffixes(
     text: np.ndarray, suffixes: np.ndarray, bucket_sizes: np.ndarray, depth: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Sort each bucket of ``suffixes``, which are offsets in ``text``, by its first ``depth`` bytes.
+    """Sort each bucket of ``suffixes``, given as offsets in ``text``, down to ``depth`` bytes.
 
     Buckets follow one another, and every suffix has at least ``depth`` bytes, which is at least
     eight. Returns the suffix array, and whether each entry shares ``depth`` bytes with the one
@@ -116,7 +116,7 @@ class _BlindTries:
         self.links[link] = new
 
     def _walk(self, strings: np.ndarray, roots: np.ndarray, stop_bits: np.ndarray) -> np.ndarray:
-        """The link on each string's path to a leaf, or to the first node at or past its stop bit."""
+        """The link on each string's path to a leaf, or to the first node from its stop bit on."""
         link, walking = roots.copy(), np.arange(len(strings))
         while len(walking):
             nodes = self.links[link[walking]]

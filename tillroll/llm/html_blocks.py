@@ -150,8 +150,9 @@ class _Splitter:
         if text := " ".join("".join([text for text, _ in runs]).split()):
             linked = sum(len(" ".join(text.split())) for text, element in runs if element.in_link)
             first = next(element for text, element in runs if text.strip())
-            block = Block(text, linked / len(text), first.region, first.heading_level, first.container)
-            self.blocks.append(block)
+            self.blocks.append(
+                Block(text, linked / len(text), first.region, first.heading_level, first.container)
+            )
 
 
 def _regions(tag: str, attributes: str, parent: _Element) -> tuple[Region, Region]:

@@ -23,7 +23,7 @@ from tillroll.llm.tasks import Batches, Columns, map_batches
 from tillroll.llm.words import LOWER_ALPHANUMERIC, Words
 
 ROWS_PER_BAND = 2
-# Templates go to every executor. All the license texts that SPDX lists are a third of this.
+# Templates go to every executor, so their size is bounded.
 MAX_TEMPLATE_BYTES = 16 << 20
 
 _TILE_SHINGLES = 2048
@@ -160,7 +160,8 @@ class _Scanner:
         self.tables: dict[int, dict[Windowing, _BandTable]] = defaultdict(dict)
         for windowing, group in sorted(groups.items()):
             signatures = [self._permuted(t.hashes, hash_counts[windowing]).min(0) for t in group]
-            self.tables[windowing.shingle_words][windowing] = _BandTable(group, np.array(signatures))
+            table = _BandTable(group, np.array(signatures))
+            self.tables[windowing.shingle_words][windowing] = table
 
     def scan(self, texts: list[bytes]) -> list[list[Match]]:
         """Windows run on across the texts, which only adds context; verification stays in one."""

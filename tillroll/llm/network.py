@@ -36,7 +36,7 @@ class Network:
 
 
 def fit_network(features: np.ndarray, labels: np.ndarray) -> Network:
-    """Train on boolean ``labels``. Without both classes, all get the smoothed share of true ones."""
+    """Train on boolean ``labels``. Without both classes, predict their smoothed mean."""
     width, positives = features.shape[1], int(labels.sum())
     if positives in (0, len(labels)):
         bias = np.log([(positives + 1) / (len(labels) - positives + 1)])

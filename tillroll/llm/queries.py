@@ -43,7 +43,7 @@ def mixture_packing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The licenses that each document states, comma-joined, and how well the best notice matches."""
+    """The licenses that each document states, comma-joined, and how well the best one matches."""
     return scan_licenses(read_table(spark, folder, "documents")).select(
         "doc_id",
         F.array_join("licenses", ",").alias("licenses"),

@@ -141,7 +141,7 @@ def _ball(table: DataFrame, bits: int, radius: int) -> DataFrame:
 
 
 def _spanning_links(batches: Batches, max_distance: int) -> Iterator[Columns]:
-    """Verify each tile's probes against its entries, and yield just enough links to connect them."""
+    """Verify each tile's probes against its entries, and yield a forest that spans the links."""
     for batch in tasks.whole_groups(batches, "tile", 2 * TILE_SIDE):
         tiles, prints = batch["tile"].to_numpy(), batch["fingerprint"].to_numpy().view(np.uint64)
         is_probe = batch["is_probe"].to_numpy(zero_copy_only=False)
@@ -152,7 +152,8 @@ def _spanning_links(batches: Batches, max_distance: int) -> Iterator[Columns]:
         is_near = np.bitwise_count(prints[left] ^ prints[right]) <= max_distance
 
         nodes, node_of = np.unique(batch["node"].to_numpy(), return_inverse=True)
-        roots = nodes[_lowest_reachable(len(nodes), node_of[left[is_near]], node_of[right[is_near]])]
+        links = node_of[left[is_near]], node_of[right[is_near]]
+        roots = nodes[_lowest_reachable(len(nodes), *links)]
         yield nodes[roots < nodes], roots[roots < nodes]
 
 

@@ -99,7 +99,7 @@ def _alone_in_bucket(texts: DataFrame, window: int) -> DataFrame:
 def _by_document(runs: DataFrame) -> DataFrame:
     """Each document's ``unique`` runs of suffixes, with start and end packed into one number."""
     packed = runs.select("doc_id", (F.shiftleft("start", 32) + F.col("end")).alias("run"))
-    # A document's runs are scattered over all tasks, so collecting before the shuffle saves nothing.
+    # A document's runs are scattered over all tasks, so collecting early saves nothing.
     return packed.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("run").alias("unique"))
 
 

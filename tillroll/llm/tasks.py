@@ -109,7 +109,7 @@ def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """:func:`scratch_tables` for corpus-sized steps: compressed well, and freeing their shuffles."""
+    """:func:`scratch_tables` for corpus-sized steps: well compressed, freeing their shuffles."""
     before = {name: spark.conf.get(name) for name in _WHILE_STAGING}
     try:
         for name, value in _WHILE_STAGING.items():

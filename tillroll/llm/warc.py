@@ -23,10 +23,8 @@ _CONTENT_LENGTH = re.compile(rb"^Content-Length:[ \t]*(\d+)", re.IGNORECASE | re
 
 def http_head(fields: dict[str, Column], payload_bytes: Column, has_payload: Column) -> Column:
     """The head of a record for an HTML response. WARC ``fields`` that are null are left out."""
-    http = F.format_string(
-        f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d{BLANK_LINE}",
-        payload_bytes,
-    )
+    status = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
+    http = F.concat(F.lit(status), payload_bytes.cast("string"), F.lit(BLANK_LINE))
     fields = fields | {
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": F.octet_length(http) + F.when(has_payload, payload_bytes).otherwise(0),

@@ -143,7 +143,7 @@ def _extend(
 
 
 def _search_by_shuffle(texts: DataFrame, items: DataFrame, min_words: int) -> DataFrame:
-    """Join the fingerprints as tables, and bring each document the items that it shares one with."""
+    """Join the fingerprints as tables, and bring each document the items that it has hits in."""
 
     def of_items(batches: Batches) -> Iterator[Columns]:
         for portion in tasks.portions(batches):
