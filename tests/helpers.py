@@ -10,10 +10,11 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillroll.operators import joins, pairs, similarity
+from tillroll.operators import bulk, joins, pairs, similarity
 from tillroll.registry import sql_for
 from tillroll.sources import stored_table
 from tillroll.sources.files import Location
@@ -88,6 +89,7 @@ def lowered_limits(spark):
         small_buckets(),
         mock.patch.multiple(joins, HOT_KEY_ROWS=10, PROBE_FRACTION=0.5),
         mock.patch.multiple(pairs, BLOCK_ITEMS=3, SEED_ITEMS=3),
+        mock.patch.multiple(bulk, BULK_ITEMS=3),
         mock.patch.multiple(similarity, NARROW_BASKET=0),
         settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
     ):
@@ -98,6 +100,19 @@ def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def inspecting_writes(inspect):
+    """Calls ``inspect`` with the physical plan of every Parquet table before it is written."""
+    write = DataFrameWriter.parquet
+
+    def inspect_and_write(writer, *arguments, **options):
+        inspect(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", inspect_and_write):
+        yield
+
+
 class Stopped(Exception):
     """Stands in for a job that dies after writing files but before committing them."""
 

@@ -6,7 +6,7 @@ from contextlib import nullcontext
 
 import pytest
 
-from tests.helpers import assert_matches_sql, lowered_limits, physical_plan
+from tests.helpers import assert_matches_sql, inspecting_writes, lowered_limits, physical_plan
 from tests.stores import messy_store, write_store
 from tillroll.registry import JOBS, sql_for
 
@@ -29,15 +29,22 @@ def comparisons(request, spark):
     store, as_if_large = request.param
     folder = request.getfixturevalue(store)
 
+    def assert_scalable(plan):
+        assert not UNSCALABLE.search(plan)
+        assert not (as_if_large and "BroadcastExchange" in plan)
+
     def compare(name):
         result = JOBS[name](spark, folder)
         assert_matches_sql(result, JOBS[name], folder)
-        assert not UNSCALABLE.search(physical_plan(result))
-        assert not (as_if_large and "BroadcastExchange" in physical_plan(result))
+        assert_scalable(physical_plan(result))
 
     cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
     selected = [case["name"] for case in cases if case.get("comparisons") == request.param]
-    with lowered_limits(spark) if as_if_large else nullcontext(), ThreadPoolExecutor(6) as pool:
+    with (
+        lowered_limits(spark) if as_if_large else nullcontext(),
+        inspecting_writes(assert_scalable),
+        ThreadPoolExecutor(6) as pool,
+    ):
         return {name: pool.submit(compare, name) for name in selected}
 
 

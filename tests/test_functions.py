@@ -89,3 +89,15 @@ def test_folding_ignores_outer_spaces_case_accents_and_composition(spark):
     rows = [("São Brevia", spelling) for spelling in spellings]
     equal = evaluate(spark, rows, "a string, b string", text.folded("a") == text.folded("b"))
     assert equal == [True, True, False, False, False]
+
+
+def test_folding_keeps_variant_forms_and_invisible_characters_apart(spark):
+    apart = [("Zone 2", "Zone ²"), ("かな", "カナ"), ("Paris", "Ｐaris"), ("Paris", "Pa\u200bris")]
+    apart += [("Paris", "Paris\x01"), ("Paris", "Pa\xadris"), ("a b", "a\xa0b"), ("", None)]
+    alike = [("が", "か\u3099"), ("ガ", "カ\u3099"), ("한", "\u1112\u1161\u11ab"), ("ΟΔΌΣ", "οδος")]
+    alike += [("Ｐaris", "ｐARIS"), ("\u212b", "a"), (None, None)]
+
+    same = text.folded("a") == text.folded("b")
+
+    assert evaluate(spark, apart, "a string, b string", same) == [False] * len(apart)
+    assert evaluate(spark, alike, "a string, b string", same) == [True] * len(alike)

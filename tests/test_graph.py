@@ -5,8 +5,10 @@ import numpy as np
 import pytest
 
 from tests.helpers import duck, frame_of, rows_of
+from tillroll.operators.bulk import edges_and_bulk
 from tillroll.operators.graph import connected_components, pagerank
 from tillroll.reports.affinity import artist_centrality
+from tillroll.sources import scratch
 
 
 def solved_pagerank(edges, damping=0.85) -> dict[int, tuple[int, float]]:
@@ -66,3 +68,29 @@ def test_artist_centrality_solves_the_co_purchase_graph(spark, request, fixtures
         """
     )
     assert_close_to_solution(artist_centrality(spark, folder), edges.fetchall(), 1e-3)
+
+
+def test_a_bulk_invoice_is_ranked_without_storing_its_pairs(spark, monkeypatch):
+    size, copy, stored_rows = 5000, scratch._copy, []
+
+    def counting_copy(*arguments):
+        stored_rows.append((written := copy(*arguments)).count())
+        return written
+
+    monkeypatch.setattr(scratch, "_copy", counting_copy)
+    small = [(1, 0), (1, 1), (2, 1), (2, size), (3, size), (3, size + 1)]
+    members = frame_of(spark, [(0, item) for item in range(size)] + small, "basket long, item long")
+
+    edges, bulk = edges_and_bulk(members)
+    ranks = sorted(rows_of(pagerank(edges, 0.85, 1e-3, bulk)))
+
+    weights = np.zeros((size + 2, size + 2), np.float32)
+    weights[:size, :size] = 1 - np.eye(size, dtype=np.float32)
+    for (_, a), (_, b) in zip(small[::2], small[1::2]):
+        weights[a, b] = weights[b, a] = weights[a, b] + 1
+    scores, strengths = np.ones(size + 2, np.float32) / (size + 2), weights.sum(axis=0)
+    for _ in range(80):
+        scores = 0.15 / (size + 2) + 0.85 * (weights @ (scores / strengths))
+    assert [partners for _, partners, _ in ranks] == list((weights > 0).sum(axis=0))
+    assert [score for _, _, score in ranks] == pytest.approx(list(scores), rel=1e-3)
+    assert max(stored_rows) < 3 * size

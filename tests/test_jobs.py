@@ -12,6 +12,7 @@ from tests.helpers import (
     Stopped,
     assert_matches_sql,
     duck,
+    inspecting_writes,
     physical_plan,
     rows_of,
     run_with_stops,
@@ -20,9 +21,11 @@ from tests.helpers import (
 )
 from tests.stores import NOW, messy_store, write_rows, write_store
 from tillroll import Store, StoredTable, jobs
+from tillroll.jobs.cleaning import clean_store
+from tillroll.jobs.history import CustomerHistory
 from tillroll.registry import JOBS, sql_for
 from tillroll.reports.sales import genre_sales_share
-from tillroll.sources.catalog import describe_table
+from tillroll.sources.catalog import create_namespace, describe_table, publish_table
 from tillroll.sources.schemas import SchemaError
 
 
@@ -39,6 +42,8 @@ def stored(spark, folder):
         jobs.customer_profile_upsert,
         jobs.campaign_audiences,
         jobs.sales_fact_build,
+        jobs.clean_store_publish,
+        jobs.customer_history_build,
     ],
 )
 def test_stops_and_reruns_change_nothing(spark, messy, tmp_path, job):
@@ -195,5 +200,66 @@ def test_the_whole_analysis_resumes_and_follows_its_arguments(spark, messy, tmp_
         assert count == len(duck(messy).sql(sql_for(JOBS[name])).fetchall())
         assert_matches_sql(stored(spark, tmp_path / name), JOBS[name], messy, ordered=False)
 
-    abroad = jobs.store_analysis_run(spark, messy, country="Nowhere", output=tmp_path)
+    plans, whole_paths = [], {"spark.sql.maxMetadataStringLength": "1000"}
+    with inspecting_writes(plans.append), settings(spark, whole_paths):
+        abroad = jobs.store_analysis_run(spark, messy, country="Nowhere", output=tmp_path)
     assert dict(rows_of(abroad))["market_leaders"] == 0
+    assert "".join(plans).count("invoice_line.parquet") == 3
+    assert all(str(tmp_path) in file for file in spark.table("store_altered.album").inputFiles())
+
+
+@pytest.mark.parametrize("job", [jobs.sales_fact_build, jobs.campaign_audiences])
+def test_a_stop_and_two_runs_leave_one_plain_copy_of_an_export(spark, messy, tmp_path, job):
+    (tmp_path / "notes.txt").write_text("mine")
+    with stopping_after(commits=0), pytest.raises(Stopped):
+        job(spark, messy, output=tmp_path)
+
+    job(spark, messy, output=tmp_path)
+    columns = job(spark, messy, output=tmp_path).columns
+
+    plain = StoredTable(spark, tmp_path).location
+    assert_matches_sql(spark.read.parquet(plain).select(columns), job, messy)
+    assert list(map(str, (tmp_path / "data").iterdir())) == [plain]
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
+def test_a_reload_never_leaves_the_catalog_without_the_table(spark, tmp_path, monkeypatch):
+    create_namespace(spark, "steady", str(tmp_path))
+    publish_table(spark.range(2), "steady", "numbers", str(tmp_path))
+    run_sql, counts = spark.sql, []
+
+    def run_and_look(statement):
+        result = run_sql(statement)
+        counts.append(spark.table("steady.numbers").count())
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    publish_table(spark.range(5), "steady", "numbers", str(tmp_path))
+
+    assert set(counts[:-1]) == {2} and counts[-1] == 5
+    assert [table.name for table in spark.catalog.listTables("steady")] == ["numbers"]
+
+
+def test_a_clean_store_survives_a_stop_and_a_second_cleaning(spark, messy, empty, tmp_path):
+    summary = jobs.clean_store_publish(spark, messy, output=tmp_path)
+    with stopping_after(commits=0), pytest.raises(Stopped):
+        jobs.clean_store_publish(spark, empty, output=tmp_path)
+
+    again = jobs.clean_store_publish(spark, clean_store(spark, tmp_path))
+
+    assert sorted(rows_of(again)) == sorted(rows_of(summary.where("outcome = 'kept'")))
+
+
+def test_a_late_save_splits_moves_and_removes_versions(spark, tmp_path):
+    history = CustomerHistory(spark, str(tmp_path))
+
+    def versions_after(*saves):
+        rows = [(n, 1, datetime(2024, 1, day), None, None, home) for n, day, home in saves]
+        source = write_store(tmp_path / f"in{len(list(tmp_path.iterdir()))}", profile_update=rows)
+        history.load(Store.from_folder(spark, source)["profile_update"])
+        return sorted(rows_of(history.versions.read().select(F.day("valid_from"), "country")))
+
+    assert versions_after((1, 1, "A"), (2, 9, "A")) == [(1, "A")]
+    assert versions_after((3, 5, "B")) == [(1, "A"), (5, "B"), (9, "A")]
+    assert versions_after((4, 7, "A")) == [(1, "A"), (5, "B"), (7, "A")]
+    assert versions_after((5, 5, "A")) == versions_after((3, 5, "B")) == [(1, "A")]

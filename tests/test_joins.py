@@ -48,3 +48,19 @@ def test_parents_are_broadcast_only_within_the_limit(spark):
 def test_joins_that_salting_would_get_wrong_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         joins.lookup(spark.range(1), spark.range(1), "id", "full")
+
+
+def test_a_catalogue_of_long_repeated_names_is_not_broadcast(spark, tmp_path):
+    names = spark.range(2000).select(F.col("id").alias("key"), F.repeat(F.lit("la"), 5000))
+    names.toDF("key", "name").write.parquet(str(tmp_path / "catalogue"))
+    catalogue = spark.read.parquet(str(tmp_path / "catalogue"))
+    facts = spark.range(5_000_000).toDF("key")
+
+    assert "Broadcast" in physical_plan(facts.join(catalogue, "key"))
+    assert "Broadcast" not in physical_plan(joins.lookup(facts, catalogue, "key"))
+    assert "Broadcast" in physical_plan(joins.lookup(facts, catalogue.drop("name"), "key"))
+
+
+def test_each_hot_key_gets_salts_by_its_own_size(spark):
+    salts = joins._salts_per_key("id", {0: 900_000, 1: 35_000, 2: 11_000}, most=64)
+    assert rows_of(spark.range(4).select(salts)) == [(64,), (4,), (2,), (1,)]

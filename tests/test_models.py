@@ -182,6 +182,53 @@ def test_fewer_tastes_than_segments_get_one_segment_each(spark, tmp_path, genres
     assert list(result.distance) == [0] * len(genres)
 
 
+@pytest.mark.parametrize("sold", [1, 10_001])
+def test_tastes_may_span_any_number_of_genres(spark, tmp_path, sold):
+    folder = write_store(
+        tmp_path,
+        genre=[(number,) for number in range(10_001)],
+        track=[(number, None, None, number) for number in range(sold)],
+        store_customer=[(0,), (1,)],
+        invoice=[(0, 0), (1, 1)],
+        invoice_line=[(0, 0), *((1, number) for number in range(sold))],
+    )
+    result = by_customer(models.taste_segments(spark, folder))
+    assert list(result.line_count) == [1, sold]
+    assert result.segment.nunique() == min(sold, 2)
+    assert list(result.distance) == [0, 0]
+
+
+def test_segment_forecasts_add_up_and_meet_backdated_revenue(spark, samples, tmp_path):
+    folder = samples / "sf0.1"
+    outcomes = duck(folder).sql(
+        """
+        SELECT customer_id, country, count(*) FILTER (NOT recent) AS purchases,
+               coalesce(sum(total) FILTER (recent), 0)::DOUBLE AS actual
+        FROM (SELECT *, invoice_date::DATE >= max(invoice_date::DATE) OVER () - 180 AS recent
+              FROM invoice WHERE invoice_date IS NOT NULL)
+        JOIN store_customer USING (customer_id) GROUP BY ALL
+        """
+    ).df()
+    held_out = outcomes[(outcomes.purchases > 0) & (outcomes.customer_id % 5 == 0)]
+
+    result = models.segment_value_forecast(spark, folder, output=tmp_path).toPandas()
+
+    totals = result.groupby(["period", "dimension"])[["customers", "expected_revenue"]].sum()
+    assert list(totals.customers) == [len(held_out)] * 4 + [len(outcomes)] * 4
+    backtest, forecast = (totals.expected_revenue[period] for period in ("backtest", "forecast"))
+    assert list(backtest) == pytest.approx([held_out.actual.sum()] * 4, rel=0.1)
+    assert list(forecast) == pytest.approx([forecast.mean()] * 4)
+    assert 0.7 < forecast.mean() / outcomes.actual.sum() < 1.1
+    for row in result.query("period == 'backtest' and dimension == 'country'").itertuples():
+        actual = held_out.actual[held_out.country == row.segment]
+        if len(actual) >= 200:
+            allowed = 0.1 * actual.sum() + 3 * np.linalg.norm(actual)
+            assert float(row.actual_revenue) == pytest.approx(actual.sum())
+            assert row.expected_revenue == pytest.approx(actual.sum(), abs=allowed)
+    (quality,) = saved(spark, tmp_path / "quality").values()
+    assert quality.relative_error == pytest.approx(backtest.mean() / held_out.actual.sum() - 1)
+
+
 def test_fewer_customers_than_segments_are_their_own_means(spark, tmp_path):
     folder = write_store(tmp_path, **messy_store(seed=11, nulls=0.02, size=6))
     result = by_customer(models.taste_segments(spark, folder))

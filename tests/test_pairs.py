@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import frame_of, rows_of
-from tillroll.operators import neighbours, pairs, similarity
+from tillroll.operators import bulk, neighbours, pairs, similarity
+from tillroll.operators.frequent_pairs import frequent_pairs
 
 
 def random_baskets(seed: int) -> dict[int, Counter]:
@@ -68,19 +69,44 @@ def test_a_tie_with_items_outside_the_first_search_goes_to_the_lower_ids(spark,
     assert as_counter(pairs.top_pairs(members_of(spark, baskets), 1)) == {(1, 2): 1}
 
 
-@pytest.mark.parametrize("share", [Fraction(1, 200), Fraction(1, 500)])
-def test_frequent_pairs_are_exactly_those_over_the_share(spark, share):
-    baskets = random_baskets(seed=2)
+@pytest.mark.parametrize("share", [Fraction(1, 60), Fraction(1, 200), Fraction(1, 10_000)])
+@pytest.mark.parametrize("fixtures", [[], ["as_if_large"]], ids=["plain", "with giants"])
+def test_frequent_pairs_keep_their_error_bounds(spark, request, fixtures, share):
+    list(map(request.getfixturevalue, fixtures))
+    chance, skewed = random.Random(2), [1 / rank for rank in range(1, 301)]
+    bulk = {number: Counter(chance.choices(range(300), skewed, k=400)) for number in range(-9, -3)}
+    baskets = random_baskets(seed=2) | bulk
     frequencies = frequencies_of(baskets)
+    threshold = frequencies.total() * share
+
+    found = as_counter(frequent_pairs(members_of(spark, baskets), share))
+
+    assert found.keys() >= {pair for pair, n in frequencies.items() if n >= threshold} != set()
+    assert all(frequencies[pair] >= threshold / 2 for pair in found)
+    assert all(0 <= frequencies[pair] - n <= threshold / 2 for pair, n in found.items())
+
+
+def test_frequent_pairs_of_small_baskets_are_exactly_those_over_the_share(spark):
+    baskets = {number: basket for number, basket in random_baskets(seed=2).items() if number >= 0}
+    frequencies, share = frequencies_of(baskets), Fraction(1, 200)
     expected = {pair: n for pair, n in frequencies.items() if n >= frequencies.total() * share}
     assert 0 < len(expected) < len(frequencies)
-    assert as_counter(pairs.frequent_pairs(members_of(spark, baskets), share)) == expected
+    assert as_counter(frequent_pairs(members_of(spark, baskets), share)) == expected
+
+
+@pytest.mark.parametrize("giants", [7, 50])
+def test_any_number_of_equal_giant_baskets_gives_few_arcs(spark, giants):
+    members = spark.range(giants * 3000).selectExpr("id div 3000 AS basket", "id % 3000 AS item")
+
+    arcs = rows_of(neighbours.heaviest_arcs(members, 10))
+
+    assert sorted(arcs) == [(a, b, giants) for a in range(3000) for b in range(11) if a != b]
 
 
-@pytest.mark.parametrize("giants", [1, 2, 6])
-def test_nearest_neighbours_are_exact_without_pairing_giant_baskets(spark, monkeypatch, giants):
+@pytest.mark.parametrize("bulk_items", [1, 8, 40])
+def test_nearest_neighbours_are_exact_without_pairing_giant_baskets(spark, monkeypatch, bulk_items):
     monkeypatch.setattr(pairs, "BLOCK_ITEMS", 8)
-    monkeypatch.setattr(neighbours, "MAX_GIANTS", giants)
+    monkeypatch.setattr(bulk, "BULK_ITEMS", bulk_items)
     baskets = random_baskets(seed=4) | {-3: Counter(range(30, 90)), -4: Counter(range(0, 99, 3))}
     shared = defaultdict(Counter)
     for basket in baskets.values():

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.helpers import physical_plan, settings
+from tillroll.operators import joins
 from tillroll.reports import customers, retention, sales
 
 
@@ -40,3 +41,29 @@ def test_the_largest_table_is_read_once(spark, sample, monkeypatch, report):
 )
 def test_rankings_per_group_are_cut_before_their_shuffle(spark, sample, report):
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(report(spark, sample)))
+
+
+def test_the_date_bound_of_a_spending_decline_reaches_the_scan(spark, sample):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(retention.spending_decline(spark, sample))
+    assert "GreaterThanOrEqual(invoice_date," in plan
+
+
+def test_the_catalogue_is_cut_to_the_top_artist_before_it_is_deduplicated(spark, sample):
+    plan = physical_plan(sales.top_artist_genres(spark, sample))
+    assert not re.search(r"hashpartitioning\(album_id#\d+L, genre_id", plan)
+
+
+def test_lines_are_summed_before_they_meet_the_catalogue(spark, sample):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(customers.top_track_per_customer(spark, sample))
+    below_sum = plan[plan.index("partial_sum(units") :]
+    assert not re.search(r"Join \[track_id", below_sum)
+
+
+def test_each_column_is_probed_for_hot_keys_once(spark, sample):
+    joins.hot_keys.cache_clear()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sales.market_leaders(spark, sample)
+    # The invoice of a line, the genre and the album of a track, and the artist of an album.
+    assert joins.hot_keys.cache_info().misses == 4

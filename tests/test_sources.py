@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import Stopped, frame_of, in_any_order, rows_of, stopping_after
 from tillroll import Store, StoredTable
 from tillroll.concurrency import map_concurrently
+from tillroll.operators.reductions import Reduction, totals
 from tillroll.reports.customers import customer_breakdown
 from tillroll.sources import stored_table
 from tillroll.sources.folders import CSV_OPTIONS
@@ -106,6 +107,22 @@ def test_appends_apply_once_and_are_compacted(spark, tmp_path, monkeypatch):
     assert len(files_of(table.read())) == 1
 
 
+def test_readers_combine_changes_and_compaction_spares_the_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS", 3)
+    table = StoredTable(spark, tmp_path, bucket_by="id", reduction=Reduction.of(totals))
+    table.append(spark.range(20_000).withColumn("n", F.lit(1)))
+    base = files_of(table.read())
+
+    for _ in range(3):
+        table.append(frame_of(spark, [(7, 1), (7, 2), (None, 1)], "id long, n int"))
+
+    rows = StoredTable(spark, tmp_path).read()
+    assert in_any_order(rows_of(rows.where("n > 1"))) == [(7, 10), (None, 3)]
+    assert rows.count() == 20_001
+    # One file of merged changes, and three in the null bucket, which is not scattered yet.
+    assert base < files_of(rows) and len(files_of(rows) - base) == 1 + 3
+
+
 def test_a_run_clears_away_only_its_own_superseded_writes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "GRACE_COMMITS", 1)
     earlier_run = files_of(StoredTable(spark, tmp_path).replace(spark.range(1)).read())

@@ -6,11 +6,17 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_matches_sql, rows_of, run_with_stops, small_buckets
 from tests.stores import messy_store, write_rows
 from tillroll import Pace, StoredTable, streaming
+from tillroll.jobs import invoice_merge
+from tillroll.reports.retention import churn_rate
+from tillroll.sources.schemas import SchemaError
+from tillroll.streaming.runner import CheckpointLost
 
 STREAMED_TABLES = {
     streaming.stream_daily_revenue: ["invoice"],
@@ -110,3 +116,58 @@ def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, tmp
             for query in spark.streams.active:
                 query.stop()
     assert rows_of(running.result()) == [(date(2024, 1, 1), "USA", 2, 5)]
+
+
+def test_a_missing_column_fails_a_report_and_a_stream(spark, tmp_path):
+    deliver(tmp_path, "store_customer", [(1, "Ada", "Ash", "USA")])
+    pq.write_table(pa.table({"invoice_id": [1], "customer_id": [1]}), tmp_path / "invoice.parquet")
+    for job in (churn_rate, streaming.stream_customer_status):
+        with pytest.raises(SchemaError, match="no column invoice_date"):
+            job(spark, tmp_path)
+
+
+def test_tables_are_not_continued_under_a_new_checkpoint(spark, tmp_path):
+    def purchases():
+        status = streaming.stream_customer_status(spark, tmp_path, output=tmp_path / "out")
+        return status.first().total_purchases
+
+    deliver(tmp_path, "store_customer", [(1, "Ada", "Ash", "USA")])
+    deliver(tmp_path, "invoice", [purchase(1, 0, 2)])
+    assert purchases() == 1
+    deliver(tmp_path, "invoice", [purchase(2, 0, 2)])
+
+    (tmp_path / "out/checkpoint").rename(tmp_path / "backup")
+    with pytest.raises(CheckpointLost):
+        purchases()
+    (tmp_path / "backup").rename(tmp_path / "out/checkpoint")
+    assert purchases() == 2
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (streaming.stream_customer_status, ["customers"]),
+        (streaming.stream_vip_alerts, ["history", "alerts"]),
+        (streaming.stream_activity_spells, ["spells"]),
+        (streaming.stream_net_revenue, ["ledger"]),
+        (invoice_merge, ["invoice"]),
+    ],
+)
+def test_a_small_batch_over_all_buckets_writes_only_its_own_rows(spark, tmp_path, job, tables):
+    def rows_on_disk_after(customers, day):
+        rows = [(number, number, *purchase(0, day, 100)[2:]) for number in customers]
+        deliver(tmp_path, "invoice", [(1000 * day + row[0], *row[1:]) for row in rows])
+        changes = [(1000 * day + row[0], row[2], "upsert", *row) for row in rows[:9]]
+        deliver(tmp_path, "invoice_feed", changes)
+        with small_buckets():
+            job(spark, tmp_path, output=tmp_path / "out")
+        files = [(tmp_path / "out" / table).rglob("*.parquet") for table in tables]
+        return [sum(pq.read_metadata(file).num_rows for file in own) for own in files]
+
+    deliver(tmp_path, "store_customer", [(number,) for number in range(640)])
+
+    before = rows_on_disk_after(range(640), day=0)
+    after = rows_on_disk_after(range(0, 64, 16), day=1)
+
+    assert before == [649 if job is streaming.stream_net_revenue else 640] * len(tables)
+    assert after == [rows + 4 for rows in before]

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one."""
+"""The command line: list the jobs, run one, or find its result."""
 
 import argparse
 import json
@@ -11,7 +11,7 @@ from tillroll.session import build_session
 from tillroll.sources.schemas import SchemaError
 from tillroll.sources.store import Store
 from tillroll.sources.stored_table import StoredTable
-from tillroll.streaming.runner import Pace
+from tillroll.streaming.runner import CheckpointLost, Pace
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -20,12 +20,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if request.command == "list":
         print("".join(map(_describe, JOBS)), end="")
         return
+    if request.command == "where":
+        print(StoredTable(build_session("local[1]"), request.output).location)
+        return
     options = _job_options(parser, request)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
     try:
         _run(request, options)
-    except SchemaError as error:
+    except (SchemaError, CheckpointLost) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -33,6 +36,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description="Music store analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every job with its options")
+    where = commands.add_parser("where", help="print the plain Parquet folder of a saved result")
+    where.add_argument("output", metavar="FOLDER", help="the folder that it was saved under")
 
     run = commands.add_parser("run", help="run one job and show the first rows of its result")
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from 'tillroll list'")

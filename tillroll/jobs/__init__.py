@@ -1,8 +1,10 @@
 """Jobs that write. Each can be stopped and run again without losing or doubling rows."""
 
 from tillroll.jobs.analysis import store_analysis_run
+from tillroll.jobs.cleaning import clean_store_publish
 from tillroll.jobs.enrichment import customer_profile_upsert, release_year_backfill
 from tillroll.jobs.exports import campaign_audiences, sales_fact_build
+from tillroll.jobs.history import customer_history_build
 from tillroll.jobs.invoices import invoice_merge, monthly_revenue_refresh
 from tillroll.jobs.load import add_column, store_load
 from tillroll.jobs.repair import repair_table
@@ -10,6 +12,8 @@ from tillroll.jobs.repair import repair_table
 __all__ = [
     "add_column",
     "campaign_audiences",
+    "clean_store_publish",
+    "customer_history_build",
     "customer_profile_upsert",
     "invoice_merge",
     "monthly_revenue_refresh",

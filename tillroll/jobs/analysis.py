@@ -1,6 +1,5 @@
 """The whole store analysis from one entry point."""
 
-import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.concurrency import map_concurrently
 from tillroll.jobs.load import add_column, checked_store
+from tillroll.jobs.provenance import made_from, refresh
 from tillroll.operators.sets import union_all
 from tillroll.policy import HOME_MARKET
 from tillroll.reports.affinity import pairs
@@ -16,14 +16,11 @@ from tillroll.reports.audit import checks
 from tillroll.reports.customers import habits, population
 from tillroll.reports.retention import churn, cohorts, value
 from tillroll.reports.sales import home_market, markets, revenue
-from tillroll.sources.folders import input_stamp
 from tillroll.sources.schemas import STORE_SCHEMAS
 from tillroll.sources.scratch import Output, output_folder
-from tillroll.sources.store import SharingStore, Source, Store
+from tillroll.sources.store import SharingStore, Source
 from tillroll.sources.stored_table import StoredTable
 
-log = logging.getLogger(__name__)
-
 Report = Callable[..., DataFrame]
 
 AUDITS = (checks.duplicate_keys, checks.null_rows)
@@ -63,25 +60,22 @@ def store_analysis_run(
     """Run the audits and then the twenty standard reports, saving each under ``output``.
 
     Returns the number of rows saved per report. Findings of the audits do not stop the run.
+    The order lines are read three times in all: per invoice, per purchase and per basket.
+
     Each saved report records the input files and home market that it was made from. A run over
     the same ones only makes the reports that are missing; any other run replaces them all,
     as does any run over a ``Store``, whose changes cannot be seen.
     """
     store = SharingStore(checked_store(spark, source))
     folder = output_folder(spark, output, "store_analysis")
-    stamp = None if isinstance(source, Store) else input_stamp(spark, source, STORE_SCHEMAS)
-    made_from = {"country": country, "input": stamp}
+    origin = made_from(spark, source, STORE_SCHEMAS, country=country)
+    options = {report: {"country": country} for report in MARKET_REPORTS}
+    options[add_column] = {"output": f"{folder}/add_column/catalog"}
 
     def save(report: Report) -> DataFrame:
-        name = report.__name__
-        table = StoredTable(spark, f"{folder}/{name}")
-        if stamp is not None and table.progress == made_from:
-            log.info("%s is up to date", name)
-        else:
-            build = partial(report, country=country) if report in MARKET_REPORTS else report
-            table.replace(build(spark, store), progress=made_from)
-            log.info("saved %s", name)
-        return table.read().agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
+        name, build = report.__name__, partial(report, spark, store, **options.get(report, {}))
+        saved = refresh(StoredTable(spark, f"{folder}/{name}"), origin, build)
+        return saved.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
 
     audits = map_concurrently(spark, save, AUDITS)
     return union_all(audits + map_concurrently(spark, save, STORE_REPORTS + MARKET_REPORTS))

@@ -1,24 +1,22 @@
-"""Tables written for other people's reports and campaigns."""
+"""Tables written for other people's reports and campaigns.
+
+Each export is one plain Parquet folder, which ``StoredTable.location`` and ``tillroll where`` name.
+A rerun on the same files and options finds it up to date and writes no second copy.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of
 from tillroll.functions.money import line_cents, money
-from tillroll.functions.text import customer_name
+from tillroll.jobs.provenance import made_from, refresh
 from tillroll.operators.joins import lookup
-from tillroll.plans.buyers import (
-    buyer_values,
-    idle_over_months,
-    invoice_summary,
-    is_vip,
-    value_band,
-    with_customer,
-)
+from tillroll.plans.campaigns import campaign_members
 from tillroll.plans.catalogue import flat_catalogue
-from tillroll.policy import CHURN_MONTHS, IDLE_DAYS, VALUE_BANDS, VIP_PURCHASES, VIP_SPEND
+from tillroll.policy import CHURN_MONTHS, VALUE_BANDS, VIP_PURCHASES, VIP_SPEND
+from tillroll.sources.schemas import STORE_SCHEMAS
 from tillroll.sources.scratch import Output, output_folder
-from tillroll.sources.store import Source, open_store
+from tillroll.sources.store import Source, Store, open_store
 from tillroll.sources.stored_table import StoredTable
 
 
@@ -28,7 +26,16 @@ def sales_fact_build(spark: SparkSession, source: Source, *, output: Output = No
     No line is lost or repeated: what has no match is null. The table is partitioned by
     ``invoice_month``, so a filter on the month reads only that month's files.
     """
-    store = open_store(spark, source)
+    tables = STORE_SCHEMAS.keys() - {"playlist"}
+    folder = output_folder(spark, output, "sales_fact")
+    return refresh(
+        StoredTable(spark, folder, partition_by="invoice_month"),
+        made_from(spark, source, sorted(tables)),
+        lambda: _sales_facts(open_store(spark, source)),
+    )
+
+
+def _sales_facts(store: Store) -> DataFrame:
     lines = store["invoice_line"]
     homes = store["store_customer"].select("customer_id", "country")
     invoices = store["invoice"].select(
@@ -38,9 +45,10 @@ def sales_fact_build(spark: SparkSession, source: Source, *, output: Output = No
         month_of("invoice_date").alias("invoice_month"),
     )
     # The catalogue comes last, so that its long names cross the network as little as possible.
-    billed = lookup(lines, lookup(invoices, homes, "customer_id", "left"), "invoice_id", "left")
+    invoices = lookup(invoices, homes, "customer_id", "left", keys_from=store["invoice"])
+    billed = lookup(lines, invoices, "invoice_id", "left")
     catalogue = flat_catalogue(store, "track_name")
-    facts = lookup(billed, catalogue, "track_id", "left", keys_from=lines).select(
+    return lookup(billed, catalogue, "track_id", "left", keys_from=lines).select(
         *lines.columns,
         money(line_cents()).alias("amount"),
         "customer_id",
@@ -55,8 +63,6 @@ def sales_fact_build(spark: SparkSession, source: Source, *, output: Output = No
         "genre_name",
         "invoice_month",
     )
-    folder = output_folder(spark, output, "sales_fact")
-    return StoredTable(spark, folder, partition_by="invoice_month").replace(facts).read()
 
 
 def campaign_audiences(
@@ -74,15 +80,9 @@ def campaign_audiences(
     ``vip`` holds those at a VIP threshold, ``retention`` those of mid lifetime value, and
     ``win_back`` those who have churned. A customer can be on several lists.
     """
-    store = open_store(spark, source)
-    vip = is_vip(F.col("total_spent"), F.col("total_purchases"), min_spend, min_purchases)
-    earned = F.array(F.when(vip, "vip"), F.when(value_band(edges) == "mid", "retention"))
-    contact = ("customer_id", customer_name(), "country")
-    valued = buyer_values(store, IDLE_DAYS).select(F.explode(earned).alias("campaign"), *contact)
-    lapsed = (
-        with_customer(store, invoice_summary(store["invoice"]))
-        .where(idle_over_months(store, months))
-        .select(F.lit("win_back").alias("campaign"), *contact)
+    rules = dict(min_spend=min_spend, min_purchases=min_purchases, edges=edges, months=months)
+    return refresh(
+        StoredTable(spark, output_folder(spark, output, "campaigns"), partition_by="campaign"),
+        made_from(spark, source, ("store_customer", "invoice", "invoice_line"), **rules),
+        lambda: campaign_members(open_store(spark, source), **rules),
     )
-    lists = StoredTable(spark, output_folder(spark, output, "campaigns"), partition_by="campaign")
-    return lists.replace(valued.dropna(subset="campaign").unionByName(lapsed)).read()

@@ -8,10 +8,11 @@ from tillroll.functions.money import cents, money
 from tillroll.jobs.quarantine import quarantine
 from tillroll.plans.changes import (
     ACCEPTED,
-    apply_entries,
+    LATEST_CHANGE,
     change_outcome,
+    corrected_ledger,
     ledger_entries,
-    opening_ledger,
+    newer_entries,
 )
 from tillroll.sources.scratch import Output, output_folder, scratch_tables
 from tillroll.sources.store import Source, open_store
@@ -21,8 +22,8 @@ from tillroll.sources.stored_table import StoredTable
 def invoice_merge(spark: SparkSession, source: Source, *, output: Output = None) -> DataFrame:
     """Apply the log of new, corrected and voided invoices to ``<output>/invoice``.
 
-    The first run copies the table from the source. Only the id ranges that the log touches are
-    rewritten, in one commit. Invalid changes go to ``<output>/quarantine``.
+    The first run writes the table once, with the log applied. A later run appends just the changes
+    that are news, in one commit. Invalid changes go to ``<output>/quarantine``.
     """
     store = open_store(spark, source)
     folder = output_folder(spark, output, "invoice_merge")
@@ -30,11 +31,15 @@ def invoice_merge(spark: SparkSession, source: Source, *, output: Output = None)
     invalid = feed.withColumn("outcome", change_outcome()).where(F.col("outcome") != ACCEPTED)
     quarantine(invalid, folder)
 
-    ledger = StoredTable(spark, f"{folder}/invoice", bucket_by="invoice_id")
-    if not ledger.exists:
-        ledger.replace(opening_ledger(store["invoice"]))
+    ledger = StoredTable(
+        spark, f"{folder}/invoice", bucket_by="invoice_id", reduction=LATEST_CHANGE
+    )
     with scratch_tables(spark) as keep:
-        ledger.merge(keep(ledger_entries(feed)), apply_entries)
+        entries = keep(ledger_entries(feed))
+        if ledger.exists:
+            ledger.append(newer_entries(entries, ledger.read_matching(entries)))
+        else:
+            ledger.replace(corrected_ledger(store["invoice"], entries))
     return ledger.read().where(~F.col("voided")).drop("voided")
 
 

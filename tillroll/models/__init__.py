@@ -1,6 +1,7 @@
 """Learned models. Each job saves its result with a small report on it, and logs that report."""
 
 from tillroll.models.churn import churn_drivers, churn_prediction
+from tillroll.models.forecast import segment_value_forecast
 from tillroll.models.recommendations import artist_recommendations
 from tillroll.models.taste import taste_segments
 from tillroll.models.value import customer_outlook, future_value_prediction
@@ -11,5 +12,6 @@ __all__ = [
     "churn_prediction",
     "customer_outlook",
     "future_value_prediction",
+    "segment_value_forecast",
     "taste_segments",
 ]

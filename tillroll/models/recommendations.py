@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.models.outputs import report, save
-from tillroll.operators.graph import both_directions
 from tillroll.operators.joins import lookup
 from tillroll.operators.neighbours import best_offers, nearest_neighbours, score_unowned
+from tillroll.operators.pairs import both_directions
 from tillroll.operators.popularity import most_popular_unowned
 from tillroll.operators.ranking import first_per_group
 from tillroll.operators.sets import stack

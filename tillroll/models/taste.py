@@ -1,19 +1,20 @@
 """Customer segments by taste in music."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.concurrency import map_concurrently
 from tillroll.models.outputs import report, save
+from tillroll.operators.joins import lookup
 from tillroll.plans.catalogue import GENRE
 from tillroll.plans.sales import customer_items
 from tillroll.sources.scratch import Output, materialize, output_folder
-from tillroll.sources.store import Source, Store, open_store
+from tillroll.sources.store import Source, open_store
 
-# A taste has one dimension per genre. More genres than this are an error in the input.
-MAX_GENRES = 10_000
+_SPARSE = 0
 
 
 def taste_segments(
@@ -27,58 +28,88 @@ def taste_segments(
     """
     store = open_store(spark, source)
     folder = output_folder(spark, output, "taste_segments")
-    genres = sorted(row.genre_id for row in store["genre"].take(MAX_GENRES + 1))
-    if len(genres) > MAX_GENRES:
-        raise ValueError(f"cannot cluster tastes over more than {MAX_GENRES} genres")
-
-    assigned = _assign(materialize(_tastes(store, genres)), k, starts)
-    segments = materialize(
-        assigned.select("segment", F.posexplode("taste").alias("index", "share"))
-        .groupBy("segment", "index")
-        .agg(F.count("*").alias("customers"), F.avg("share").alias("share"))
-        .groupBy("segment", "customers")
-        .agg(F.sort_array(F.collect_list(F.struct("index", "share")))["share"].alias("mean"))
-    )
-    shares = F.map_from_arrays(F.lit(genres).cast("array<bigint>"), "mean").alias("genre_shares")
+    bought = customer_items(store, GENRE).groupBy("customer_id", "genre_id").count()
+    bought = materialize(bought.join(store["store_customer"], "customer_id", "semi"))
+    index = (F.row_number().over(Window.orderBy("genre_id")) - 1).alias("index")
+    genres = materialize(bought.select("genre_id").distinct().select("genre_id", index))
+
+    assigned = _assign(materialize(_tastes(bought, genres)), k, starts)
+    segments = materialize(_segments(assigned, genres, k))
+    shares = F.map_from_arrays("mean.genre_id", "mean.share").alias("genre_shares")
     report(segments.select("segment", "customers", shares), folder, "segments")
 
-    squares = F.zip_with("taste", "mean", lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    customers = assigned.join(F.broadcast(segments), "segment").select(
-        "customer_id", "line_count", "segment", distance.alias("distance")
+    mean = F.col("mean.share")
+    means = segments.select(
+        "segment",
+        mean.alias("mean"),
+        _sum_of_squares(mean).alias("norm"),
+        F.size(F.array_remove(mean, 0.0)).alias("genres"),
+    )
+    customers = lookup(assigned, means, "segment").select(
+        "customer_id", "line_count", "segment", _distance().alias("distance")
     )
     return save(customers, folder, "customers")
 
 
-def _tastes(store: Store, genres: list[int]) -> DataFrame:
-    shares = F.transform(
-        F.lit(genres).cast("array<bigint>"),
-        lambda genre: F.zeroifnull(F.try_element_at("lines", genre)) / F.col("line_count"),
+def _tastes(bought: DataFrame, genres: DataFrame) -> DataFrame:
+    """Each customer's ``shares`` of the genres at ``indices``, and these as sparse ``features``."""
+    vector = F.struct(
+        F.lit(_SPARSE).alias("type"),
+        F.lit(genres.count()).alias("size"),
+        "indices",
+        F.col("shares").alias("values"),
     )
+    # JSON is the one way to make a sparse vector without leaving the JVM.
+    as_json = F.to_json(F.struct(vector.alias("features")))
+    features = F.from_json(as_json, StructType().add("features", VectorUDT()))["features"]
+    counts = F.sort_array(F.collect_list(F.struct("index", "count"))).alias("counts")
+    shares = F.transform("counts.count", lambda lines: lines / F.col("line_count"))
     return (
-        customer_items(store, GENRE)
-        .groupBy("customer_id", "genre_id")
-        .count()
+        lookup(bought, genres, "genre_id")
         .groupBy("customer_id")
-        .agg(
-            F.sum("count").alias("line_count"),
-            F.map_from_entries(F.collect_list(F.struct("genre_id", "count"))).alias("lines"),
-        )
-        .join(store["store_customer"], "customer_id")
-        .select("customer_id", "line_count", shares.alias("taste"))
+        .agg(F.sum("count").alias("line_count"), counts)
+        .withColumns({"indices": F.col("counts.index"), "shares": shares})
+        .select("customer_id", "line_count", "indices", "shares", features.alias("features"))
     )
 
 
+def _segments(assigned: DataFrame, genres: DataFrame, k: int) -> DataFrame:
+    """Each segment's ``customers``, and its ``mean`` share of every genre in index order."""
+    entries = assigned.select("segment", F.inline(F.arrays_zip("indices", "shares")))
+    sums = entries.groupBy("segment", F.col("indices").alias("index"))
+    sums = sums.agg(F.sum("shares").alias("sum"))
+    sizes = assigned.groupBy("segment").agg(F.count("*").alias("customers"))
+    share = (F.zeroifnull("sum") / F.col("customers")).alias("share")
+    return (
+        genres.withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
+        .join(sizes, "segment")
+        .join(sums, ["segment", "index"], "left")
+        .groupBy("segment", "customers")
+        .agg(F.sort_array(F.collect_list(F.struct("index", "genre_id", share))).alias("mean"))
+    )
+
+
+def _distance() -> Column:
+    """From a sparse taste to its segment's mean, in time that its own genres bound."""
+    expected = F.transform("indices", lambda index: F.col("mean")[index])
+    own = _sum_of_squares(F.zip_with("shares", expected, lambda share, mean: share - mean))
+    lacking = F.when(F.size("indices") < F.col("genres"), F.col("norm") - _sum_of_squares(expected))
+    return F.sqrt(own + F.greatest(lacking, F.lit(0.0)))
+
+
+def _sum_of_squares(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value)
+
+
 def _assign(tastes: DataFrame, k: int, starts: int) -> DataFrame:
     if tastes.isEmpty():
         return tastes.withColumn("segment", F.lit(0))
-    points = tastes.withColumn("features", array_to_vector("taste"))
 
     def fit(seed: int) -> KMeansModel:
         # Spark's other solver fails if there are fewer than k different points.
         means = KMeans(k=k, seed=seed, solver="row", tol=5e-3, maxIter=50, predictionCol="segment")
-        return means.fit(points)
+        return means.fit(tastes)
 
     models = map_concurrently(tastes.sparkSession, fit, range(starts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).drop("features")
+    return tightest.transform(tastes).drop("features")

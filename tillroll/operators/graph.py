@@ -3,24 +3,22 @@
 Each pass ends in a written table, so a lost executor costs one pass and not the whole run.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import Join, choose_lookup, lookup
+from tillroll.operators.bulk import Twins
+from tillroll.operators.joins import choose_lookup, lookup
+from tillroll.operators.pairs import both_directions
 from tillroll.sources.scratch import materialize, scratch_tables
 
 _STEPS_PER_PASS = 5
 _MAX_PASSES = 100
+_STATE = ("partners", "strength", "score", "previous")
 
-
-def both_directions(edges: DataFrame, source: str, target: str) -> DataFrame:
-    """Each edge twice, once from either end, without computing the edges twice."""
-    ends = [("item_1", "item_2"), ("item_2", "item_1")]
-    arcs = [F.struct(F.col(start).alias(source), F.col(end).alias(target)) for start, end in ends]
-    return edges.select(F.inline(F.array(arcs)), "*").drop("item_1", "item_2")
+Spread = Callable[[DataFrame], DataFrame]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -67,9 +65,15 @@ def _only_stars(links: DataFrame) -> bool:
     return degrees.where((F.col("is_upper") == 1) & (F.col("n") > 1)).isEmpty()
 
 
-def pagerank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def pagerank(
+    edges: DataFrame, damping: float, tolerance: float, cliques: DataFrame | None = None
+) -> DataFrame:
     """Each ``node``'s number of ``partners`` and PageRank ``score`` under the edges' ``weight``.
 
+    ``cliques`` may list the ``item`` of further baskets, each of which adds 1 to the weight
+    between all its items. They are never expanded: what an item receives from a basket is the
+    basket's sum less its own part.
+
     Every score is within the relative ``tolerance`` of the exact solution. An undirected graph
     allows Chebyshev acceleration, which needs under a third of the steps that plain power
     iteration can take at the usual damping.
@@ -78,22 +82,19 @@ def pagerank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
         raise ValueError("damping must be at least 0 and below 1")
     with scratch_tables(edges.sparkSession) as keep:
         arcs = both_directions(keep(edges.select("item_1", "item_2", "weight")), "node", "target")
-        nodes = keep(
-            arcs.groupBy("node").agg(
-                F.count("*").alias("partners"), F.sum("weight").alias("strength")
-            )
-        )
+        nodes = keep(_degrees(arcs, cliques))
         size, total = nodes.agg(F.count("*"), F.sum("strength")).first()
         if not size:
             return materialize(nodes.select("node", "partners", F.lit(0.0).alias("score")))
 
-        # A weightless loop hands each node its own state, which saves a second join per step.
-        loops = nodes.select("node", F.col("node").alias("target"), F.lit(0).alias("weight"))
-        arcs = arcs.unionByName(loops)
+        # A loop hands each node its own state, which saves a second join per step. Its weight
+        # takes back what the node sends to itself through its cliques.
+        loops = nodes.selectExpr("node", "node AS target", "-cliques AS weight")
+        arcs = arcs.unionByName(loops).withColumn("to_clique", F.lit(False))
         restart, stationary = (1 - damping) / size, F.col("strength") / total
         start = restart + damping * stationary
         state = nodes.withColumns({"score": start, "previous": start})
-        join = choose_lookup(arcs, state, "node")
+        spread = _through_cliques(arcs, state, cliques) if cliques else _along_arcs(arcs, state)
 
         # A residual of at most e * (1 - damping) * (1 / size + stationary) everywhere means an
         # error of at most e * (score + stationary) everywhere.
@@ -103,7 +104,7 @@ def pagerank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
         weights = _chebyshev_weights(damping)
         for _ in range(_MAX_PASSES):
             for weight in islice(weights, _STEPS_PER_PASS):
-                state = _pagerank_step(join, arcs, state, damping, restart, weight)
+                state = _pagerank_step(spread(state), damping, restart, weight)
             state = keep(state)
             if state.agg(error).first()[0] <= tolerance / (1 + tolerance):
                 score = F.col("previous") + F.col("residual")
@@ -111,27 +112,69 @@ def pagerank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
-def _pagerank_step(
-    join: Join, arcs: DataFrame, state: DataFrame, damping: float, restart: float, weight: float
-) -> DataFrame:
-    own = F.col("node") == F.col("target")
-    kept = ("partners", "strength", "score", "previous")
-    inflow = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
-    return (
-        join(arcs, state.select("node", *kept))
-        .groupBy("target")
-        .agg(
-            (restart + damping * inflow).alias("update"),
-            *[F.max(F.when(own, F.col(name))).alias(name) for name in kept],
-        )
-        .select(
-            F.col("target").alias("node"),
-            "partners",
-            "strength",
-            (weight * F.col("update") + (1 - weight) * F.col("previous")).alias("score"),
-            F.col("score").alias("previous"),
-            (F.col("update") - F.col("score")).alias("residual"),
-        )
+def _degrees(arcs: DataFrame, cliques: DataFrame | None) -> DataFrame:
+    """Each ``node``'s different ``partners``, summed weight as ``strength``, and ``cliques``."""
+    if cliques is None:
+        parts = arcs.selectExpr("node", "1 AS partners", "weight AS strength", "0 AS cliques")
+    else:
+        twins = Twins(cliques)
+        by_edge = twins.shared(arcs, "node", "target")
+        by_edge = by_edge.selectExpr("node", "int(share = 0) AS partners", "weight AS strength")
+        sizes = twins.items.selectExpr("item AS other", "twins")
+        met = lookup(twins.links, sizes, "other", keys_from=sizes).groupBy("leader")
+        met = materialize(met.agg((F.sum("twins") - 1).alias("partners")))
+        by_twin = lookup(twins.items, met, "leader").selectExpr("item AS node", "partners")
+        by_clique = lookup(cliques, cliques.groupBy("basket").count(), "basket")
+        parts = by_clique.selectExpr("item AS node", "count - 1 AS strength", "1 AS cliques")
+        for more in by_edge, by_twin:
+            parts = parts.unionByName(more, allowMissingColumns=True)
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("partners", "strength", "cliques")]
+    return parts.groupBy("node").agg(*sums)
+
+
+def _along_arcs(arcs: DataFrame, like: DataFrame) -> Spread:
+    """Gives each node, and each clique that arcs lead to, its ``inflow`` from a state."""
+    join = choose_lookup(arcs, like, "node")
+    inflow = F.sum(F.col("score") * F.col("weight") / F.col("strength")).alias("inflow")
+    is_loop = (F.col("node") == F.col("target")) & ~F.col("to_clique")
+    own = [F.max(F.when(is_loop, F.col(name))).alias(name) for name in _STATE]
+
+    def spread(state: DataFrame) -> DataFrame:
+        arriving = join(arcs, state.select("node", *_STATE)).groupBy("to_clique", "target")
+        return arriving.agg(inflow, *own).withColumnRenamed("target", "node")
+
+    return spread
+
+
+def _through_cliques(arcs: DataFrame, like: DataFrame, cliques: DataFrame) -> Spread:
+    """Adds a second hop, which takes each clique's sum to its items and leaves nodes in place."""
+    inward = cliques.selectExpr("item AS node", "basket AS target", "1 AS weight")
+    first_hop = _along_arcs(arcs.unionByName(inward.withColumn("to_clique", F.lit(True))), like)
+    stop = F.concat_ws(":", "to_clique", "node").alias("stop")
+    routes = cliques.selectExpr("true AS to_clique", "basket AS node", "item")
+    routes = routes.union(like.selectExpr("false", "node", "node"))
+    routes = materialize(routes.select(stop, F.col("item").alias("node")))
+    # There are no more stops than routes, so this table bounds what the second hop looks up.
+    at_most = routes.select("stop", *[F.lit(0.0).alias(name) for name in ("inflow", *_STATE)])
+    join = choose_lookup(routes, at_most, "stop")
+    gathered = [F.sum("inflow").alias("inflow"), *[F.max(name).alias(name) for name in _STATE]]
+
+    def spread(state: DataFrame) -> DataFrame:
+        halfway = first_hop(state).select(stop, "inflow", *_STATE)
+        return join(routes, halfway).groupBy("node").agg(*gathered)
+
+    return spread
+
+
+def _pagerank_step(state: DataFrame, damping: float, restart: float, weight: float) -> DataFrame:
+    update = restart + damping * F.col("inflow")
+    return state.select(
+        "node",
+        "partners",
+        "strength",
+        (weight * update + (1 - weight) * F.col("previous")).alias("score"),
+        F.col("score").alias("previous"),
+        (update - F.col("score")).alias("residual"),
     )
 
 

@@ -30,14 +30,3 @@ def add_by(*keys: str) -> Combine:
         return stored.unionByName(changes).groupBy(*keys).agg(*sums)
 
     return combine
-
-
-def recompute_by(key: str, reduce: Callable[[DataFrame], DataFrame]) -> Combine:
-    """For each changed key, ``reduce`` its stored rows and its changes together."""
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        changed = changes.select(key).distinct()
-        revised = reduce(stored.join(changed, key, "semi").unionByName(changes))
-        return stored.join(changed, key, "anti").unionByName(revised)
-
-    return combine

@@ -38,26 +38,29 @@ def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column |
 def value_ranks(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """For each distinct integer ``value`` of a group, count the rows ``below`` and ``at`` it.
 
-    ``among`` is the size of the group. The running count has two levels: within each range of
-    values, and over the totals of the ranges. No task therefore sees more than one range.
+    ``among`` is the size of the group.
     """
-    counts = (
-        rows.groupBy(*by, value)
-        .agg(F.count("*").alias("at"))
-        .withColumn("_range", F.expr(f"{value} div {_VALUES_PER_RANGE}"))
-    )
-    group = Window.partitionBy(*by)
-    ranges = (
-        counts.groupBy(*by, "_range")
-        .agg(F.sum("at").alias("_size"))
-        .select(
-            *by,
-            "_range",
-            (F.sum("_size").over(group.orderBy("_range")) - F.col("_size")).alias("_start"),
-            F.sum("_size").over(group).alias("among"),
-        )
-    )
-    within = F.sum("at").over(Window.partitionBy(*by, "_range").orderBy(value)) - F.col("at")
-    return counts.join(ranges, [*by, "_range"]).select(
-        *by, value, (F.col("_start") + within).alias("below"), "at", "among"
+    counts = rows.groupBy(*by, value).agg(F.count("*").alias("at"))
+    return running_totals(counts, value, by, ["at"]).select(
+        *by, value, F.col("at_below").alias("below"), "at", F.col("all_at").alias("among")
     )
+
+
+def running_totals(
+    rows: DataFrame, value: str, by: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """To one row per group and integer ``value``, add ``<measure>_below`` and ``all_<measure>``.
+
+    The running sum has two levels: within each range of values, and over the totals of the
+    ranges. No task therefore sees more than one range.
+    """
+    ranged = rows.withColumn("_range", F.expr(f"{value} div {_VALUES_PER_RANGE}"))
+    group, in_range = Window.partitionBy(*by), Window.partitionBy(*by, "_range").orderBy(value)
+    ranges = ranged.groupBy(*by, "_range").agg(*[F.sum(name).alias(name) for name in measures])
+    before_range, below = {}, {}
+    for name in measures:
+        before_range[f"{name}_below"] = F.sum(name).over(group.orderBy("_range")) - F.col(name)
+        before_range[f"all_{name}"] = F.sum(name).over(group)
+        below[f"{name}_below"] = F.col(f"{name}_below") + F.sum(name).over(in_range) - F.col(name)
+    ranges = ranges.withColumns(before_range).drop(*measures)
+    return ranged.join(ranges, [*by, "_range"]).withColumns(below).drop("_range")

@@ -59,12 +59,15 @@ def track_items(store: Store, level: Level, *, listed: bool = True) -> DataFrame
 
     With ``listed``, that id must also have a row in its own table.
     """
-    owners = store["album" if level == ARTIST else "track"].where(F.col(level.key).isNotNull())
-    owners = owners.select(ALBUM.key if level == ARTIST else TRACK.key, level.key)
+    owner = ALBUM if level == ARTIST else TRACK
+    table = store[owner.table]
+    owners = table.where(F.col(level.key).isNotNull()).select(owner.key, level.key)
     if listed:
-        owners = lookup(owners, store[level.table].select(level.key), level.key, "semi")
+        known = store[level.table].select(level.key)
+        owners = lookup(owners, known, level.key, "semi", keys_from=table)
     if level == ARTIST:
-        owners = lookup(store["track"].select("track_id", "album_id"), owners, "album_id")
+        songs = store["track"].select("track_id", "album_id")
+        owners = lookup(songs, owners, "album_id", keys_from=store["track"])
     return owners.select("track_id", level.key).distinct()
 
 
@@ -76,7 +79,8 @@ def flat_catalogue(store: Store, *track_columns: str) -> DataFrame:
     artists = names(store, ARTIST).withColumn("artist_listed", F.lit(True))
     genres = names(store, GENRE).withColumn("genre_listed", F.lit(True))
     albums = store["album"].withColumnRenamed(ALBUM.name_column, ALBUM.name)
-    albums = lookup(albums, artists, "artist_id", "left").withColumn("album_listed", F.lit(True))
+    albums = lookup(albums, artists, "artist_id", "left", keys_from=store["album"])
+    albums = albums.withColumn("album_listed", F.lit(True))
     flat = tracks(store, "album_id", "genre_id", *track_columns)
     flat = lookup(flat, genres, "genre_id", "left", keys_from=store["track"])
     return lookup(flat, albums, "album_id", "left", keys_from=store["track"])

@@ -7,10 +7,10 @@ keeps a row marked ``voided``, so that an older change arriving late cannot brin
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.merging import recompute_by
-from tillroll.operators.ranking import first_per_group
+from tillroll.operators.reductions import Reduction, highest
 
 ACCEPTED = "accepted"
+LATEST_CHANGE = Reduction.of(highest, by="change_id")
 
 
 def change_outcome() -> Column:
@@ -29,14 +29,19 @@ def opening_ledger(invoices: DataFrame) -> DataFrame:
 
 def ledger_entries(feed: DataFrame) -> DataFrame:
     """The latest valid change of each invoice in ``feed``, as ledger rows."""
-    valid = feed.where(change_outcome() == ACCEPTED)
-    return _latest(valid.withColumn("voided", F.col("change_type") == "void"))
+    invoice = feed.drop("change_id", "committed_at", "change_type").columns
+    voided = (F.col("change_type") == "void").alias("voided")
+    valid = feed.where(change_outcome() == ACCEPTED).select(*invoice, "change_id", voided)
+    return LATEST_CHANGE(valid, "invoice_id")
 
 
-def apply_entries(ledger: DataFrame, entries: DataFrame) -> DataFrame:
-    """The ledger with each invoice at its highest change. Repeating it changes nothing."""
-    return recompute_by("invoice_id", _latest)(ledger, entries.select(ledger.columns))
+def corrected_ledger(invoices: DataFrame, entries: DataFrame) -> DataFrame:
+    """The ledger of ``invoices`` that no change had touched, after these ``entries``."""
+    return opening_ledger(invoices).join(entries, "invoice_id", "anti").unionByName(entries)
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    return first_per_group(rows, ["invoice_id"], [F.desc_nulls_last("change_id")])
+def newer_entries(entries: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The entries that would change ``ledger``, as opposed to copies and overtaken ones."""
+    held = ledger.select("invoice_id", F.col("change_id").alias("held"))
+    is_newer = F.col("held").isNull() | (F.col("change_id") > F.col("held"))
+    return entries.join(held, "invoice_id", "left").where(is_newer).drop("held")

@@ -1,6 +1,8 @@
 """What customers have told the store about themselves."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import completed_years
@@ -31,3 +33,23 @@ def with_demographics(store: Store, customers: DataFrame) -> DataFrame:
         .withColumn("age_band", F.coalesce(*bands, F.lit("unknown")))
         .drop("age")
     )
+
+
+def by_segment(
+    store: Store,
+    customers: DataFrame,
+    measures: Sequence[str],
+    *,
+    also: Sequence[str] = (),
+    within: Sequence[str] = (),
+) -> GroupedData:
+    """Customers grouped by ``dimension`` and ``segment``, each counting once per dimension.
+
+    The dimensions are country, gender, age band, and ``also`` these columns of theirs.
+    """
+    dimensions = ["country", "gender", "age_band", *also]
+    return (
+        with_demographics(store, customers)
+        .unpivot([*within, *measures], dimensions, "dimension", "segment")
+        .groupBy(*within, "dimension", "segment")
+    )

@@ -4,21 +4,21 @@
 two differ by tax, vouchers and lost lines, so neither is ever derived from the other.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_cents
 from tillroll.operators.joins import lookup
 from tillroll.plans.catalogue import Level, track_items
-from tillroll.sources.store import Store, shared_view
+from tillroll.sources.store import SharingStore, Store, shared_view
+
+MEASURES = ("units", "sales")
 
+_PURCHASER = ("customer_id", "billing_country")
 
-def invoices_of_residents(store: Store, where: Column) -> DataFrame:
-    """``invoice_id`` and home ``country`` for the invoices of the customers who meet ``where``."""
-    residents = store["store_customer"].where(where).select("customer_id", "country")
-    invoices = store["invoice"].select("invoice_id", "customer_id")
-    theirs = lookup(invoices, residents, "customer_id", keys_from=store["invoice"])
-    return theirs.drop("customer_id")
+Choice = Callable[[DataFrame], DataFrame]
 
 
 def lines_of(store: Store, invoices: DataFrame, *measures: str) -> DataFrame:
@@ -31,27 +31,53 @@ def lines_of(store: Store, invoices: DataFrame, *measures: str) -> DataFrame:
     return lookup(lines, invoices, "invoice_id", keys_from=store["invoice_line"]).drop("invoice_id")
 
 
-def track_totals(store: Store, invoices: DataFrame, *by: str) -> DataFrame:
+def track_totals(lines: DataFrame, *by: str) -> DataFrame:
     """``units`` and ``sales`` per track, so that a hit is one row before it meets the catalogue."""
-    return (
-        lines_of(store, invoices, "units", "sales")
-        .groupBy(*by, "track_id")
-        .agg(F.sum("units").alias("units"), F.sum("sales").alias("sales"))
-    )
+    return lines.groupBy(*by, "track_id").agg(*[F.sum(name).alias(name) for name in MEASURES])
+
+
+@shared_view
+def purchases(store: Store) -> DataFrame:
+    """Totals per customer id, billing country and track, over the lines of known invoices."""
+    invoices = store["invoice"].select("invoice_id", *_PURCHASER)
+    return track_totals(lines_of(store, invoices, *MEASURES), *_PURCHASER)
+
+
+def sold(store: Store, choose: Choice, by: Sequence[str], *measures: str) -> DataFrame:
+    """Rows of ``by``, ``track_id`` and measures that add up to what some invoices sold.
+
+    ``choose`` filters rows by their ``customer_id`` and ``billing_country``, and may add columns.
+    A single report applies it to the invoices before they meet their lines. A run of many reports
+    applies it to the :func:`purchases` that they share.
+    """
+    if isinstance(store, SharingStore):
+        return choose(purchases(store)).select(*by, "track_id", *measures)
+    invoices = choose(store["invoice"].select("invoice_id", *_PURCHASER))
+    return lines_of(store, invoices.select("invoice_id", *by), *measures)
+
+
+def sold_to_customers(store: Store, *measures: str) -> DataFrame:
+    """What was :func:`sold` to each ``customer_id``, listed or not."""
+    return sold(store, lambda rows: rows.dropna(subset="customer_id"), ["customer_id"], *measures)
+
+
+def residents(store: Store, where: Column) -> Choice:
+    """Chooses the customers who meet ``where``, and adds their home ``country``."""
+    chosen = store["store_customer"].where(where).select("customer_id", "country")
+    return lambda rows: lookup(rows, chosen, "customer_id", keys_from=store["invoice"])
 
 
 @shared_view
 def tracks_billed_to(store: Store, country: str) -> DataFrame:
     """Totals per track over the invoices with this billing country."""
-    invoices = store["invoice"].where(F.col("billing_country") == country)
-    return track_totals(store, invoices.select("invoice_id"))
+    is_billed = F.col("billing_country") == country
+    return track_totals(sold(store, lambda rows: rows.where(is_billed), [], *MEASURES))
 
 
 @shared_view
 def tracks_sold_to_residents(store: Store, country: str) -> DataFrame:
     """Totals per track over the invoices of the customers with this home country."""
-    invoices = invoices_of_residents(store, F.col("country") == country)
-    return track_totals(store, invoices.select("invoice_id"))
+    return track_totals(sold(store, residents(store, F.col("country") == country), [], *MEASURES))
 
 
 def roll_up(store: Store, totals: DataFrame, level: Level, measure: str) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.bulk import edges_and_bulk
 from tillroll.operators.graph import connected_components, pagerank
 from tillroll.operators.joins import lookup
 from tillroll.operators.similarity import similar_items
-from tillroll.plans.baskets import basket_members, co_purchases
+from tillroll.plans.baskets import basket_members
 from tillroll.plans.catalogue import ARTIST
 from tillroll.sources.scratch import materialize
 from tillroll.sources.store import Source, open_store
@@ -36,5 +37,6 @@ def artist_centrality(
     spark: SparkSession, source: Source, *, damping: float = 0.85, tolerance: float = 0.001
 ) -> DataFrame:
     """PageRank of artists, weighted by shared invoices, to choose anchors for cross-selling."""
-    edges = co_purchases(open_store(spark, source), ARTIST).withColumnRenamed("baskets", "weight")
-    return pagerank(edges, damping, tolerance).withColumnRenamed("node", "artist_id")
+    members = materialize(basket_members(open_store(spark, source), ARTIST).drop("lines"))
+    edges, bulk = edges_and_bulk(members)
+    return pagerank(edges, damping, tolerance, bulk).withColumnRenamed("node", "artist_id")

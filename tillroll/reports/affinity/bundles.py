@@ -7,9 +7,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.graph import both_directions
 from tillroll.operators.joins import shuffle_partitions
-from tillroll.operators.pairs import pairs_of
+from tillroll.operators.pairs import both_directions, pairs_of
 from tillroll.plans.baskets import basket_lines
 from tillroll.plans.catalogue import GENRE
 from tillroll.plans.sales import with_item

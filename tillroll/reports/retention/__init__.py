@@ -1,12 +1,13 @@
 """Who stops buying, and what customers are worth."""
 
+from tillroll.reports.retention.campaigns import campaign_followup, vip_threshold_search
 from tillroll.reports.retention.churn import (
+    billing_location_churn,
     churn_rate,
     inactive_customers,
     regional_churn,
     regional_factor_correlation,
     sales_region_churn,
-    spending_decline,
 )
 from tillroll.reports.retention.cohorts import (
     churn_rate_history,
@@ -15,6 +16,11 @@ from tillroll.reports.retention.cohorts import (
     cohort_retention,
     customer_survival,
 )
+from tillroll.reports.retention.spending import (
+    revenue_bridge,
+    segment_spending_decline,
+    spending_decline,
+)
 from tillroll.reports.retention.value import (
     churn_by_ltv_band,
     churn_risk_profile,
@@ -25,6 +31,8 @@ from tillroll.reports.retention.value import (
 )
 
 __all__ = [
+    "billing_location_churn",
+    "campaign_followup",
     "churn_by_ltv_band",
     "churn_rate",
     "churn_rate_history",
@@ -38,8 +46,11 @@ __all__ = [
     "lifetime_value",
     "regional_churn",
     "regional_factor_correlation",
+    "revenue_bridge",
     "sales_region_churn",
     "segment_churn_and_value",
+    "segment_spending_decline",
     "spending_decline",
     "vip_churn",
+    "vip_threshold_search",
 ]

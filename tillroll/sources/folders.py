@@ -2,7 +2,9 @@
 
 import os
 from collections.abc import Iterable
+from functools import lru_cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -20,18 +22,21 @@ def table_path(folder: Folder, table: str, file_format: str = "parquet") -> str:
     return f"{os.fspath(folder).rstrip('/')}/{table}.{file_format}"
 
 
-def read_table(
-    spark: SparkSession, folder: Folder, table: str, file_format: str, checked: bool
-) -> DataFrame:
-    """A table's declared columns. Only Parquet can be read without checking them."""
+def read_table(spark: SparkSession, folder: Folder, table: str, file_format: str) -> DataFrame:
+    """A table's declared columns. Raises ``SchemaError`` if it is missing or does not have them."""
     path = table_path(folder, table, file_format)
-    if file_format == "parquet" and not checked:
-        return spark.read.schema(SCHEMAS[table]).parquet(path)
-    if not Location(spark, path).exists():
-        raise SchemaError(f"table {table} is missing: there is nothing at {path}")
     if file_format == "csv":
-        return conform(_read_csv(spark, path, table), table)
-    return conform(spark.read.load(path, file_format), table)
+        return conform(_read_csv(spark, _existing(spark, path, table).uri, table), table)
+    schema = schema_in_files(spark, folder, table, file_format)
+    return conform(spark.read.load(path, file_format, schema), table)
+
+
+def schema_in_files(
+    spark: SparkSession, folder: Folder, table: str, file_format: str = "parquet"
+) -> StructType:
+    """The columns that a table's files have, or the declared ones while it has no file yet."""
+    location = _existing(spark, table_path(folder, table, file_format), table)
+    return _read_footer(spark, location.uri, file_format, *location.stamp()) or SCHEMAS[table]
 
 
 def input_stamp(spark: SparkSession, folder: Folder, tables: Iterable[str]) -> dict:
@@ -40,6 +45,24 @@ def input_stamp(spark: SparkSession, folder: Folder, tables: Iterable[str]) -> d
     return {location.uri: location.stamp() for location in locations}
 
 
+def _existing(spark: SparkSession, path: str, table: str) -> Location:
+    location = Location(spark, path)
+    if not location.exists():
+        raise SchemaError(f"table {table} is missing: there is nothing at {path}")
+    return location
+
+
+@lru_cache(maxsize=256)
+def _read_footer(spark: SparkSession, uri: str, file_format: str, *stamp: int) -> StructType | None:
+    """Takes a Spark job, so the answer is remembered for as long as the files keep their stamp."""
+    try:
+        return spark.read.load(uri, file_format).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+
+
 def _read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read columns in the order of the header, failing on a value that is not of its type."""
     types = {field.name: field.dataType for field in SCHEMAS[table]}

@@ -79,6 +79,8 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     Names match in any case and narrower types are widened. A missing column, or a type that
     would not convert without loss, raises :class:`SchemaError`.
     """
+    if rows.schema == SCHEMAS[table]:
+        return rows
     found = {field.name.lower(): field for field in rows.schema}
     columns = []
     for declared in SCHEMAS[table]:

@@ -35,15 +35,15 @@ def output_folder(spark: SparkSession, output: Output, job: str) -> str:
     return FreshFolder(spark, shared_folder(spark), f"{job}-").path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they stay until the application ends.
 
     Unlike a cache, the copy survives the loss of executors, cuts the lineage, and tells later
-    joins its true size.
+    joins its true size. A filter on the column ``partition_by`` reads only its own part.
     """
     spark = rows.sparkSession
     folder = FreshFolder(spark, shared_folder(spark), "step-")
-    copy = _copy(spark, rows, folder)
+    copy = _copy(spark, rows, folder, partition_by)
     folder.remove_on_exit()
     return copy
 
@@ -65,6 +65,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
             folder.remove()
 
 
-def _copy(spark: SparkSession, rows: DataFrame, folder: FreshFolder) -> DataFrame:
-    rows.write.parquet(folder.path)
+def _copy(
+    spark: SparkSession, rows: DataFrame, folder: FreshFolder, partition_by: str | None = None
+) -> DataFrame:
+    rows.write.parquet(folder.path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder.path)

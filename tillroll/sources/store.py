@@ -28,20 +28,13 @@ class Store:
 
     @classmethod
     def from_folder(
-        cls,
-        spark: SparkSession,
-        folder: Folder,
-        *,
-        file_format: str = "parquet",
-        checked: bool = False,
+        cls, spark: SparkSession, folder: Folder, *, file_format: str = "parquet"
     ) -> "Store":
         """Read ``<folder>/<table>.parquet``, ``.orc`` or ``.csv``, each a file or a folder.
 
-        With ``checked``, a missing table or column or an incompatible type raises
-        ``SchemaError``. Without it, Parquet is trusted to have the declared schemas, which saves
-        a Spark job per table. The other formats are always checked.
+        A missing table or column, or an incompatible type, raises ``SchemaError``.
         """
-        return cls(lambda table: read_table(spark, folder, table, file_format, checked))
+        return cls(lambda table: read_table(spark, folder, table, file_format))
 
     @classmethod
     def from_namespace(cls, spark: SparkSession, namespace: str) -> "Store":
@@ -88,9 +81,16 @@ class Store:
 
         It is never the clock, so a report on the same data always gives the same answer.
         """
+        return self._from_now(lambda now: now)
+
+    def midnight(self, days_ago: int) -> Column:
+        """The start of an earlier day, as one value that a scan can compare its rows with."""
+        return self._from_now(lambda now: F.date_sub(now, days_ago).cast("timestamp_ntz"))
+
+    def _from_now(self, derive: Callable[[Column], Column]) -> Column:
         if self._as_of is None:
-            return self["invoice"].agg(F.max("invoice_date")).scalar()
-        return F.lit(str(self._as_of)).cast("timestamp_ntz")
+            return self["invoice"].agg(derive(F.max("invoice_date"))).scalar()
+        return derive(F.lit(str(self._as_of)).cast("timestamp_ntz"))
 
 
 class SharingStore(Store):
@@ -117,8 +117,6 @@ def shared_view(build: View) -> View:
 Source = Folder | Store
 
 
-def open_store(spark: SparkSession, source: Source, *, checked: bool = False) -> Store:
+def open_store(spark: SparkSession, source: Source) -> Store:
     """Resolve the ``source`` argument of a job: a folder of Parquet tables or a ready store."""
-    if isinstance(source, Store):
-        return source
-    return Store.from_folder(spark, source, checked=checked)
+    return source if isinstance(source, Store) else Store.from_folder(spark, source)

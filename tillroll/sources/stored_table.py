@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from tillroll.operators.reductions import Reduction
 from tillroll.sources.files import FreshFolder, Location
 
 # Neighbouring ids share a bucket, so a batch of recent ids touches few of them.
@@ -27,19 +28,23 @@ BUCKETS = 4096
 
 # Folders that this run wrote and then superseded stay for this many commits, for slow readers.
 GRACE_COMMITS = 10
-# A partition spread over more folders than this is rewritten into one.
+# A partition spread over more folders than this has its smaller ones rewritten into one.
 MAX_FOLDERS = 32
 
 _BUCKET = "bucket"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# For each partition, the folders that hold its rows, oldest first.
+Writes = dict[str, list[str]]
+
 
 class StoredTable:
     """A table in ``folder``. To read an existing one, no further argument is needed.
 
     ``schema`` gives the columns until the first write. The table is split either by the column
     ``partition_by``, which holds dates, integers or plain words, or into ranges of the id column
-    ``bucket_by``.
+    ``bucket_by``. With a ``reduction``, appended rows are combined with the earlier rows of their
+    id on reading, so that a change costs its own size wherever its ids lie.
     """
 
     def __init__(
@@ -50,6 +55,7 @@ class StoredTable:
         *,
         partition_by: str | None = None,
         bucket_by: str | None = None,
+        reduction: Reduction | None = None,
     ):
         self._spark = spark
         self._folder = os.fspath(folder)
@@ -57,7 +63,7 @@ class StoredTable:
         commits = Location(spark, f"{self._folder}/commits").children()
         if commits:
             latest = Location(spark, f"{self._folder}/commits/{commits[-1]}")
-            self._state = json.loads(latest.read_text())
+            self._state = {"reduction": reduction, "sizes": {}} | json.loads(latest.read_text())
             return
         if isinstance(schema, str):
             schema = DataType.fromDDL(schema)
@@ -68,7 +74,9 @@ class StoredTable:
             "schema": schema and schema.jsonValue(),
             "partition_by": _BUCKET if bucket_by else partition_by,
             "buckets": bucket_by and [bucket_by, IDS_PER_RANGE, BUCKETS],
+            "reduction": reduction,
             "writes": {},
+            "sizes": {},
         }
 
     @property
@@ -91,6 +99,13 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been written to {self._folder}")
         return StructType.fromJson(self._state["schema"])
 
+    @property
+    def location(self) -> str:
+        """The plain Parquet folder that holds exactly this table, if it was last written whole."""
+        if not self.exists or self._in_use() - {self._state["last_write"]}:
+            raise ValueError(f"the table in {self._folder} is not in a single folder")
+        return f"{self._folder}/data/{self._state['last_write']}"
+
     def has_applied(self, step: int) -> bool:
         """Whether a job that counts its progress upwards has already committed ``step``."""
         return self.progress is not None and step <= self.progress
@@ -105,17 +120,19 @@ class StoredTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The committed rows, of the whole table or of the named partitions."""
-        writes, schema = self._state["writes"], self.schema
-        paths = [
-            f"{self._folder}/data/{write}/{partition}"
-            for partition in (writes if partitions is None else partitions)
-            for write in writes.get(partition, [])
-        ]
-        if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self._spark.range(1).select(nulls).limit(0)
-        reader = self._spark.read.schema(schema).option("basePath", f"{self._folder}/data")
-        return reader.parquet(*paths).to(schema)
+        writes = self._writes_of(partitions)
+        if not self._state["reduction"] or all(len(folders) < 2 for folders in writes.values()):
+            return self._scan(writes)
+        # Each write is reduced in itself, so only the ids in later ones are shuffled.
+        base = self._scan({name: folders[:1] for name, folders in writes.items()})
+        changes = self._scan({name: folders[1:] for name, folders in writes.items()})
+        revised = self._reduce(self._with_ids_of(base, changes, "semi").unionByName(changes))
+        return self._with_ids_of(base, changes, "anti").unionByName(revised)
+
+    def read_matching(self, changes: DataFrame) -> DataFrame:
+        """The committed rows of the ids in ``changes``, from just the id ranges that they touch."""
+        nearby = self._scan(self._writes_of(self.partitions_of(changes)))
+        return self._reduce(self._with_ids_of(nearby, changes, "semi"))
 
     def replace(
         self, rows: DataFrame, partitions: Iterable[str] | None = None, *, progress: Any = None
@@ -126,15 +143,12 @@ class StoredTable:
         self._write(rows, {name: writes[name] for name in writes.keys() - replaced}, progress)
         return self
 
-    def append(self, rows: DataFrame, *, step: int) -> None:
+    def append(self, rows: DataFrame, *, step: int | None = None) -> None:
         """Add ``rows``, unless ``step`` has been applied before."""
-        if self.has_applied(step):
+        if step is not None and self.has_applied(step):
             return
-        self._write(rows, dict(self._state["writes"]), step)
-        writes = self._state["writes"]
-        scattered = [name for name, folders in writes.items() if len(folders) > MAX_FOLDERS]
-        if scattered:
-            self.replace(self.read(scattered), scattered)
+        self._write(self._reduce(rows), dict(self._state["writes"]), step)
+        self._compact()
 
     def merge(
         self,
@@ -169,33 +183,86 @@ class StoredTable:
     def _in_use(self) -> set[str]:
         return {write for writes in self._state["writes"].values() for write in writes}
 
+    def _writes_of(self, partitions: Iterable[str] | None) -> Writes:
+        writes = self._state["writes"]
+        return writes if partitions is None else {name: writes.get(name, []) for name in partitions}
+
+    def _scan(self, writes: Writes) -> DataFrame:
+        schema, data = self.schema, f"{self._folder}/data"
+        paths = [f"{data}/{write}/{name}" for name, folders in writes.items() for write in folders]
+        if not paths:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self._spark.range(1).select(nulls).limit(0)
+        return self._spark.read.schema(schema).option("basePath", data).parquet(*paths).to(schema)
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        declared = self._state["reduction"]
+        return Reduction(*declared)(rows, self._state["buckets"][0]) if declared else rows
+
+    def _with_ids_of(self, rows: DataFrame, changes: DataFrame, how: str) -> DataFrame:
+        key = self._state["buckets"][0]
+        changed = changes.select(F.col(key).alias("_changed")).distinct()
+        return rows.join(changed, F.col(key).eqNullSafe(F.col("_changed")), how)
+
+    def _compact(self) -> None:
+        """Merge the folders of scattered partitions, but none that outweighs all later ones.
+
+        A row is thus rewritten only when the folder that holds it at least doubles.
+        """
+        writes, merging = dict(self._state["writes"]), {}
+        for name, folders in self._state["writes"].items():
+            if len(folders) > MAX_FOLDERS:
+                sizes, settled = [self._state["sizes"].get(write, 0) for write in folders], 0
+                while settled < len(folders) - 2 and sizes[settled] > sum(sizes[settled + 1 :]):
+                    settled += 1
+                writes[name], merging[name] = folders[:settled], folders[settled:]
+        if merging:
+            self._write(self._reduce(self._scan(merging)), writes, None)
+
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         if not self._state["buckets"]:
             return rows
         column, width, buckets = self._state["buckets"]
         return rows.withColumn(_BUCKET, F.expr(f"pmod({column} div {width}, {buckets})"))
 
-    def _write(self, rows: DataFrame, writes: dict[str, list[str]], progress: Any) -> None:
+    def _write(self, rows: DataFrame, writes: Writes, progress: Any) -> None:
         folder = FreshFolder(self._spark, f"{self._folder}/data", "write=w")
+        commit = self._commit_file(self._state["version"] + 1)
+        try:
+            touched = self._write_files(rows, folder)
+            for partition in touched:
+                writes[partition] = [*writes.get(partition, []), folder.name]
+            sizes = {write: self._state["sizes"].get(write, 0) for write in self._in_use()}
+            self._commit(
+                writes=writes,
+                last_write=folder.name,
+                sizes=sizes | {folder.name: folder.stamp()[0] // max(len(touched), 1)},
+                schema=rows.schema.toNullable().jsonValue(),
+                **({} if progress is None else {"progress": progress, "last_touched": touched}),
+            )
+        except BaseException:
+            if not (commit.exists() and folder.name in commit.read_text()):
+                folder.remove()
+            raise
+        self._own_writes[folder] = self._state["version"]
+        self._expire_own_writes()
+
+    def _write_files(self, rows: DataFrame, folder: FreshFolder) -> list[str]:
         column = self._state["partition_by"]
         if column is None:
             rows.write.parquet(folder.path)
-        else:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            balanced = self._with_partition(rows).hint("rebalance", column)
-            balanced.write.partitionBy(column).parquet(folder.path)
-        touched = folder.children() if column else [""]
-        for partition in touched:
-            writes[partition] = [*writes.get(partition, []), folder.name]
-        advance = {} if progress is None else {"progress": progress, "last_touched": touched}
-        self._commit(writes=writes, schema=rows.schema.toNullable().jsonValue(), **advance)
-        self._own_writes[folder] = self._state["version"]
-        self._expire_own_writes()
+            return [""]
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        balanced = self._with_partition(rows).hint("rebalance", column)
+        balanced.write.partitionBy(column).parquet(folder.path)
+        return folder.children()
+
+    def _commit_file(self, version: int) -> Location:
+        return Location(self._spark, f"{self._folder}/commits/{version:010d}.json")
 
     def _commit(self, **changes: Any) -> None:
         state = self._state | changes | {"version": self._state["version"] + 1}
-        commit = Location(self._spark, f"{self._folder}/commits/{state['version']:010d}.json")
-        commit.publish_text(json.dumps(state))
+        self._commit_file(state["version"]).publish_text(json.dumps(state))
         self._state = state
 
     def _expire_own_writes(self) -> None:

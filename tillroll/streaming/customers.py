@@ -2,7 +2,7 @@
 
 What is stored for a customer has a bounded size, whatever their number of invoices. It is kept
 for unknown customer ids too, since an account can be listed after its first invoice; results
-show only the listed ones.
+show only the listed ones. A batch appends its own changes and never rewrites other customers.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import months_before
 from tillroll.functions.money import MONEY, cents, money
-from tillroll.operators.merging import recompute_by
-from tillroll.operators.ranking import first_per_group, top_per_group
+from tillroll.operators.ranking import first_per_group
+from tillroll.operators.reductions import Reduction, earliest, highest, spells, totals
 from tillroll.plans.buyers import is_vip, status
 from tillroll.policy import CHURN_MONTHS, IDLE_DAYS, VIP_PURCHASES, VIP_SPEND
 from tillroll.sources.folders import Folder
@@ -38,16 +38,9 @@ def stream_customer_status(
     invoices = read_stream(spark, source, "invoice", pace).select(
         "customer_id", *_one_purchase(), F.col("invoice_date").alias("last_purchase")
     )
-    table = StoredTable(spark, f"{folder}/customers", invoices.schema, bucket_by="customer_id")
-
-    def add_up(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        latest = F.max("last_purchase").alias("last_purchase")
-        return stored.unionByName(batch).groupBy("customer_id").agg(*_summed_purchases(), latest)
-
-    def apply_batch(batch: DataFrame, number: int) -> None:
-        table.merge(batch, add_up, step=number)
-
-    run_stream(invoices, apply_batch, folder, pace)
+    summed = Reduction.of(totals, maxima=["last_purchase"])
+    table = _per_customer(f"{folder}/customers", invoices, summed)
+    run_stream(invoices, lambda batch, number: table.append(batch, step=number), folder, pace)
     customers = table.read()
     cutoff = months_before(customers.agg(F.max("last_purchase")).scalar(), months)
     churned = F.col("last_purchase") < cutoff
@@ -67,7 +60,7 @@ def stream_vip_alerts(
 
     Everyone is a VIP by their ``min_purchases``-th invoice, so later ones cannot matter and only
     that many are kept. A late invoice takes its place among them and may move or withdraw the
-    alert.
+    alert; a withdrawn one keeps a row without an invoice.
     """
     folder = output_folder(spark, output, "vip_alerts")
     invoices = _customer_invoices(spark, source, pace).select(
@@ -75,9 +68,6 @@ def stream_vip_alerts(
     )
     in_order = ["invoice_date", "invoice_id"]
 
-    def earliest(rows: DataFrame) -> DataFrame:
-        return top_per_group(rows, ["customer_id"], in_order, min_purchases).drop("position")
-
     def first_reaching(rows: DataFrame) -> DataFrame:
         so_far = Window.partitionBy("customer_id").orderBy(*in_order)
         running = rows.withColumns(
@@ -89,17 +79,19 @@ def stream_vip_alerts(
         reached = is_vip(F.col("revenue"), F.col("purchases"), min_spend, min_purchases)
         return first_per_group(running.where(reached), ["customer_id"], in_order).drop("total")
 
-    history = StoredTable(spark, f"{folder}/history", invoices.schema, bucket_by="customer_id")
-    alert_schema = first_reaching(history.read([])).schema
-    alerts = StoredTable(spark, f"{folder}/alerts", alert_schema, bucket_by="customer_id")
+    first_few = Reduction.of(earliest, by=in_order, count=min_purchases)
+    history = _per_customer(f"{folder}/history", invoices, first_few)
+    no_alerts = first_reaching(history.read([])).withColumn("revision", F.lit(0).cast("long"))
+    alerts = _per_customer(f"{folder}/alerts", no_alerts, Reduction.of(highest, by="revision"))
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        history.merge(batch, recompute_by("customer_id", earliest), step=number)
-        touched = history.last_touched
-        alerts.replace(first_reaching(history.read(touched)), touched)
+        history.append(batch, step=number)
+        alerted = alerts.read_matching(batch).dropna(subset="invoice_id").select("customer_id")
+        revised = first_reaching(history.read_matching(batch)).join(alerted, "customer_id", "full")
+        alerts.append(revised.withColumn("revision", F.lit(number).cast("long")), step=number)
 
     run_stream(invoices, apply_batch, folder, pace)
-    return _listed(spark, source, alerts.read())
+    return _listed(spark, source, alerts.read().dropna(subset="invoice_id").drop("revision"))
 
 
 def stream_activity_spells(
@@ -120,33 +112,15 @@ def stream_activity_spells(
     invoices = _customer_invoices(spark, source, pace).select(
         "customer_id", day.alias("spell_start"), day.alias("spell_end"), *_one_purchase()
     )
-    table = StoredTable(spark, f"{folder}/spells", invoices.schema, bucket_by="customer_id")
-    combine = recompute_by("customer_id", lambda spells: merge_spells(spells, days))
-
-    def apply_batch(batch: DataFrame, number: int) -> None:
-        table.merge(batch, combine, step=number)
-
-    run_stream(invoices, apply_batch, folder, pace)
+    joined = Reduction.of(spells, start="spell_start", end="spell_end", days=days)
+    table = _per_customer(f"{folder}/spells", invoices, joined)
+    run_stream(invoices, lambda batch, number: table.append(batch, step=number), folder, pace)
     return _listed(spark, source, table.read())
 
 
-def merge_spells(spells: DataFrame, days: int) -> DataFrame:
-    """Join each customer's spells that overlap or lie at most ``days`` apart.
-
-    Spells with the same start are summed first, so the calendar bounds each customer's window.
-    """
-    end = F.max("spell_end").alias("spell_end")
-    in_order = Window.partitionBy("customer_id").orderBy("spell_start")
-    active_until = F.max("spell_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spells.groupBy("customer_id", "spell_start")
-        .agg(end, *_summed_purchases())
-        .withColumn("returns", F.datediff("spell_start", active_until) > days)
-        .withColumn("spell", F.count_if("returns").over(in_order))
-        .groupBy("customer_id", "spell")
-        .agg(F.min("spell_start").alias("spell_start"), end, *_summed_purchases())
-        .drop("spell")
-    )
+def _per_customer(folder: str, like: DataFrame, reduction: Reduction) -> StoredTable:
+    spark = like.sparkSession
+    return StoredTable(spark, folder, like.schema, bucket_by="customer_id", reduction=reduction)
 
 
 def _customer_invoices(spark: SparkSession, source: Folder, pace: Pace) -> DataFrame:
@@ -161,12 +135,5 @@ def _one_purchase() -> list[Column]:
     ]
 
 
-def _summed_purchases() -> list[Column]:
-    return [
-        F.sum("total_purchases").alias("total_purchases"),
-        money(F.sum(cents("total_revenue"))).alias("total_revenue"),
-    ]
-
-
 def _listed(spark: SparkSession, source: Folder, rows: DataFrame) -> DataFrame:
     return rows.join(open_store(spark, source)["store_customer"], "customer_id", "semi")

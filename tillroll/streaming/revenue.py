@@ -7,9 +7,10 @@ from tillroll.functions.money import cents, money
 from tillroll.operators.merging import add_by, overwrite_by
 from tillroll.plans.changes import (
     ACCEPTED,
-    apply_entries,
+    LATEST_CHANGE,
     change_outcome,
     ledger_entries,
+    newer_entries,
     opening_ledger,
 )
 from tillroll.sources.folders import Folder
@@ -84,7 +85,7 @@ def stream_net_revenue(
     now, so that a change can take exactly that back from ``<output>/totals``.
     """
     folder = output_folder(spark, output, "net_revenue")
-    ledger = StoredTable(spark, f"{folder}/ledger", bucket_by="invoice_id")
+    ledger = StoredTable(spark, f"{folder}/ledger", bucket_by="invoice_id", reduction=LATEST_CHANGE)
     totals = StoredTable(spark, f"{folder}/totals")
     amounts = ("invoice_id", "billing_country", "total")
     if not ledger.exists:
@@ -95,12 +96,12 @@ def stream_net_revenue(
     def apply_batch(changes: DataFrame, number: int) -> None:
         with scratch_tables(spark) as keep:
             entries = keep(ledger_entries(changes))
-            nearby = ledger.read(ledger.partitions_of(entries))
-            before = keep(nearby.join(entries, "invoice_id", "semi"))
-            after = apply_entries(before, entries)
-            net = _contributions(after, +1).unionByName(_contributions(before, -1))
+            held = keep(ledger.read_matching(entries))
+            news = newer_entries(entries, held)
+            replaced = held.join(news, "invoice_id", "semi")
+            net = _contributions(news, +1).unionByName(_contributions(replaced, -1))
             totals.merge(net, add_by("billing_country"), step=number)
-            ledger.merge(entries, apply_entries, step=number)
+            ledger.append(news, step=number)
 
     feed = read_stream(spark, source, "invoice_feed", pace)
     run_stream(feed.select("change_id", "change_type", *amounts), apply_batch, folder, pace)

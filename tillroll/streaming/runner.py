@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.files import Location
-from tillroll.sources.folders import Folder, table_path
-from tillroll.sources.schemas import SCHEMAS
+from tillroll.sources.folders import Folder, schema_in_files, table_path
+from tillroll.sources.schemas import conform
 from tillroll.sources.scratch import scratch_tables
 
 
@@ -26,16 +26,23 @@ class Pace:
 CATCH_UP = Pace()
 
 
+class CheckpointLost(RuntimeError):
+    """A stream's tables were filled under a checkpoint that is no longer there."""
+
+
 def read_stream(spark: SparkSession, source: Folder, table: str, pace: Pace) -> DataFrame:
-    """A table as a stream with its declared schema. New files in its folder are new rows."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """A table as a stream with its declared schema. New files in its folder are new rows.
+
+    Raises ``SchemaError`` if the table is missing or its files do not fit that schema.
+    """
+    reader = spark.readStream.schema(schema_in_files(spark, source, table))
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     path = table_path(source, table)
     if Location(spark, path).is_file():
         # Spark streams from a folder or a pattern, so a single file is given as a pattern.
         path = re.sub(r".$", r"[\g<0>]", path)
-    return reader.parquet(path)
+    return conform(reader.parquet(path), table)
 
 
 def run_stream(
@@ -45,10 +52,22 @@ def run_stream(
 
     A batch is written to scratch storage first. It can then be read several times and is
     planned adaptively, like any other table.
+
+    Batch numbers mean something only under the checkpoint that gave them. Its id is therefore
+    recorded beside the tables before their first batch, and any other raises ``CheckpointLost``.
     """
     spark = rows.sparkSession
+    query_id = Location(spark, f"{folder}/checkpoint/metadata")
+    owner = Location(spark, f"{folder}/stream.json")
+    if owner.exists() and not (query_id.exists() and query_id.read_text() == owner.read_text()):
+        raise CheckpointLost(
+            f"the tables in {folder} belong to another checkpoint: restore it, or start again in a"
+            " new output folder"
+        )
 
     def apply(batch: DataFrame, number: int) -> None:
+        if not owner.exists():
+            owner.publish_text(query_id.read_text())
         with scratch_tables(spark) as keep:
             apply_batch(keep(batch), number)
 
