@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Edges are rewired until each component is a star, as in Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014). A chain needs passes in the logarithm of its length.
     """
-    with scratch_tables(edges.sparkSession) as keep:
+    with scratch_tables(edges.sparkSession, latest_only=True) as keep:
         ends = ("item_1", "item_2")
         links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
         links = keep(links.where(F.col("node") != F.col("root")))

@@ -49,14 +49,22 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a :func:`materialize` whose copies are removed when the block ends."""
+def scratch_tables(
+    spark: SparkSession, *, latest_only: bool = False
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a :func:`materialize` whose copies are removed when the block ends.
+
+    With ``latest_only``, each copy already goes once the next one is written.
+    """
     folders = []
 
     def keep(rows: DataFrame) -> DataFrame:
         folder = FreshFolder(spark, shared_folder(spark), "step-")
         folders.append(folder)
-        return _copy(spark, rows, folder)
+        copy = _copy(spark, rows, folder)
+        while latest_only and len(folders) > 1:
+            folders.pop(0).remove()
+        return copy
 
     try:
         yield keep
