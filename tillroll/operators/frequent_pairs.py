@@ -9,10 +9,11 @@ at most ``2 / share`` pairs.
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import hot_keys, lookup
+from tillroll.sources.scratch import materialize
 
 
 def frequent_pairs(
@@ -26,18 +27,15 @@ def frequent_pairs(
     """
     parts = math.ceil(2 / share)
     baskets = _baskets(lines, sizes_from or lines, parts).where(F.col("paired") > 0)
-    counts = (
+    counts = materialize(
         _weighty_pairs(baskets)
         .groupBy("item_1", "item_2")
         .agg(*[F.sum(name).alias(name) for name in ("frequency", "paired", "allowance")])
     )
-    # No more than `parts` pairs can reach half the threshold. The row of totals sorts first.
-    leaders = counts.orderBy(F.desc_nulls_first("frequency")).limit(parts + 1)
-    paired, allowed = (F.max(name).over(Window.partitionBy()) for name in ("paired", "allowance"))
-    highest_possible = (F.col("frequency") + allowed).cast("double")
-    may_reach = highest_possible * share.denominator >= paired * share.numerator
-    judged = leaders.select("item_1", "item_2", "frequency", may_reach.alias("may_reach"))
-    return judged.where("may_reach").drop("may_reach")
+    totals = counts.where(F.col("item_1").isNull()).select("paired", "allowance").collect()
+    paired, allowed = totals[0] if totals else (0, 0)
+    least = math.ceil(Fraction(paired) * share) - allowed
+    return counts.where(F.col("frequency") >= least).select("item_1", "item_2", "frequency")
 
 
 def _baskets(lines: DataFrame, sizes_from: DataFrame, parts: int) -> DataFrame:
