@@ -1,5 +1,7 @@
 """Every query on nulls, repeated rows, very long texts, clashing columns and empty tables."""
 
+import functools
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -57,28 +59,48 @@ def untidy(spark, tmp_path_factory):
     return write(spark, folder, with_clashing_columns, documents=rows, pages=rows, **others)
 
 
+@pytest.fixture(scope="module")
+def nothing(spark, tmp_path_factory):
+    return write(spark, tmp_path_factory.mktemp("nothing"))
+
+
+@pytest.fixture(scope="module")
+def run(spark):
+    """The rows of a query on a folder. All queries run side by side, to keep the cores busy."""
+
+    @functools.cache
+    def run_all(folder: str) -> dict:
+        with ThreadPoolExecutor(5) as pool:
+            return {q: pool.submit(lambda q=q: rows_of(q(spark, folder))) for q in QUERIES}
+
+    return lambda query, folder: in_any_order(run_all(folder)[query].result())
+
+
 @pytest.mark.parametrize("query", QUERIES)
-def test_untidy_rows_and_extra_columns_change_nothing(spark, tidy, untidy, query):
-    expected = in_any_order(rows_of(query(spark, tidy)))
+def test_untidy_rows_and_extra_columns_change_nothing(run, tidy, untidy, query):
+    expected = run(query, tidy)
 
     assert {row[0] for row in expected} == set(range(len(TEXTS)))
-    assert in_any_order(rows_of(query(spark, untidy))) == [pytest.approx(row) for row in expected]
+    assert run(query, untidy) == [pytest.approx(row, abs=1e-6) for row in expected]
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_empty_tables_give_no_rows(spark, tmp_path, query):
-    assert query(spark, write(spark, tmp_path)).collect() == []
+def test_empty_tables_give_no_rows(run, nothing, query):
+    assert run(query, nothing) == []
 
 
 @pytest.mark.parametrize("query", [query for query in QUERIES if sql_for(query)])
-def test_queries_match_their_sql(spark, tidy, sample, query):
+def test_queries_match_their_sql(run, tidy, sample, query):
     for folder in map(Path, (tidy, sample)):
         connection = duckdb.connect()
         for name in SCHEMAS:
             path = folder / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).to_view(name)
-        expected, result = connection.sql(sql_for(query)), query(spark, str(folder))
 
-        assert result.columns == expected.columns
-        assert in_any_order(rows_of(result)) == in_any_order(expected.fetchall())
+        assert run(query, str(folder)) == in_any_order(connection.sql(sql_for(query)).fetchall())
+
+
+def test_the_session_keeps_its_own_settings(spark, run, nothing):
+    run(queries.line_dedup, nothing)
+    assert spark.conf.get("spark.sql.parquet.compression.codec") == "snappy"

@@ -6,6 +6,7 @@
 * Columns that an operator does not need are ignored, whatever they are called.
 """
 
+import functools
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +17,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+@functools.lru_cache(maxsize=8)
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``rows`` with all their columns, one per id. Texts are shuffled only if an id repeats."""
     named = rows.where(F.col(key).isNotNull())

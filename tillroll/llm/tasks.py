@@ -2,7 +2,9 @@
 
 import functools
 import io
+import threading
 import zipfile
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -10,7 +12,6 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,13 +32,16 @@ _WHILE_STAGING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_staging_lock = threading.Lock()
+_open_stagings: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str]] = {}
 
 
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """Apply ``function`` to the batches of each partition. It yields the columns of new rows."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _ship_library(rows.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(fields)
 
@@ -108,21 +112,34 @@ def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """:func:`scratch_tables` for corpus-sized steps: well compressed, freeing their shuffles."""
-    before = {name: spark.conf.get(name) for name in _WHILE_STAGING}
+def staging(spark: SparkSession, **options) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """:func:`scratch_tables` for corpus-sized steps: well compressed, freeing their shuffles.
+
+    The session gets its own settings back when the last such block in any thread has ended.
+    """
+    with _staging_lock:
+        if not _open_stagings[spark]:
+            _own_settings[spark] = _swap_settings(spark, _WHILE_STAGING)
+        _open_stagings[spark] += 1
     try:
-        for name, value in _WHILE_STAGING.items():
-            spark.conf.set(name, value)
-        with scratch_tables(spark) as keep:
+        with scratch_tables(spark, **options) as keep:
             yield keep
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _staging_lock:
+            _open_stagings[spark] -= 1
+            if not _open_stagings[spark]:
+                _swap_settings(spark, _own_settings.pop(spark))
+
+
+def _swap_settings(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    return before
 
 
 @functools.cache
-def _ship_library(context: SparkContext) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library even if it runs from a checkout that they cannot see."""
     package = Path(tillroll.__file__).parent
     if not package.is_dir():  # It was imported from an archive given to spark-submit.
@@ -131,9 +148,8 @@ def _ship_library(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.active()
     folder = FreshFolder(spark, shared_folder(spark), "library-")
     copy = Location(spark, f"{folder.path}/{folder.name}.zip")
     copy.write_bytes(content.getvalue())
     folder.remove_on_exit()
-    context.addPyFile(copy.uri)
+    spark.sparkContext.addPyFile(copy.uri)
