@@ -43,17 +43,7 @@ def fit_quality_model(
             features = pooled_features(portion["data"].to_pylist(), shared.value)
             yield portion["doc_id"], portion["is_good"], [row.tobytes() for row in features]
 
-    chosen = (
-        labels.where(F.col("quality").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.min("quality").alias("lowest"), F.max("quality").alias("highest"))
-        .where(F.col("lowest") == F.col("highest"))
-        .join(texts.select("doc_id"), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-        .select("doc_id", (F.col("lowest") == 1).alias("is_good"))
-    )
-    labelled = texts.join(F.broadcast(chosen), "doc_id")
+    labelled = texts.join(F.broadcast(_examples(labels, texts, max_examples)), "doc_id")
     schema = "doc_id long, is_good boolean, features binary"
     examples = sorted(map_batches(labelled, describe, schema).collect())
     shared.unpersist()
@@ -88,3 +78,19 @@ def filter_by_quality(docs: DataFrame, model: QualityModel, min_score: float) ->
             yield portion.filter(shared.value.score(texts) >= min_score).columns
 
     return map_batches(one_row_per_id(docs), keep_good, docs.schema)
+
+
+def _examples(labels: DataFrame, texts: DataFrame, most: int) -> DataFrame:
+    """``doc_id`` and ``is_good`` of the usable labels with the ``most`` lowest hashes."""
+    usable = (
+        labels.where(F.col("quality").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.min("quality").alias("lowest"), F.max("quality").alias("highest"))
+        .where(F.col("lowest") == F.col("highest"))
+        .join(texts.select("doc_id"), "doc_id", "semi")
+        .select("doc_id", (F.col("lowest") == 1).alias("is_good"))
+    )
+    # A generous cut first, or every task would send its own lowest to the one that merges them.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = usable.where(draw * usable.count() <= 2 * most + 100)
+    return likely.orderBy(draw, "doc_id").limit(most)

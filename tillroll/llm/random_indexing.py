@@ -20,8 +20,8 @@ from tillroll.llm.words import AT_WHITE_SPACE, Words
 SPELLING_SLOTS = 1 << 15
 SHAPE_SLOTS = 1 << 13
 DIMENSIONS = 32
-# The mean and the spread of the word vectors, and three numbers on the pool as a whole.
-FEATURES = 2 * DIMENSIONS + 3
+# Three poolings of the word vectors, and two numbers on the pool as a whole.
+FEATURES = 3 * DIMENSIONS + 2
 
 _SLOTS = SPELLING_SLOTS + SHAPE_SLOTS
 _SIGNS = np.array([1, -1, 1, -1])
@@ -56,18 +56,18 @@ def pooled_features(texts: list[bytes], vectors: np.ndarray) -> np.ndarray:
 def _pool(slots: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Mean, spread, mean step between neighbours, share of different vectors, and log count."""
     count = slots.shape[1]
-    total, squares, steps = np.zeros(DIMENSIONS), np.zeros(DIMENSIONS), 0.0
+    total, squares, steps = np.zeros((3, DIMENSIONS))
     for start in range(0, count, _WORDS_AT_ONCE):
         spelling, shape = slots[:, start : start + _WORDS_AT_ONCE]
         words = vectors.take(spelling, axis=0) + vectors.take(shape, axis=0)
-        moves, ones = (words[1:] - words[:-1]).ravel(), np.ones(len(words), np.float32)
+        ones = np.ones(len(words), np.float32)
         total += ones @ words
         squares += ones @ np.square(words)
-        steps += moves @ moves
+        steps += ones[1:] @ np.abs(words[1:] - words[:-1])
     mean = total / count
     spread = np.sqrt(np.maximum(squares / count - mean**2, 0))
     variety = (1 + np.count_nonzero(np.diff(np.sort(slots[0])))) / count
-    return np.concatenate([mean, spread, [steps / max(count - 1, 1), variety, np.log1p(count)]])
+    return np.concatenate([mean, spread, steps / max(count - 1, 1), [variety, np.log1p(count)]])
 
 
 def _slots(words: Words) -> np.ndarray:
