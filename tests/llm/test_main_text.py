@@ -71,6 +71,14 @@ def test_markup_and_references(inside, text):
     assert main_text(f"<article>{inside}") == text
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class=content-sidebar-wrap"])
+def test_a_titled_article_is_found_inside_a_misleading_wrapper(wrapper):
+    article = f"<article><h1><a href=self>Title</a></h1>{FIRST}</article>"
+
+    assert main_text(f"<{wrapper}>{LINKS}{article}<p>{OTHER}") == f"Title\n{FIRST}"
+    assert main_text(f"<{wrapper}><article>{OTHER}</article>") == ""
+
+
 def test_hostile_pages_take_linear_time():
     assert main_text("<article>" + "<div>" * 50_000 + "deep" + "</b>" * 50_000) == "deep"
     assert main_text("<article>ok" + "<a b='" * 100_001) == "ok"

@@ -71,9 +71,12 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-def split_blocks(page: str) -> list[Block]:
-    """The page's blocks in order, with references decoded and white space collapsed."""
-    splitter, position = _Splitter(), 0
+def split_blocks(page: str, unwrap: bool = False) -> list[Block]:
+    """The page's blocks in order, with references decoded and white space collapsed.
+
+    An article within furniture is taken for a teaser or a comment, unless ``unwrap`` is set.
+    """
+    splitter, position = _Splitter(unwrap), 0
     for markup in _MARKUP.finditer(page):
         if markup.start() > position:
             splitter.add_text(page[position : markup.start()])
@@ -99,8 +102,9 @@ class _Element(NamedTuple):
 
 
 class _Splitter:
-    def __init__(self):
+    def __init__(self, unwrap: bool):
         self.blocks: list[Block] = []
+        self._unwrap = unwrap
         self._stack, self._open = [_Element()], Counter()
         self._runs: list[tuple[str, _Element]] = []
         self._after_break = False
@@ -128,7 +132,7 @@ class _Splitter:
         self._stack.append(
             _Element(
                 tag,
-                *_regions(tag, attributes, parent),
+                *_regions(tag, attributes, parent, self._unwrap),
                 in_link=parent.in_link or (tag == "a" and "href" in attributes.lower()),
                 heading_level=_HEADINGS.get(tag, parent.heading_level),
                 container=position if tag in _CONTAINERS else parent.container,
@@ -155,7 +159,7 @@ class _Splitter:
             )
 
 
-def _regions(tag: str, attributes: str, parent: _Element) -> tuple[Region, Region]:
+def _regions(tag: str, attributes: str, parent: _Element, unwrap: bool) -> tuple[Region, Region]:
     """The region of a new element and of a title in it."""
     if tag == "h1":
         return parent.title_region, parent.title_region
@@ -165,8 +169,7 @@ def _regions(tag: str, attributes: str, parent: _Element) -> tuple[Region, Regio
     if declared is Region.FURNITURE:
         keeps_title = is_header and parent.title_region >= Region.CONTENT
         return declared, parent.title_region if keeps_title else declared
-    # Teasers and comments are often articles within furniture. A page has one main part only.
-    if parent.region is Region.FURNITURE and tag != "main":
+    if parent.region is Region.FURNITURE and not (unwrap or tag == "main"):
         return parent.region, parent.title_region
     return (max(declared, parent.region),) * 2
 

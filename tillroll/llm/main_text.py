@@ -54,7 +54,7 @@ class BlockRules:
     stop_words: frozenset[str] = STOP_WORDS
 
     def label(self, block: Block) -> Label:
-        if block.link_density > self.max_link_density:
+        if block.link_density > self.max_link_density and not _is_title(block):
             return Label.BAD
         if len(block.text) < self.short_length:
             return Label.SHORT
@@ -91,7 +91,15 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks = split_blocks(page)
+    good = _good_blocks(split_blocks(page), rules)
+    if not good:
+        # A form or a misleading class name may wrap the whole page. A title gives that away.
+        wrapped = _good_blocks(split_blocks(page, unwrap=True), rules)
+        good = wrapped if any(map(_is_title, wrapped)) else []
+    return "\n".join(block.text for block in good)
+
+
+def _good_blocks(blocks: list[Block], rules: BlockRules) -> list[Block]:
     region = _main_region(blocks, rules)
     is_marked = region > Region.UNMARKED
     if is_marked:
@@ -106,7 +114,11 @@ def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     before = _nearest_decided(blocks, labels, edge)
     after = _nearest_decided(blocks[::-1], labels[::-1], edge)[::-1]
     judged = zip(blocks, labels, before, after)
-    return "\n".join(block.text for block, *context in judged if _is_good(block, *context))
+    return [block for block, *context in judged if _is_good(block, *context)]
+
+
+def _is_title(block: Block) -> bool:
+    return block.heading_level == 1 and block.region >= Region.CONTENT
 
 
 def _main_region(blocks: list[Block], rules: BlockRules) -> Region:
@@ -119,8 +131,7 @@ def _main_region(blocks: list[Block], rules: BlockRules) -> Region:
     total = sum(len(block.text) for block in prose)
     for region in (Region.ARTICLE, Region.CONTENT):
         inside = [block for block in prose if block.region >= region]
-        has_title = any(block.heading_level == 1 for block in inside)
-        if has_title or 3 * sum(len(block.text) for block in inside) > total:
+        if any(map(_is_title, inside)) or 3 * sum(len(block.text) for block in inside) > total:
             return region
     return Region.UNMARKED
 
