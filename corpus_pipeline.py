@@ -61,7 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written and read again."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
-    with staging(spark) as keep:
+    with staging(spark, latest_only=True) as keep:
         for _, stage in filters:
             docs = keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
