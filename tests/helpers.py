@@ -144,7 +144,8 @@ def run_with_stops(job, versions: int = 4) -> int:
     stopped_at = set()
 
     def first_attempt(commit: str) -> bool:
-        if commit in stopped_at or int(Path(commit).stem) > versions:
+        version = Path(commit).stem
+        if commit in stopped_at or (version.isdigit() and int(version) > versions):
             return False
         stopped_at.add(commit)
         return True
