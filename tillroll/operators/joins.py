@@ -68,9 +68,28 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _looks_small(rows) and measured_bytes(rows) <= _broadcast_limit(rows)
 
 
-@lru_cache(maxsize=64)
 def measured_bytes(rows: DataFrame) -> int:
     """The size of ``rows`` in memory, from their number and the lengths of their values."""
+    return _measure(_Derivation(rows))
+
+
+class _Derivation:
+    """Equal for frames that do the same to inputs of the same size, so that one is measured."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self._stamp = rows.semanticHash(), *(size for size, _ in _inputs(rows))
+
+    def __hash__(self) -> int:
+        return hash(self._stamp)
+
+    def __eq__(self, other: "_Derivation") -> bool:
+        return self._stamp == other._stamp and self.rows.sameSemantics(other.rows)
+
+
+@lru_cache(maxsize=256)
+def _measure(derivation: _Derivation) -> int:
+    rows = derivation.rows
     size = F.lit(_FIELD_BYTES * (1 + len(rows.columns))).cast("long")
     for field in rows.schema:
         if isinstance(field.dataType, StringType | BinaryType):
@@ -83,11 +102,15 @@ def measured_bytes(rows: DataFrame) -> int:
 
 def _looks_small(rows: DataFrame) -> bool:
     """Whether ``rows`` would fit if they were as many as the file sizes of their inputs suggest."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    leaves = plan.collectLeaves()
-    inputs = [leaves.apply(index) for index in range(leaves.size())]
-    length = sum(table.stats().sizeInBytes() / _row_bytes(table) for table in inputs)
-    return length * _row_bytes(plan) <= _broadcast_limit(rows)
+    length = sum(size / row_bytes for size, row_bytes in _inputs(rows))
+    return length * _row_bytes(rows._jdf) <= _broadcast_limit(rows)
+
+
+def _inputs(rows: DataFrame) -> list[tuple[int, int]]:
+    """The size, and the estimated size of one row, of each table that ``rows`` are made from."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    tables = [leaves.apply(index) for index in range(leaves.size())]
+    return [(table.stats().sizeInBytes(), _row_bytes(table)) for table in tables]
 
 
 def _row_bytes(plan) -> int:
