@@ -73,16 +73,18 @@ def test_any_task_sees_the_turns_of_one_sequential_run(queues, window):
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def encoders(request):
     definition = vocabulary(request.param).read_text()
-    return tokens.Encoder(definition), Tokenizer.from_str(definition)
+    with mock.patch.object(tokens, "CACHE_SLOTS", 40):
+        return tokens.Encoder(definition), Tokenizer.from_str(definition)
 
 
 @given(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3), max_size=20).map("".join))
 @settings(max_examples=400, deadline=None)
 def test_remembering_words_never_changes_the_ids(encoders, text):
     encoder, tokenizer = encoders
-    with mock.patch.object(tokens, "MAX_CACHED_WORDS", 40):
-        ids = np.frombuffer(encoder.encode(text.encode()), "<u2").tolist()
-    assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+    texts = [text, "", "x" * 24, "x" * 24 + text, "0123456789" * 2]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    for _ in range(2):
+        assert [ids.tolist() for ids in encoder.encode([t.encode() for t in texts])] == expected
 
 
 def test_every_window_has_the_target_mixture_until_a_source_runs_out(spark):

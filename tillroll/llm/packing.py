@@ -94,11 +94,11 @@ def _tokenize(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
 
     def encode(batches: Batches) -> Iterator[Columns]:
         encoder = encoder_for(vocabulary.value)
-        end = encoder.pack([end_id])
+        end = np.array([end_id], encoder.id_type).tobytes()
         for portion in tasks.portions(batches):
-            ids = [encoder.encode(text) + end for text in portion["data"].to_pylist()]
-            counts = [len(packed) // encoder.id_bytes for packed in ids]
-            yield portion["doc_id"], portion["source"], counts, ids
+            encoded = encoder.encode(portion["data"].to_pylist())
+            rows = ((len(ids) + 1, ids.tobytes() + end) for ids in encoded)
+            yield portion["doc_id"], portion["source"], *tasks.as_columns(rows)
 
     texts = document_bytes(docs, text_or_empty("source").alias("source"))
     return map_batches(texts, encode, "doc_id long, source string, doc_tokens long, data binary")

@@ -3,25 +3,29 @@
 import functools
 import re
 import string
-import struct
+from collections.abc import Callable
+from itertools import chain, pairwise
 
+import numpy as np
 from tokenizers import Tokenizer
 
-# A worker remembers the ids of this many words, in about 150 bytes each.
-MAX_CACHED_WORDS = 500_000
+from tillroll.llm import arrays
+from tillroll.llm.words import AT_WHITE_SPACE, Words
+
+# A worker remembers the ids of up to this many words, in 64 bytes each.
+CACHE_SLOTS = 1 << 21
 
-_MAX_CACHED_WORD_BYTES = 64
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,:;!?#$%&*)]*)")
-_PROBE = f"The  first,\tthe\nSECOND!! it's 3.14 (naïve) é ́ 日本語 {_LETTERS}.,:;!?#$%&*) x "
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,:;!?#$%&*)]{{0,8}})")
+_PROBE = f"A  b,\tc\nDE!! it's 3.14 (naïve) é ́ 日本語 {_LETTERS}.,:;!? x#$%&*) "
 
 
 class Encoder:
-    """Encodes UTF-8 texts as little-endian ids of ``id_bytes`` bytes, without special tokens.
+    """Encodes UTF-8 texts as little-endian ids of ``id_type``, without special tokens.
 
     A vocabulary that marks word ends and drops white space encodes each word on its own. Words
     are then remembered, and a new word of Latin letters goes straight to the vocabulary's model,
-    which together is over ten times as fast. Any other vocabulary is given whole texts.
+    which together is about ten times as fast. Any other vocabulary is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -29,63 +33,100 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self.id_bytes = 2 if self.vocabulary_size <= 1 << 16 else 4
-        self._words = self._word_cache()
-
-    def encode(self, text: bytes) -> bytes:
-        if self._words is None:
-            return self._encode_whole(text)
-        return b"".join(map(self._words.__getitem__, text.split()))
+        self.id_type = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
+        encode_word = self._word_encoder()
+        self._cache = encode_word and _WordCache(encode_word, self.id_type)
 
-    def pack(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{'H' if self.id_bytes == 2 else 'I'}", *ids)
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        if self._cache:
+            return self._cache.encode(Words.of(texts, AT_WHITE_SPACE))
+        decoded = (text.decode(errors="replace") for text in texts)
+        return [np.array(self._encode_whole(text), self.id_type) for text in decoded]
 
-    def _encode_whole(self, text: bytes) -> bytes:
-        decoded = text.decode(errors="replace")
-        return self.pack(self._tokenizer.encode(decoded, add_special_tokens=False).ids)
+    def _encode_whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _word_cache(self) -> "_WordCache | None":
+    def _word_encoder(self) -> Callable[[str], list[int]] | None:
+        """A fast way to encode one word, if the vocabulary is of the kind that allows it."""
         tokenizer, model = self._tokenizer, self._tokenizer.model
         marks_word_ends = getattr(model, "end_of_word_suffix", None)
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         if not (marks_word_ends and tokenizer.normalizer and tokenizer.pre_tokenizer):
             return None
-        if any(not set(token.content) - set(_LETTERS) for token in self._added_tokens()):
+        if any(_PLAIN_WORD.fullmatch(token) or token.split() != [token] for token in added):
             return None
         spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
+        encode_marks = functools.lru_cache(maxsize=4096)(self._encode_whole)
 
-        def encode_word(word: bytes) -> bytes:
-            plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-            if not plain:
+        def encode_word(word: str) -> list[int]:
+            if not (plain := _PLAIN_WORD.fullmatch(word)):
                 return self._encode_whole(word)
-            if marks := len(plain[2]):
-                return words[word[:-marks]] + words[word[-marks:]]
-            return self.pack([token.id for token in model.tokenize(plain[1].translate(spelling))])
-
-        words, probe = _WordCache(encode_word), _PROBE.encode()
-        agrees = b"".join(words[word] for word in probe.split()) == self._encode_whole(probe)
-        return words if agrees else None
+            stem = model.tokenize(plain[1].translate(spelling))
+            return [token.id for token in stem] + encode_marks(plain[2])
 
-    def _added_tokens(self) -> list:
-        return list(self._tokenizer.get_added_tokens_decoder().values())
+        by_word = list(chain.from_iterable(map(encode_word, _PROBE.split())))
+        return encode_word if by_word == self._encode_whole(_PROBE) else None
 
     def _as_the_model_sees(self, letter: str) -> str:
         normal = self._tokenizer.normalizer.normalize_str(letter)
         return "".join(piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal))
 
 
-class _WordCache(dict):
-    def __init__(self, encode_word):
-        self._encode_word = encode_word
+class _WordCache:
+    """A table of words and their ids, looked up for many words at once.
+
+    A word has one slot, which it takes over from any other. The slot holds the word itself, so a
+    hit is never false. Words that are too long for a slot are encoded anew each time.
+    """
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode_word(word)
-        if len(self) >= MAX_CACHED_WORDS:
-            # Frequent words are met early, so the latest arrivals are the ones to forget.
-            for _ in range(len(self) // 4):
-                self.popitem()
-        if len(word) <= _MAX_CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
+    _KEY_BYTES, _ID_BYTES = 24, 32
+    _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+    _SPACES = np.frombuffer(b" " * 8, np.uint64)
+
+    def __init__(self, encode_word: Callable[[str], list[int]], id_type: np.dtype):
+        self._encode_word, self._id_type = encode_word, id_type
+        self._room = self._ID_BYTES // id_type.itemsize
+        key, ids = ("key", "u8", self._KEY_BYTES // 8), ("ids", id_type, self._room)
+        self._slots = np.zeros(CACHE_SLOTS, [key, ("count", "i8"), ids])
+
+    def encode(self, words: Words) -> list[np.ndarray]:
+        """The ids of each text."""
+        keys, is_short = self._keys(words), words.ends - words.starts <= self._KEY_BYTES
+        hashes = functools.reduce(lambda mixed, key: arrays.stir(mixed + key), keys, 0)
+        slots = (hashes % np.uint64(len(self._slots))).view(np.int64)
+        found = self._slots.take(slots)
+        missed = np.flatnonzero(~(is_short & (found["key"].T == keys).all(axis=0)))
+        new_ids, new_counts = self._encode_missed(words, missed)
+        new_starts = np.cumsum(new_counts) - new_counts
+
+        fits = is_short[missed] & (new_counts <= self._room)
+        learned = np.zeros(fits.sum(), self._slots.dtype)
+        learned["key"], learned["count"] = keys.T[missed[fits]], new_counts[fits]
+        in_use = np.arange(self._room) < new_counts[fits, None]
+        learned["ids"][in_use] = new_ids[arrays.ranges(new_starts[fits], new_counts[fits])]
+        self._slots[slots[missed[fits]]] = learned
+
+        pool, counts = np.concatenate([new_ids, found["ids"].ravel()]), found["count"].copy()
+        starts = len(new_ids) + self._room * np.arange(len(found))
+        starts[missed], counts[missed] = new_starts, new_counts
+        ids = pool.take(arrays.ranges(starts, counts))
+        bounds = np.concatenate([[0], np.cumsum(counts)])[words.bounds]
+        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+
+    def _keys(self, words: Words) -> np.ndarray:
+        """Each word's first bytes in rows of eight. No word has a space, so that is made zero."""
+        eights, skips = arrays.overlapping_words(words.data), np.arange(0, self._KEY_BYTES, 8)
+        starts = np.minimum(words.starts + skips[:, None], words.ends)
+        inside_word = self._LOW_BYTES.take(words.ends - starts, mode="clip")
+        return (eights[starts] ^ self._SPACES) & inside_word
+
+    def _encode_missed(self, words: Words, missed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        spans = zip(words.starts[missed].tolist(), words.ends[missed].tolist())
+        spelled = [words.data[start:end].decode(errors="replace") for start, end in spans]
+        ids_of = {word: self._encode_word(word) for word in set(spelled)}
+        encoded = [ids_of[word] for word in spelled]
+        ids = np.fromiter(chain.from_iterable(encoded), self._id_type)
+        return ids, np.fromiter(map(len, encoded), np.int64)
 
 
 @functools.lru_cache(maxsize=1)
