@@ -140,6 +140,16 @@ def test_sequences_are_their_pieces_in_order_and_only_the_last_is_padded(spark):
     assert sum((row.offsets for row in sequences), []) == [piece.offset for piece in in_order]
 
 
+@pytest.mark.parametrize("empty_texts, ids", [(3, [2, 2, 2] + [0] * 5), (4, [2, 2, 2, 2])])
+def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark, empty_texts, ids):
+    docs = documents(spark, [""] * empty_texts)
+    pieces = pack_documents(docs, vocabulary(), end_id=2, sequence_length=8)
+
+    (sequence,) = assemble_sequences(pieces, pad_id=0, sequence_length=8).collect()
+
+    assert sequence.input_ids == ids
+
+
 def test_the_sample_is_packed_whole(spark, samples):
     path = samples / "sf0.001/documents.parquet"
     stored = pq.read_table(path).to_pydict()

@@ -65,14 +65,20 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, *, pad_id: int, sequence_length: int = 4096) -> DataFrame:
-    """Each ``sequence_id`` with its padded ``input_ids`` and the ``offsets`` where pieces begin."""
+    """Each ``sequence_id`` with its ``input_ids`` and the ``offsets`` where its pieces begin.
+
+    A short sequence is padded to ``sequence_length``, unless its own length is a power of two.
+    """
+
+    def padded(data: bytes) -> np.ndarray:
+        ids = np.frombuffer(data, "<i4")
+        missing = 0 if len(ids).bit_count() == 1 else sequence_length - len(ids)
+        return np.concatenate([ids, np.full(missing, pad_id, np.int32)])
 
     def pad(batches: Batches) -> Iterator[Columns]:
         for portion in tasks.portions(batches):
-            data, bounds = tasks.joined_bytes(portion["data"])
-            rows = np.full((len(portion), sequence_length), pad_id, np.int32)
-            rows[np.arange(sequence_length) < np.diff(bounds)[:, None] // 4] = data.view("<u4")
-            yield portion["sequence_id"], list(rows), portion["offsets"]
+            rows = list(map(padded, portion["data"].to_pylist()))
+            yield portion["sequence_id"], rows, portion["offsets"]
 
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     joined = (
