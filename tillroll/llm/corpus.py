@@ -8,10 +8,13 @@
 
 import functools
 import string
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.tasks import Batches, Columns, map_batches, portions
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -48,8 +51,26 @@ def lower_ascii(text: Column) -> Column:
     )
 
 
+def with_verdicts(texts: DataFrame, verdicts: DataFrame, how: str = "left") -> DataFrame:
+    """Join texts to a table with a short row per ``doc_id``.
+
+    Such a table compresses so well that Spark would broadcast it, though it grows with the corpus.
+    Hashing it partition by partition also spares sorting the texts.
+    """
+    return texts.join(verdicts.hint("shuffle_hash"), "doc_id", how)
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not in ``rejected``."""
-    docs = one_row_per_id(docs)
-    ids = rejected.select(F.col("doc_id").alias("rejected_id"))
-    return docs.join(ids, docs["doc_id"] == ids["rejected_id"], "anti")
+    return with_verdicts(one_row_per_id(docs), rejected.select("doc_id"), "anti").to(docs.schema)
+
+
+def where_text(docs: DataFrame, accepts: Callable[[list[bytes]], Sequence[bool]]) -> DataFrame:
+    """The documents, with all their columns, whose texts a function ``accepts``. Needs no join."""
+
+    def keep(batches: Batches) -> Iterator[Columns]:
+        for portion in portions(batches, "text"):
+            texts = portion["text"].cast("large_binary").fill_null(b"").to_pylist()
+            yield portion.filter(accepts(texts)).columns
+
+    return map_batches(one_row_per_id(docs), keep, docs.schema)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import tasks
-from tillroll.llm.corpus import document_bytes, one_row_per_id
+from tillroll.llm.corpus import document_bytes, where_text
 from tillroll.llm.network import Network, fit_network
 from tillroll.llm.random_indexing import FEATURES, learn_word_vectors, pooled_features
 from tillroll.llm.tasks import Batches, Columns, map_batches
@@ -69,15 +69,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def filter_by_quality(docs: DataFrame, model: QualityModel, min_score: float) -> DataFrame:
-    """The documents, with all their columns, that score at least ``min_score``. Needs no join."""
+    """The documents, with all their columns, that score at least ``min_score``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def keep_good(batches: Batches) -> Iterator[Columns]:
-        for portion in tasks.portions(batches, "text"):
-            texts = portion["text"].cast("large_binary").fill_null(b"").to_pylist()
-            yield portion.filter(shared.value.score(texts) >= min_score).columns
-
-    return map_batches(one_row_per_id(docs), keep_good, docs.schema)
+    return where_text(docs, lambda texts: shared.value.score(texts) >= min_score)
 
 
 def _examples(labels: DataFrame, texts: DataFrame, most: int) -> DataFrame:

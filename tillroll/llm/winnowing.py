@@ -11,11 +11,12 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import arrays, tasks
-from tillroll.llm.corpus import document_bytes, text_or_empty
+from tillroll.llm.corpus import document_bytes, text_or_empty, where_text, without
 from tillroll.llm.tasks import Batches, Columns, map_batches
 from tillroll.llm.words import LOWER_ALPHANUMERIC, Words
 from tillroll.operators.joins import lookup, measured_bytes
@@ -43,15 +44,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     listed. Documents without an id are left out and those that share one count once. Other columns
     are ignored. No documents give no rows, and no items give no spans.
     """
-    if min_words < 1:
-        raise ValueError("min_words must be positive")
-    texts = document_bytes(docs)
-    items = benchmark.select(
-        F.col("item_id").cast("string"), text_or_empty("text").cast("binary").alias("data")
-    )
-    if measured_bytes(items) > MAX_BROADCAST_BYTES:
+    texts, items = document_bytes(docs), _items(benchmark)
+    if not (index := _broadcast_index(items, min_words)):
         return _search_by_shuffle(texts, items, min_words)
-    index = docs.sparkSession.sparkContext.broadcast(_Index(items.collect(), min_words))
 
     def search(batches: Batches) -> Iterator[Columns]:
         for portion in tasks.portions(batches):
@@ -61,6 +56,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     return map_batches(texts, search, _RESULT)
 
 
+def decontaminate(docs: DataFrame, benchmark: DataFrame, min_words: int = 10) -> DataFrame:
+    """The documents, with all their columns, in which :func:`benchmark_overlaps` finds nothing."""
+    if index := _broadcast_index(_items(benchmark), min_words):
+        return where_text(docs, lambda texts: [not hit for _, hit, _ in index.value.search(texts)])
+    return without(docs, benchmark_overlaps(docs, benchmark, min_words).where(F.size("spans") > 0))
+
+
 def winnow(word_hashes: np.ndarray, window_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The fingerprints that cover every window of that many words, and their positions."""
     gram_words = min(GRAM_WORDS, window_words)
@@ -70,6 +72,20 @@ def winnow(word_hashes: np.ndarray, window_words: int) -> tuple[np.ndarray, np.n
     return grams[positions].view(np.int64), positions
 
 
+def _items(benchmark: DataFrame) -> DataFrame:
+    data = text_or_empty("text").cast("binary").alias("data")
+    return benchmark.select(F.col("item_id").cast("string"), data)
+
+
+def _broadcast_index(items: DataFrame, min_words: int) -> Broadcast | None:
+    """The index of all items, unless they are too large to send to every executor."""
+    if min_words < 1:
+        raise ValueError("min_words must be positive")
+    if measured_bytes(items) > MAX_BROADCAST_BYTES:
+        return None
+    return items.sparkSession.sparkContext.broadcast(_Index(items.collect(), min_words))
+
+
 def _item_fingerprints(texts: list[bytes], min_words: int) -> np.ndarray:
     """Four rows: fingerprints, the number of their text, their position in it, and its window."""
     words = Words.of(texts, LOWER_ALPHANUMERIC)
@@ -161,7 +177,7 @@ def _search_by_shuffle(texts: DataFrame, items: DataFrame, min_words: int) -> Da
         suspects = suspects.agg(F.collect_list(F.struct("item_id", "data")).alias("items"))
         suspects = materialize(suspects)
     extend = partial(_search_own_items, min_words=min_words)
-    return map_batches(texts.join(suspects, "doc_id", "left"), extend, _RESULT)
+    return map_batches(texts.join(suspects.hint("merge"), "doc_id", "left"), extend, _RESULT)
 
 
 def _document_fingerprints(batches: Batches, windows: list[int]) -> Iterator[Columns]:
