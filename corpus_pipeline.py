@@ -18,7 +18,7 @@ from tillroll.llm.quality import filter_by_quality
 from tillroll.llm.queries import MIN_QUALITY, quality_model, training_pieces
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.tasks import staging
-from tillroll.llm.winnowing import benchmark_overlaps
+from tillroll.llm.winnowing import decontaminate
 from tillroll.sources.scratch import materialize
 
 
@@ -39,8 +39,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten words in a row with a benchmark item."""
-    overlaps = benchmark_overlaps(docs, read_table(spark, sf_dir, "benchmark"))
-    return without(docs, overlaps.where(F.size("spans") > 0))
+    return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
