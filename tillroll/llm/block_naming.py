@@ -21,8 +21,8 @@ from tillroll.sources.scratch import materialize
 # their copies never meet in a task. One that is missed is named by the sort like any other.
 PROBE_ONE_IN = 64
 MIN_PROBED_COPIES = 4
-# This bounds the broadcast. A symbol beyond these holds under a four-thousandth of the rows.
-MAX_FREQUENT_SYMBOLS = 4_096
+# A frequent symbol holds at least one row in this many, which bounds their broadcast.
+MAX_FREQUENT_SYMBOLS = 32_768
 
 _SORT_BUCKETS = 1 << 20
 _MAX_LEVELS = 32
@@ -49,8 +49,13 @@ def exact_duplicates(
     groups = identities.groupBy("identity").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
-    return lookup(identities, groups, "identity").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept")
+    copied = materialize(groups.where(F.col("group_size") > 1))
+    keep_id = F.coalesce("keep_id", "doc_id")
+    return lookup(identities, copied, "identity", "left").select(
+        "doc_id",
+        keep_id.alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        (keep_id == F.col("doc_id")).alias("kept"),
     )
 
 
@@ -110,14 +115,12 @@ def _name(symbols: DataFrame) -> DataFrame:
 
 
 def _frequent_names(symbols: DataFrame) -> DataFrame:
-    """The most frequent symbols in sorted order, named -1, -2 and so on."""
+    """The frequent symbols in sorted order, named -1, -2 and so on."""
+    probed = symbols.where(F.pmod(F.xxhash64("doc_id"), PROBE_ONE_IN) == 0)
+    counts = probed.groupBy("symbol").count()
+    least_share = counts.agg(F.sum("count") / MAX_FREQUENT_SYMBOLS).scalar()
     return (
-        symbols.where(F.pmod(F.xxhash64("doc_id"), PROBE_ONE_IN) == 0)
-        .groupBy("symbol")
-        .count()
-        .where(F.col("count") >= MIN_PROBED_COPIES)
-        .orderBy(F.desc("count"), "symbol")
-        .limit(MAX_FREQUENT_SYMBOLS)
+        counts.where(F.col("count") >= F.greatest(least_share, F.lit(MIN_PROBED_COPIES)))
         .agg(F.sort_array(F.collect_list("symbol")).alias("symbols"))
         .select(F.posexplode("symbols").alias("rank", "symbol"))
         .select("symbol", (-1 - F.col("rank")).cast("long").alias("frequent_name"))
