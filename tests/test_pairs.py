@@ -28,6 +28,11 @@ def members_of(spark, baskets):
     return frame_of(spark, rows, "basket long, item long, lines long")
 
 
+def lines_of(spark, baskets):
+    rows = [(number, item) for number, basket in baskets.items() for item in basket.elements()]
+    return frame_of(spark, rows, "basket long, item long")
+
+
 def frequencies_of(baskets) -> Counter:
     frequencies = Counter()
     for basket in baskets.values():
@@ -74,12 +79,12 @@ def test_a_tie_with_items_outside_the_first_search_goes_to_the_lower_ids(spark,
 def test_frequent_pairs_keep_their_error_bounds(spark, request, fixtures, share):
     list(map(request.getfixturevalue, fixtures))
     chance, skewed = random.Random(2), [1 / rank for rank in range(1, 301)]
-    bulk = {number: Counter(chance.choices(range(300), skewed, k=400)) for number in range(-9, -3)}
-    baskets = random_baskets(seed=2) | bulk
+    large = {number: Counter(chance.choices(range(300), skewed, k=400)) for number in range(-9, -3)}
+    baskets = random_baskets(seed=2) | large
     frequencies = frequencies_of(baskets)
     threshold = frequencies.total() * share
 
-    found = as_counter(frequent_pairs(members_of(spark, baskets), share))
+    found = as_counter(frequent_pairs(lines_of(spark, baskets), share))
 
     assert found.keys() >= {pair for pair, n in frequencies.items() if n >= threshold} != set()
     assert all(frequencies[pair] >= threshold / 2 for pair in found)
@@ -91,7 +96,7 @@ def test_frequent_pairs_of_small_baskets_are_exactly_those_over_the_share(spark)
     frequencies, share = frequencies_of(baskets), Fraction(1, 200)
     expected = {pair: n for pair, n in frequencies.items() if n >= frequencies.total() * share}
     assert 0 < len(expected) < len(frequencies)
-    assert as_counter(frequent_pairs(members_of(spark, baskets), share)) == expected
+    assert as_counter(frequent_pairs(lines_of(spark, baskets), share)) == expected
 
 
 @pytest.mark.parametrize("giants", [7, 50])

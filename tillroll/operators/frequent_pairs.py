@@ -9,85 +9,95 @@ at most ``2 / share`` pairs.
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import hot_keys, lookup
 from tillroll.sources.scratch import materialize
 
+# Up to this many lines, pairing a basket line by line is cheaper than counting its items first.
+UNFOLDED_LINES = 24
+
 
 def frequent_pairs(
     lines: DataFrame, share: Fraction, *, sizes_from: DataFrame | None = None
 ) -> DataFrame:
     """Every ``item_1 < item_2`` that makes up at least ``share`` of all pairs' summed frequency.
 
-    ``lines`` has a ``basket``, an ``item`` and a number of ``lines``, and may repeat an item. The
-    ``frequency`` is never too high, and too low by at most half the threshold. No pair under that
-    half is listed. ``sizes_from`` is a cheaper table with as many rows per ``basket``.
+    ``lines`` has the ``basket`` and ``item`` of each line. The ``frequency`` is never too high,
+    and too low by at most half the threshold. No pair under that half is listed. ``sizes_from``
+    is a cheaper table with at least as many rows per ``basket``.
     """
     parts = math.ceil(2 / share)
-    baskets = _baskets(lines, sizes_from or lines, parts).where(F.col("paired") > 0)
-    counts = materialize(
-        _weighty_pairs(baskets)
-        .groupBy("item_1", "item_2")
-        .agg(*[F.sum(name).alias(name) for name in ("frequency", "paired", "allowance")])
-    )
-    totals = counts.where(F.col("item_1").isNull()).select("paired", "allowance").collect()
-    paired, allowed = totals[0] if totals else (0, 0)
+    giants = list(hot_keys(sizes_from or lines, "basket"))
+    is_giant = F.col("basket").isin(giants)
+    baskets = _ordinary_baskets(lines.where(~is_giant))
+    if giants:
+        baskets = baskets.unionByName(_giant_baskets(lines.where(is_giant), parts))
+    sums = [F.sum(name).alias(name) for name in ("paired", "allowance", "frequency")]
+    counts = materialize(_weighty_pairs(baskets, parts).groupBy("item_1", "item_2").agg(*sums))
+    paired, allowed = (total or 0 for total in counts.agg(*sums[:2]).collect()[0])
     least = math.ceil(Fraction(paired) * share) - allowed
     return counts.where(F.col("frequency") >= least).select("item_1", "item_2", "frequency")
 
 
-def _baskets(lines: DataFrame, sizes_from: DataFrame, parts: int) -> DataFrame:
-    """Per basket: its ``paired`` lines, its ``allowance``, and ``members`` that may exceed it."""
-    members = F.collect_list(F.struct("item", "lines")).alias("members")
-    giants = list(hot_keys(sizes_from, "basket"))
-    is_giant = F.col("basket").isin(giants)
-    # An ordinary basket is folded, measured and collected behind a single shuffle.
-    ordinary = _fold(lines.where(~is_giant).repartition("basket"))
-    baskets = _measure(ordinary, parts, members)
-    if not giants:
-        return baskets
-    folded = _fold(lines.where(is_giant))
-    sizes = _measure(folded, parts)
-    hopeful = lookup(folded, sizes, "basket", keys_from=sizes_from)
-    hopeful = hopeful.where(F.col("lines") * F.col("peak") > F.col("allowance"))
-    return baskets.unionByName(sizes.join(hopeful.groupBy("basket").agg(members), "basket", "left"))
-
-
-def _fold(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("basket", "item").agg(F.sum("lines").alias("lines"))
+def _ordinary_baskets(lines: DataFrame) -> DataFrame:
+    """Each basket's ``items``; if it is folded, also their ``lines`` and its ``paired`` lines."""
+    is_folded, in_order = F.size("items") > UNFOLDED_LINES, F.col("in_order")
+    places = F.sequence(F.lit(1), F.size(in_order))
+    ends = F.filter(places, lambda n: ~F.get(in_order, n).eqNullSafe(in_order[n - 1]))
+    counts = F.transform("ends", lambda end, run: end - F.zeroifnull(F.get("ends", run - 1)))
+    squares = F.aggregate("lines", F.lit(0.0), lambda total, count: total + count * count)
+    return (
+        lines.groupBy("basket")
+        .agg(F.collect_list("item").alias("items"))
+        .withColumn("in_order", F.when(is_folded, F.sort_array("items")))
+        .withColumn("ends", F.when(is_folded, ends))
+        .withColumn("lines", counts.cast("array<long>"))
+        .select(
+            F.coalesce(F.array_distinct(in_order), "items").alias("items"),
+            "lines",
+            ((F.size("items") ** 2 - squares) / 2).alias("paired"),
+        )
+    )
 
 
-def _measure(members: DataFrame, parts: int, *also: Column) -> DataFrame:
-    lines = F.col("lines").cast("double")
-    paired = (F.sum(lines) ** 2 - F.sum(lines * lines)) / 2
-    peak = F.max("lines").alias("peak")
-    sizes = members.groupBy("basket").agg(paired.alias("paired"), peak, *also)
-    return sizes.withColumn("allowance", F.floor(F.col("paired") / parts))
+def _giant_baskets(lines: DataFrame, parts: int) -> DataFrame:
+    """The same for baskets too large for one task, without the items that can have no pair."""
+    members = materialize(lines.groupBy("basket", "item").count())
+    count = F.col("count").cast("double")
+    paired = ((F.sum(count) ** 2 - F.sum(count * count)) / 2).alias("paired")
+    sizes = members.groupBy("basket").agg(paired, F.max(count).alias("peak"))
+    return (
+        lookup(members, sizes.where(F.col("paired") > 0), "basket")
+        .where((count == F.col("peak")) | (count * F.col("peak") * parts > F.col("paired")))
+        .groupBy("basket", "paired")
+        .agg(F.collect_list(F.struct("item", "count")).alias("members"))
+        .selectExpr("members.item AS items", "members.count AS lines", "paired")
+    )
 
 
-def _weighty_pairs(baskets: DataFrame) -> DataFrame:
-    """Each basket's pairs above its allowance, and one row without items that carries its totals.
+def _weighty_pairs(baskets: DataFrame, parts: int) -> DataFrame:
+    """Each basket's pairs above its allowance, with columns that sum to the basket's totals.
 
-    One member of such a pair is above the root of the allowance, and only those few are tried
-    against the rest.
+    The heavier item of such a pair is above the root of the allowance, and only those few are
+    tried against the rest. A folded basket's totals ride on the row of its first item with itself.
     """
-    allowance, first, second = F.col("allowance"), F.col("first"), F.col("second")
-    heavy = F.filter("members", lambda member: member.lines * member.lines > allowance)
-    firsts = F.when(allowance > 0, heavy).otherwise(F.col("members"))
-    is_heavier = (first.lines > second.lines) | (
-        (first.lines == second.lines) & (first["item"] < second["item"])
-    )
-    is_totals = first.isNull()
+    allowance, paired = F.col("allowance"), F.col("paired")
+    a, b = (F.coalesce(F.get("lines", F.col(place)), F.lit(1)) for place in ("i", "j"))
+    is_heavier = (a > b) | ((a == b) & (F.col("first") < F.col("second")))
+    is_totals = paired.isNotNull() & (F.col("i") == 0) & (F.col("j") == 0)
     return (
-        baskets.withColumn("first", F.explode_outer(F.concat(firsts, F.array(F.lit(None)))))
-        .withColumn("second", F.explode_outer(F.when(~is_totals, F.col("members"))))
-        .where(is_totals | (is_heavier & (first.lines * second.lines > allowance)))
+        baskets.withColumn("allowance", F.zeroifnull(F.floor(paired / parts)))
+        .select("*", F.posexplode_outer("items").alias("i", "first"))
+        .where((F.col("i") == 0) | (a * a > allowance))
+        .select("*", F.posexplode_outer("items").alias("j", "second"))
+        .where(is_totals | (is_heavier & (a * b > allowance)))
         .select(
-            F.least(first["item"], second["item"]).alias("item_1"),
-            F.greatest(first["item"], second["item"]).alias("item_2"),
-            (first.lines * second.lines).alias("frequency"),
-            *[F.when(is_totals, F.col(name)).alias(name) for name in ("paired", "allowance")],
+            F.least("first", "second").alias("item_1"),
+            F.greatest("first", "second").alias("item_2"),
+            F.when(is_totals, paired).when(paired.isNull(), 1).alias("paired"),
+            F.when(is_totals, allowance).alias("allowance"),
+            F.when(~is_totals, a * b).alias("frequency"),
         )
     )
