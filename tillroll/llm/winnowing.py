@@ -6,9 +6,10 @@ has a shared fingerprint at the same place in it, and extending that hit word by
 themselves, recovers the whole shared passage.
 """
 
+import functools
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark import Broadcast
@@ -104,48 +105,73 @@ class _Index:
 
     def __init__(self, items: list[tuple[str | None, bytes]], min_words: int):
         self.ids, self.texts = [item[0] for item in items], [item[1] for item in items]
-        table = _item_fingerprints(self.texts, min_words)
-        self.prints, self.items, self.positions, windows = table[:, np.argsort(table[0])].copy()
+        table = _without_repeats(_item_fingerprints(self.texts, min_words), self.texts, min_words)
+        self.prints, self.items, self.positions, windows = table.copy()
         self.windows = np.unique(windows).tolist()
 
     def search(self, texts: list[bytes]) -> Iterator[tuple[int, list[tuple], list[str]]]:
         """Each text's number of words, shared spans and item ids."""
         words = Words.of(texts, LOWER_ALPHANUMERIC)
-        hits, bounds = self._hits(words), words.bounds.tolist()
-        for number, (start, end) in enumerate(zip(bounds, bounds[1:])):
+        hits = self._hits(words)
+        for number, (start, end) in enumerate(pairwise(words.bounds.tolist())):
             spans, ids = [], set()
             spelled = words.spelled(start, end) if number in hits else []
-            for (item, window), places in hits.get(number, {}).items():
-                item_words = self.texts[item].translate(LOWER_ALPHANUMERIC).split()
-                if shared := list(_extend(places, spelled, item_words, window)):
+            for item, window, places in hits.get(number, []):
+                if shared := _extend(places, spelled, _spelled(self.texts[item]), window):
                     spans += shared
                     ids.add(self.ids[item])
             yield end - start, arrays.merge_spans(spans), sorted(ids - {None})
 
-    def _hits(self, words: Words) -> dict:
-        """By text and by item with its window, the pairs of positions with equal fingerprints."""
-        hashes, hits = words.hashes(), defaultdict(lambda: defaultdict(list))
+    def _hits(self, words: Words) -> dict[int, list[tuple[int, int, np.ndarray]]]:
+        """By text: each item hit, its window, and the pairs of positions of equal fingerprints."""
+        hashes, hits = words.hashes(), defaultdict(list)
         for window in self.windows:
             prints, positions = winnow(hashes, window)
             first = np.searchsorted(self.prints, prints)
-            known = np.flatnonzero(self.prints.take(first, mode="clip") == prints)
+            if not len(known := np.flatnonzero(self.prints.take(first, mode="clip") == prints)):
+                continue
             sizes = np.searchsorted(self.prints, prints[known], side="right") - first[known]
             entries, at = arrays.ranges(first[known], sizes), np.repeat(positions[known], sizes)
-            text = words.text_of(at)
-            rows = text, self.items[entries], at - words.bounds[text], self.positions[entries]
-            for number, item, *place in np.stack(rows).T.tolist():
-                hits[number][item, window].append(place)
+            by_item = np.argsort(self.items[entries], kind="stable")
+            entries, at = entries[by_item], at[by_item]
+            text, item = words.text_of(at), self.items[entries]
+            places = np.column_stack([at - words.bounds[text], self.positions[entries]])
+            for start, end in pairwise(arrays.run_bounds(item, text)):
+                hits[text[start]].append((item[start], window, places[start:end]))
         return hits
 
 
+def _spelled(text: bytes) -> list[bytes]:
+    return text.translate(LOWER_ALPHANUMERIC).split()
+
+
+def _without_repeats(table: np.ndarray, texts: list[bytes], min_words: int) -> np.ndarray:
+    """The table by fingerprint, less those that their item repeats amid the very same words.
+
+    These would find nothing new, but multiply the hits of a text that repeats itself too.
+    """
+    table = table[:, np.lexsort(table[1::-1])]
+    prints, items, positions, _ = table
+    bounds, is_needed = arrays.run_bounds(prints, items), np.ones(len(prints), bool)
+    words_of = functools.cache(lambda item: _spelled(texts[item]))
+    for run in np.flatnonzero(np.diff(bounds) > 1):
+        words, seen = words_of(items[bounds[run]]), {}
+        for entry in range(bounds[run], bounds[run + 1]):
+            context = words[max(positions[entry] - min_words, 0) : positions[entry] + min_words]
+            key = min(positions[entry], min_words), *context
+            is_needed[entry] = seen.setdefault(key, entry) == entry
+    return table[:, is_needed]
+
+
 def _extend(
-    places: list[list[int]], text: list[bytes], item: list[bytes], min_words: int
-) -> Iterator[tuple[int, int]]:
-    """Grow hits, given in text order, to maximal shared passages, and yield the long enough."""
-    reached: dict[int, int] = {}
-    for in_text, in_item in places:
+    places: np.ndarray, text: list[bytes], item: list[bytes], min_words: int
+) -> list[tuple[int, int]]:
+    """Grow hits, given in text order, to maximal shared passages, and keep the long enough."""
+    # How far each alignment of the item has been followed. Only its latest few can be hit again.
+    reached, spans = [0] * len(item), []
+    for in_text, in_item in map(np.ndarray.tolist, places):
         shift = in_text - in_item
-        if in_text < reached.get(shift, 0):
+        if in_text < reached[shift % len(item)]:
             continue
         start = end = in_text
         lowest, highest = max(shift, 0), min(len(text), len(item) + shift)
@@ -153,9 +179,10 @@ def _extend(
             start -= 1
         while end < highest and text[end] == item[end - shift]:
             end += 1
-        reached[shift] = end
+        reached[shift % len(item)] = end
         if end - start >= min_words:
-            yield start, end
+            spans[-1:] = arrays.merge_spans([*spans[-1:], (start, end)])
+    return spans
 
 
 def _search_by_shuffle(texts: DataFrame, items: DataFrame, min_words: int) -> DataFrame:
@@ -170,13 +197,13 @@ def _search_by_shuffle(texts: DataFrame, items: DataFrame, min_words: int) -> Da
         items = keep(items.distinct().withColumn("item", F.xxhash64("data")))
         known = keep(map_batches(items, of_items, "print long, item long, window long").distinct())
         windows = [row.window for row in known.select("window").distinct().collect()]
-        winnowed = partial(_document_fingerprints, windows=windows)
+        winnowed = functools.partial(_document_fingerprints, windows=windows)
         prints = keep(map_batches(texts, winnowed, "print long, doc_id long"))
         pairs = keep(lookup(prints, known, "print").select("doc_id", "item").distinct())
         suspects = lookup(pairs, items, "item").groupBy("doc_id")
         suspects = suspects.agg(F.collect_list(F.struct("item_id", "data")).alias("items"))
         suspects = materialize(suspects)
-    extend = partial(_search_own_items, min_words=min_words)
+    extend = functools.partial(_search_own_items, min_words=min_words)
     return map_batches(texts.join(suspects.hint("merge"), "doc_id", "left"), extend, _RESULT)
 
 
