@@ -14,6 +14,7 @@ import numpy as np
 
 # Deficits are whole numbers of this fraction of a token, so no task rounds differently.
 _UNITS_PER_TOKEN = 1 << 16
+_CYCLES_AT_ONCE = 2048
 
 
 class Turns(NamedTuple):
@@ -56,10 +57,14 @@ class Mixture:
             cycles = np.arange(first, last + 1)
         else:  # The queue earns under a token per cycle, and mostly passes.
             cycles = np.unique(self._cycle_sending(queue, np.arange(start, end)))
+        parts = np.split(cycles, range(_CYCLES_AT_ONCE, len(cycles), _CYCLES_AT_ONCE))
+        return Turns(*np.hstack([self._turns_in(part, queue) for part in parts]))
+
+    def _turns_in(self, cycles: np.ndarray, queue: int) -> np.ndarray:
         sent, deficits, quanta = self._state_before(cycles)
         sends = np.minimum((deficits + quanta) // _UNITS_PER_TOKEN, self.sizes - sent)
         in_stream = sent.sum(axis=1) + sends[:, :queue].sum(axis=1)
-        return Turns(sent[:, queue], in_stream, sends[:, queue])
+        return np.stack([sent[:, queue], in_stream, sends[:, queue]])
 
     def _state_before(self, cycles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each cycle and queue: the tokens sent so far, the deficit carried in, the quantum."""

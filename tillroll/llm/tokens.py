@@ -4,6 +4,7 @@ import functools
 import re
 import string
 from collections.abc import Callable
+from dataclasses import replace
 from itertools import chain, pairwise
 
 import numpy as np
@@ -15,6 +16,7 @@ from tillroll.llm.words import AT_WHITE_SPACE, Words
 # A worker remembers the ids of up to this many words, in 64 bytes each.
 CACHE_SLOTS = 1 << 21
 
+_WORDS_AT_ONCE = 1 << 16
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,:;!?#$%&*)]{{0,8}})")
 _PROBE = f"A  b,\tc\nDE!! it's 3.14 (naïve) é ́ 日本語 {_LETTERS}.,:;!? x#$%&*) "
@@ -91,6 +93,15 @@ class _WordCache:
 
     def encode(self, words: Words) -> list[np.ndarray]:
         """The ids of each text."""
+        cuts = range(_WORDS_AT_ONCE, len(words.starts), _WORDS_AT_ONCE)
+        parts = zip(np.split(words.starts, cuts), np.split(words.ends, cuts))
+        portions = (replace(words, starts=starts, ends=ends) for starts, ends in parts)
+        ids, counts = map(np.concatenate, zip(*map(self._look_up, portions)))
+        bounds = np.concatenate([[0], np.cumsum(counts)])[words.bounds]
+        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+
+    def _look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has."""
         keys, is_short = self._keys(words), words.ends - words.starts <= self._KEY_BYTES
         hashes = functools.reduce(lambda mixed, key: arrays.stir(mixed + key), keys, 0)
         slots = (hashes % np.uint64(len(self._slots))).view(np.int64)
@@ -109,9 +120,7 @@ class _WordCache:
         pool, counts = np.concatenate([new_ids, found["ids"].ravel()]), found["count"].copy()
         starts = len(new_ids) + self._room * np.arange(len(found))
         starts[missed], counts[missed] = new_starts, new_counts
-        ids = pool.take(arrays.ranges(starts, counts))
-        bounds = np.concatenate([[0], np.cumsum(counts)])[words.bounds]
-        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+        return pool.take(arrays.ranges(starts, counts)), counts
 
     def _keys(self, words: Words) -> np.ndarray:
         """Each word's first bytes in rows of eight. No word has a space, so that is made zero."""
