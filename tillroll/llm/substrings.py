@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import arrays, tasks
-from tillroll.llm.corpus import document_bytes
+from tillroll.llm.corpus import document_bytes, with_verdicts
 from tillroll.llm.deep_shallow import sort_suffixes
 from tillroll.llm.tasks import Batches, Columns, map_batches
 from tillroll.operators.joins import lookup
@@ -68,14 +68,14 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 200) -> DataFra
     texts = document_bytes(docs)
     with tasks.staging(docs.sparkSession) as keep:
         alone = keep(_by_document(_alone_in_bucket(texts, min_bytes)))
-        undecided = texts.join(alone, "doc_id", "left")
+        undecided = with_verdicts(texts, alone)
         segments = map_batches(undecided, partial(_cut_segments, window=min_bytes), _SEGMENTS)
         buckets = _small_buckets(keep(_merge_copies(segments)), min_bytes, keep)
         buckets = buckets.repartition("bucket").sortWithinPartitions("bucket")
         untied = map_batches(buckets, partial(_sort_buckets, window=min_bytes), _RUNS)
         unique = alone.unionByName(_by_document(untied)).groupBy("doc_id")
         unique = materialize(unique.agg(F.flatten(F.collect_list("unique")).alias("unique")))
-    judged = texts.join(unique, "doc_id", "left")
+    judged = with_verdicts(texts, unique)
     return map_batches(judged, partial(_remove_spans, window=min_bytes), _RESULT)
 
 
