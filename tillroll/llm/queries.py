@@ -71,13 +71,13 @@ def warc_archive(spark: SparkSession, folder: str, *, output: Output = None) ->
     """Archive all pages as WARC records under ``output``, and describe the records read back."""
     target = output_folder(spark, output, "archive")
     archive.archive_pages(read_table(spark, folder, "pages"), target)
-    head = F.col("head")
+    record = F.col("record")
     return archive.read_archive(spark, target).select(
-        archive.page_of(warc.field(head, "WARC-Record-ID")).alias("page_id"),
+        archive.page_of(warc.field(record, "WARC-Record-ID")).alias("page_id"),
         F.length("payload").cast("long").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"),
-        warc.field(head, "WARC-Type").alias("record_type"),
-        archive.page_of(warc.field(head, "WARC-Refers-To")).alias("refers_to"),
+        warc.field(record, "WARC-Type").alias("record_type"),
+        archive.page_of(warc.field(record, "WARC-Refers-To")).alias("refers_to"),
     )
 
 
@@ -108,7 +108,7 @@ def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether its label was withheld."""
+    """Each document's quality score and class, and whether its label was withheld."""
     docs = read_table(spark, folder, "documents")
     return score_quality(docs, quality_model(docs, folder)).select(
         "doc_id",

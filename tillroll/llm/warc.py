@@ -41,9 +41,9 @@ def target_uri(url: Column) -> Column:
     return F.coalesce(url, F.lit("about:blank"))
 
 
-def field(head: Column, name: str) -> Column:
-    """The value of a WARC header field, or null."""
-    header = F.substring_index(head.cast("string"), BLANK_LINE, 1)
+def field(record: Column, name: str) -> Column:
+    """The value of a WARC header field in a record or its head, or null."""
+    header = F.substring_index(record.cast("string"), BLANK_LINE, 1)
     return F.nullif(F.regexp_extract(header, rf"(?i)\r\n{name}:[ \t]*([^\r\n]*)", 1), F.lit(""))
 
 
