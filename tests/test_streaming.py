@@ -80,6 +80,8 @@ def test_a_late_invoice_joins_two_spells(spark, tmp_path):
 
     assert len(spells_after(purchase(1, 0, 1), purchase(2, 360, 1))) == 2
     assert spells_after(purchase(3, 180, 1)) == [(1, date(2024, 1, 1), date(2024, 12, 26), 3, 3)]
+    with pytest.raises(ValueError, match="was built with"):
+        streaming.stream_activity_spells(spark, tmp_path, days=30, output=tmp_path / "out")
 
 
 def test_a_line_is_stored_only_until_its_invoice_comes(spark, tmp_path):

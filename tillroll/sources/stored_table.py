@@ -64,6 +64,8 @@ class StoredTable:
         if commits:
             latest = Location(spark, f"{self._folder}/commits/{commits[-1]}")
             self._state = {"reduction": reduction, "sizes": {}} | json.loads(latest.read_text())
+            if reduction and json.dumps(reduction) != json.dumps(self._state["reduction"]):
+                raise ValueError(f"{self._folder} was built with {self._state['reduction']}")
             return
         if isinstance(schema, str):
             schema = DataType.fromDDL(schema)
@@ -102,7 +104,7 @@ class StoredTable:
     @property
     def location(self) -> str:
         """The plain Parquet folder that holds exactly this table, if it was last written whole."""
-        if not self.exists or self._in_use() - {self._state["last_write"]}:
+        if "last_write" not in self._state or self._in_use() - {self._state["last_write"]}:
             raise ValueError(f"the table in {self._folder} is not in a single folder")
         return f"{self._folder}/data/{self._state['last_write']}"
 
