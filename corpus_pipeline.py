@@ -9,9 +9,12 @@ go, and of rows that share one, that with the greatest text stands for it. Nulls
 pass through. No documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import build_session
 from tillroll.llm.block_naming import exact_duplicates
 from tillroll.llm.corpus import read_table, without
 from tillroll.llm.quality import filter_by_quality
@@ -64,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it for training.")
+    parser.add_argument("input", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the pieces of the training sequences")
+    request = parser.parse_args()
+    run(build_session(), request.input).write.parquet(request.output)
+
+
+if __name__ == "__main__":
+    main()
