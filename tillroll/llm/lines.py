@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import arrays, tasks
-from tillroll.llm.corpus import document_bytes
+from tillroll.llm.corpus import document_bytes, with_verdicts
 from tillroll.llm.tasks import Batches, Columns, map_batches
 from tillroll.sources.scratch import materialize
 
@@ -70,7 +70,7 @@ def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
             texts = list(map(kept_text, *inputs))
             yield portion["doc_id"], portion["n_lines"], portion["n_dropped"], texts
 
-    joined = document_bytes(docs).join(bitmaps, "doc_id")
+    joined = with_verdicts(document_bytes(docs), bitmaps, "inner")
     kept = map_batches(joined, rewrite, "doc_id long, n_lines long, n_dropped long, text binary")
     return kept.withColumn("text", F.col("text").cast("string"))
 
