@@ -90,15 +90,16 @@ def test_empty_tables_give_no_rows(run, nothing, query):
 
 
 @pytest.mark.parametrize("query", [query for query in QUERIES if sql_for(query)])
-def test_queries_match_their_sql(run, tidy, sample, query):
-    for folder in map(Path, (tidy, sample)):
+def test_queries_match_their_sql(spark, run, tidy, sample, query):
+    on_sample = in_any_order(rows_of(query(spark, str(sample))))
+    for folder, rows in (Path(tidy), run(query, tidy)), (sample, on_sample):
         connection = duckdb.connect()
         for name in SCHEMAS:
             path = folder / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).to_view(name)
 
-        assert run(query, str(folder)) == in_any_order(connection.sql(sql_for(query)).fetchall())
+        assert rows == in_any_order(connection.sql(sql_for(query)).fetchall())
 
 
 def test_the_session_keeps_its_own_settings(spark, run, nothing):

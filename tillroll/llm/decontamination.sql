@@ -12,11 +12,15 @@ WITH texts AS (
     FROM (SELECT *, least(len(words), 10) AS size,
                  unnest(range(1, len(words) - least(len(words), 10) + 2)) AS first
           FROM split WHERE is_item AND len(words) > 0)
+), document_words AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS first
+    FROM split WHERE NOT is_item
 ), document_windows AS (
-    SELECT doc_id, unnest(firsts) AS first,
-           unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN firsts]) AS phrase
-    FROM (SELECT *, range(1, len(words) - size + 2) AS firsts
-          FROM split, (SELECT DISTINCT size FROM item_windows) WHERE NOT is_item)
+    SELECT doc_id, first, array_to_string(ahead[1:size], ' ') AS phrase
+    FROM (SELECT doc_id, first, list(word) OVER (
+              PARTITION BY doc_id ORDER BY first ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING
+          ) AS ahead FROM document_words),
+         (SELECT DISTINCT size FROM item_windows)
 ), hits AS (
     SELECT doc_id, count(DISTINCT position) AS n_hit, count(DISTINCT item_id) AS n_items,
            string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items
