@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import archive, warc
 from tillroll.llm.block_naming import exact_duplicates, normalised_text
-from tillroll.llm.corpus import one_row_per_id, read_table
+from tillroll.llm.corpus import one_row_per_id, read_table, with_verdicts
 from tillroll.llm.licenses import scan_licenses
 from tillroll.llm.lines import apply_keep_bitmaps, line_keep_bitmaps
 from tillroll.llm.main_text import extract_main_text
@@ -85,7 +85,8 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the one that stays of those that equal it but for the case of A-Z."""
     docs = read_table(spark, folder, "documents")
     digest = F.sha2(normalised_text(), 256).alias("text_sha256")
-    return exact_duplicates(docs).join(one_row_per_id(docs).select("doc_id", digest), "doc_id")
+    digests = one_row_per_id(docs).select("doc_id", digest)
+    return with_verdicts(exact_duplicates(docs), digests, "inner")
 
 
 def decontamination(spark: SparkSession, folder: str) -> DataFrame:
