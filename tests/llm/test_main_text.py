@@ -1,6 +1,7 @@
 import html
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.helpers import by_id, prose
@@ -90,6 +91,43 @@ def test_a_brief_unmarked_article_is_kept_and_a_page_of_links_is_empty():
     assert main_text(f"{LINKS}<p>Imprint</p>") == ""
 
 
+def test_the_container_of_the_title_stands_in_for_an_unmarked_article():
+    page = f"""<div><h1>Site</h1>A motto</div>{LINKS}<div>{OTHER[:120]}</div>
+        <div><div><h1>Title</h1></div><div>{FIRST}</div><div><pre>{KEYWORDS}</pre></div></div>
+        <div>{OTHER[:120]}</div>"""
+
+    assert main_text(page).split("\n") == ["Title", FIRST, KEYWORDS]
+
+
+def test_text_that_goes_on_after_the_container_of_the_title_is_kept():
+    page = f"{LINKS}<div><h1>Title</h1>{FIRST}</div><div>{SECOND}</div><div>{KEYWORDS}</div>"
+
+    assert main_text(page).split("\n") == ["Title", FIRST, SECOND]
+
+
+@pytest.mark.parametrize("inside, outside", [("", ""), (LINKS, "<div>Imprint</div>")])
+def test_a_wrapper_of_the_page_or_of_a_menu_vouches_for_nothing(inside, outside):
+    page = f"<div><h1>Title</h1><p>{FIRST}<p>{KEYWORDS}{inside}</div>{outside}"
+
+    assert main_text(page).split("\n") == ["Title", FIRST]
+
+
+def test_a_copyright_line_goes_unless_the_article_holds_it():
+    notice = f"© {OTHER[:120].strip()}"
+
+    assert main_text(f"<p>{FIRST}<p>{notice}") == FIRST
+    assert main_text(f"<article><p>{FIRST}<p>{notice}") == f"{FIRST}\n{notice}"
+
+
+def test_the_sample_articles_are_found_without_telling_tags_and_classes(sample):
+    pages = pq.read_table(sample / "pages.parquet")["html"].to_pylist()
+    plain = [re.sub(r"<(/?)(?:article|nav|footer|div)\b[^>]*>", r"<\1div>", page) for page in pages]
+
+    exact = sum(main_text(bare) == main_text(page) for bare, page in zip(plain, pages))
+
+    assert exact >= 0.95 * len(pages)
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, sample):
     found = by_id(queries.html_extraction(spark, str(sample)))
 

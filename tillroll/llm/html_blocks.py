@@ -23,6 +23,8 @@ class Block(NamedTuple):
     region: Region
     heading_level: int
     container: int
+    # How many containers hold both this block and the one before it.
+    shared_depth: int
 
 
 # HTML elements by what they mean for the text.
@@ -99,6 +101,7 @@ class _Element(NamedTuple):
     in_link: bool = False
     heading_level: int = 0
     container: int = 0
+    depth: int = 0
 
 
 class _Splitter:
@@ -108,6 +111,7 @@ class _Splitter:
         self._stack, self._open = [_Element()], Counter()
         self._runs: list[tuple[str, _Element]] = []
         self._after_break = False
+        self._shared_depth = 0
 
     def add_text(self, text: str) -> None:
         if "&" in text:
@@ -136,6 +140,7 @@ class _Splitter:
                 in_link=parent.in_link or (tag == "a" and "href" in attributes.lower()),
                 heading_level=_HEADINGS.get(tag, parent.heading_level),
                 container=position if tag in _CONTAINERS else parent.container,
+                depth=parent.depth + (tag in _CONTAINERS),
             )
         )
 
@@ -145,6 +150,7 @@ class _Splitter:
         remaining = self._open[tag] - 1
         while 0 <= remaining < self._open[tag]:
             self._open[self._stack.pop().tag] -= 1
+        self._shared_depth = min(self._shared_depth, self._stack[-1].depth)
 
     def end_block(self) -> None:
         runs, self._runs = self._runs, []
@@ -154,9 +160,9 @@ class _Splitter:
         if text := " ".join("".join([text for text, _ in runs]).split()):
             linked = sum(len(" ".join(text.split())) for text, element in runs if element.in_link)
             first = next(element for text, element in runs if text.strip())
-            self.blocks.append(
-                Block(text, linked / len(text), first.region, first.heading_level, first.container)
-            )
+            place = first.region, first.heading_level, first.container, self._shared_depth
+            self.blocks.append(Block(text, linked / len(text), *place))
+            self._shared_depth = first.depth
 
 
 def _regions(tag: str, attributes: str, parent: _Element, unwrap: bool) -> tuple[Region, Region]:

@@ -4,9 +4,10 @@ After Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora"
 pass judges each block alone by its length, link density and stop-word density. The second lets the
 undecided blocks inherit from their nearest decided neighbours. Markup is taken as evidence in both:
 what a page itself calls a menu or an advert is bad, and the edges of what it calls its article are
-good neighbours.
+good neighbours. Where nothing is called an article, the container that the title opens serves.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import Enum
@@ -53,9 +54,16 @@ class BlockRules:
     max_link_density: float = 0.5
     stop_words: frozenset[str] = STOP_WORDS
 
+    def text_length(self, block: Block) -> int:
+        """The block's length if it could be part of an article, and 0 for links and furniture."""
+        is_text = block.region > Region.FURNITURE and block.link_density <= self.max_link_density
+        return len(block.text) if is_text else 0
+
     def label(self, block: Block) -> Label:
         if block.link_density > self.max_link_density and not _is_title(block):
             return Label.BAD
+        if block.region < Region.CONTENT and block.text.startswith(("©", "Copyright ©")):
+            return Label.BAD
         if len(block.text) < self.short_length:
             return Label.SHORT
         words = block.text.lower().split()
@@ -101,16 +109,29 @@ def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
 
 def _good_blocks(blocks: list[Block], rules: BlockRules) -> list[Block]:
     region = _main_region(blocks, rules)
-    is_marked = region > Region.UNMARKED
-    if is_marked:
-        blocks = [block for block in blocks if block.region >= region]
-    labels = [rules.label(block) if block.region >= region else Label.BAD for block in blocks]
-    if not is_marked and Label.GOOD not in labels and Label.NEAR_GOOD in labels:
+    if region > Region.UNMARKED:
+        return _within_article([block for block in blocks if block.region >= region], rules)
+
+    labels = [rules.label(block) if block.region is region else Label.BAD for block in blocks]
+    if section := _titled_section(blocks, rules):
+        inside = [b._replace(region=Region.CONTENT) for b in blocks[section] if b.region is region]
+        # The text may go on in a later container, but has to be good on its own there.
+        rest = _second_pass(blocks[section.stop :], labels[section.stop :], edge=Label.BAD)
+        return _within_article(inside, rules) + rest
+
+    if Label.GOOD not in labels and Label.NEAR_GOOD in labels:
         # A brief article has no block that is good alone, so it grows from its best one.
         likely = [number for number, label in enumerate(labels) if label is Label.NEAR_GOOD]
         labels[max(likely, key=lambda number: len(blocks[number].text))] = Label.GOOD
+    return _second_pass(blocks, labels, edge=Label.BAD)
+
+
+def _within_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    return _second_pass(blocks, list(map(rules.label, blocks)), edge=Label.GOOD)
 
-    edge = Label.GOOD if is_marked else Label.BAD
+
+def _second_pass(blocks: list[Block], labels: list[Label], edge: Label) -> list[Block]:
+    """The blocks that are good, or inherit it. Beyond both ends lies a neighbour ``edge``."""
     before = _nearest_decided(blocks, labels, edge)
     after = _nearest_decided(blocks[::-1], labels[::-1], edge)[::-1]
     judged = zip(blocks, labels, before, after)
@@ -123,11 +144,7 @@ def _is_title(block: Block) -> bool:
 
 def _main_region(blocks: list[Block], rules: BlockRules) -> Region:
     """The most specific region that has the page's title, or else a fair part of its text."""
-    prose = [
-        block
-        for block in blocks
-        if block.region > Region.FURNITURE and block.link_density <= rules.max_link_density
-    ]
+    prose = list(filter(rules.text_length, blocks))
     total = sum(len(block.text) for block in prose)
     for region in (Region.ARTICLE, Region.CONTENT):
         inside = [block for block in prose if block.region >= region]
@@ -136,6 +153,31 @@ def _main_region(blocks: list[Block], rules: BlockRules) -> Region:
     return Region.UNMARKED
 
 
+def _titled_section(blocks: list[Block], rules: BlockRules) -> slice | None:
+    """From a title to the end of the smallest container around it with a fair part of the text.
+
+    A container that holds the whole page, or a list of links, says nothing about its blocks.
+    """
+    total = sum(map(rules.text_length, blocks))
+    outermost = min((block.shared_depth for block in blocks[1:]), default=0)
+    depths_after = [*(block.shared_depth for block in blocks[1:]), outermost]
+    title, depth, length = None, math.inf, 0
+    for number, (block, depth_after) in enumerate(zip(blocks, depths_after)):
+        if block.region > Region.FURNITURE:
+            if block.heading_level == 1 and title is None:
+                title, depth, length = number, math.inf, 0
+            elif block.link_density > rules.max_link_density:
+                title = None
+        length += rules.text_length(block)
+        if title is not None and depth_after < depth:
+            if number > title and 3 * length > total:
+                return slice(title, number + 1)
+            depth = depth_after
+            if depth == outermost:
+                title = None
+    return None
+
+
 def _nearest_decided(blocks: list[Block], labels: list[Label], edge: Label) -> list[tuple]:
     """For each block, the label and container of the last good or bad block up to it."""
     nearest, found = (edge, None), []
