@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         # A zone far from UTC and with daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/Santiago",
     }
-    session = build_session("local[*]", options)
+    # As on a cluster, a task that fails runs again.
+    session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("OFF")
     gateway = session.sparkContext._gateway
     yield session
