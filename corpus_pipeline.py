@@ -22,7 +22,6 @@ from tillroll.llm.queries import MIN_QUALITY, quality_model, training_pieces
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.tasks import staging
 from tillroll.llm.winnowing import decontaminate
-from tillroll.sources.scratch import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,13 +59,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written and read again."""
+    """Apply the stages to the folder's ``documents``. What each filter keeps is written down."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     with staging(spark, latest_only=True) as keep:
         for _, stage in filters:
             docs = keep(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        # Packing keeps its own copy of the tokens, so its pieces outlive the staged documents.
+        return last(spark, docs, sf_dir)
 
 
 def main() -> None:
