@@ -1,3 +1,4 @@
+import cProfile
 import itertools
 import zlib
 from collections import Counter, defaultdict
@@ -87,6 +88,19 @@ def test_remembering_words_never_changes_the_ids(encoders, text):
         assert [ids.tolist() for ids in encoder.encode([t.encode() for t in texts])] == expected
 
 
+def test_new_words_are_encoded_without_a_python_call_for_each():
+    definition = vocabulary().read_text()
+    encoder = tokens.Encoder(definition)
+    words = list(map("".join, itertools.product("Tsé", *["anßeK"] * 4, ["", ",", "?!"])))
+    text = " ".join([*words, "it's", "3.14", *words[::7]])
+
+    with cProfile.Profile(builtins=False) as profile:
+        (ids,) = encoder.encode([text.encode()])
+
+    assert ids.tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    assert sum(entry.callcount for entry in profile.getstats()) < len(words) / 10
+
+
 def test_every_window_has_the_target_mixture_until_a_source_runs_out(spark):
     texts = {doc_id: prose(doc_id, 20 + doc_id % 50) for doc_id in range(150)}
     weights = {"source0": 0.6, "source1": 0.3, "source2": 0.1}

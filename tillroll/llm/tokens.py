@@ -3,9 +3,10 @@
 import functools
 import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 from itertools import chain, pairwise
+from operator import attrgetter, itemgetter
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -13,6 +14,9 @@ from tokenizers import Tokenizer
 from tillroll.llm import arrays
 from tillroll.llm.words import AT_WHITE_SPACE, Words
 
+# The ids of some words in a row, and how many each word has.
+Encoded = tuple[np.ndarray, np.ndarray]
+
 # A worker remembers the ids of up to this many words, in 64 bytes each.
 CACHE_SLOTS = 1 << 21
 
@@ -36,8 +40,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self.id_type = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
-        encode_word = self._word_encoder()
-        self._cache = encode_word and _WordCache(encode_word, self.id_type)
+        encode_words = self._word_encoder()
+        self._cache = encode_words and _WordCache(encode_words, self.id_type)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         if self._cache:
@@ -48,8 +52,8 @@ class Encoder:
     def _encode_whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _word_encoder(self) -> Callable[[str], list[int]] | None:
-        """A fast way to encode one word, if the vocabulary is of the kind that allows it."""
+    def _word_encoder(self) -> Callable[[list[str]], Encoded] | None:
+        """A fast way to encode many words, if the vocabulary is of the kind that allows it."""
         tokenizer, model = self._tokenizer, self._tokenizer.model
         marks_word_ends = getattr(model, "end_of_word_suffix", None)
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
@@ -57,17 +61,38 @@ class Encoder:
             return None
         if any(_PLAIN_WORD.fullmatch(token) or token.split() != [token] for token in added):
             return None
-        spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
+        seen = {letter: self._as_the_model_sees(letter) for letter in _LETTERS}
+        known = map(model.id_to_token, range(self.vocabulary_size))
+        ends_word = np.array([(token or "").endswith(marks_word_ends) for token in known])
+        for letter in seen.values():
+            if sum(ends_word[token.id] for token in model.tokenize(letter)) != 1:
+                return None
+        spelling = np.array([seen.get(chr(code), " ").encode() for code in range(256)])
         encode_marks = functools.lru_cache(maxsize=4096)(self._encode_whole)
 
-        def encode_word(word: str) -> list[int]:
-            if not (plain := _PLAIN_WORD.fullmatch(word)):
-                return self._encode_whole(word)
-            stem = model.tokenize(plain[1].translate(spelling))
-            return [token.id for token in stem] + encode_marks(plain[2])
-
-        by_word = list(chain.from_iterable(map(encode_word, _PROBE.split())))
-        return encode_word if by_word == self._encode_whole(_PROBE) else None
+        def respell(stems: Iterable[str]) -> list[str]:
+            letters = np.frombuffer(" ".join([*stems, ""]).encode("latin-1"), np.uint8)
+            return spelling.take(letters).tobytes().translate(None, b"\0").decode().split(" ")[:-1]
+
+        def encode_words(words: list[str]) -> Encoded:
+            # Rare words never stop coming, so a plain one takes no Python call of its own.
+            matches = list(map(_PLAIN_WORD.fullmatch, words))
+            is_plain = np.fromiter(map(bool, matches), bool, len(words))
+            plain, other = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+            matches = list(filter(None, matches))
+            tokens = chain.from_iterable(map(model.tokenize, respell(map(itemgetter(1), matches))))
+            stems = np.fromiter(map(attrgetter("id"), tokens), self.id_type)
+            rests = list(map(encode_marks, map(itemgetter(2), matches)))
+            rests += [self._encode_whole(words[index]) for index in other.tolist()]
+
+            ids = np.concatenate([stems, np.fromiter(chain.from_iterable(rests), self.id_type)])
+            stem_sizes = np.diff(np.flatnonzero(ends_word[stems]), prepend=-1)
+            sizes = np.concatenate([stem_sizes, np.fromiter(map(len, rests), np.int64)])
+            owners = np.repeat(np.concatenate([plain, plain, other]), sizes)
+            return ids[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words))
+
+        by_word, _ = encode_words(_PROBE.split())
+        return encode_words if by_word.tolist() == self._encode_whole(_PROBE) else None
 
     def _as_the_model_sees(self, letter: str) -> str:
         normal = self._tokenizer.normalizer.normalize_str(letter)
@@ -85,8 +110,8 @@ class _WordCache:
     _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
     _SPACES = np.frombuffer(b" " * 8, np.uint64)
 
-    def __init__(self, encode_word: Callable[[str], list[int]], id_type: np.dtype):
-        self._encode_word, self._id_type = encode_word, id_type
+    def __init__(self, encode_words: Callable[[list[str]], Encoded], id_type: np.dtype):
+        self._encode_words = encode_words
         self._room = self._ID_BYTES // id_type.itemsize
         key, ids = ("key", "u8", self._KEY_BYTES // 8), ("ids", id_type, self._room)
         self._slots = np.zeros(CACHE_SLOTS, [key, ("count", "i8"), ids])
@@ -129,13 +154,16 @@ class _WordCache:
         inside_word = self._LOW_BYTES.take(words.ends - starts, mode="clip")
         return (eights[starts] ^ self._SPACES) & inside_word
 
-    def _encode_missed(self, words: Words, missed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        spans = zip(words.starts[missed].tolist(), words.ends[missed].tolist())
-        spelled = [words.data[start:end].decode(errors="replace") for start, end in spans]
-        ids_of = {word: self._encode_word(word) for word in set(spelled)}
-        encoded = [ids_of[word] for word in spelled]
-        ids = np.fromiter(chain.from_iterable(encoded), self._id_type)
-        return ids, np.fromiter(map(len, encoded), np.int64)
+    def _encode_missed(self, words: Words, missed: np.ndarray) -> Encoded:
+        starts = words.starts[missed]
+        with_spaces = arrays.ranges(starts, words.ends[missed] - starts + 1)
+        text = np.frombuffer(words.data, np.uint8).take(with_spaces).tobytes()
+        spelled = text.decode(errors="replace").split(" ")[:-1]
+        numbers = {}
+        chosen = np.array([numbers.setdefault(word, len(numbers)) for word in spelled], np.int64)
+        ids, counts = self._encode_words(list(numbers))
+        firsts = np.cumsum(counts) - counts
+        return ids.take(arrays.ranges(firsts[chosen], counts[chosen])), counts[chosen]
 
 
 @functools.lru_cache(maxsize=1)
