@@ -13,6 +13,11 @@ from tillroll.sources.store import SharingStore, open_store
 
 TASKS = 11
 
+# Jobs, and the keys of their shuffles that carry about as many rows as there are order lines.
+LARGE_SHUFFLES = [
+    ("album_cross_sell", ["item, _part", "customer_id, item", "customer_id, _part"]),
+]
+
 
 @pytest.fixture
 def plans(spark, monkeypatch):
@@ -68,3 +73,25 @@ def test_the_purchases_that_reports_share_are_summed_in_enough_tasks(spark, mess
 
     assert sized_shuffles(*plans) == {"invoice_id", "customer_id, billing_country, track_id"}
     assert_matches_sql(report(spark, store), report, messy)
+
+
+@pytest.mark.parametrize(("name", "keys"), LARGE_SHUFFLES, ids=list(dict(LARGE_SHUFFLES)))
+def test_the_large_shuffles_of_a_job_get_enough_tasks(spark, messy, plans, name, keys):
+    result = JOBS[name](spark, messy)
+    assert sized_shuffles(*plans, physical_plan(result)) >= set(keys)
+    assert_matches_sql(result, JOBS[name], messy)
+
+
+def test_lists_are_shuffled_once_and_summed_exactly_also_for_a_hot_key(spark):
+    rows = spark.range(100_000).selectExpr(
+        "if(id % 2 = 0, -1, id % 100) AS key", "array(id % 7, id % 3) AS item", "array(id) AS value"
+    )
+    sums = F.sum("value"), F.count("*")
+
+    grouped = shuffles.group_elements(
+        rows, "key", ["item", "value"], *sums, keys_from=rows, fan_out=2
+    )
+
+    assert physical_plan(grouped).count("Exchange") == 1
+    plain = rows.select("key", F.inline(F.arrays_zip("item", "value"))).groupBy("key", "item")
+    assert sorted(rows_of(grouped)) == sorted(rows_of(plain.agg(*sums)))
