@@ -95,3 +95,11 @@ def test_lists_are_shuffled_once_and_summed_exactly_also_for_a_hot_key(spark):
     assert physical_plan(grouped).count("Exchange") == 1
     plain = rows.select("key", F.inline(F.arrays_zip("item", "value"))).groupBy("key", "item")
     assert sorted(rows_of(grouped)) == sorted(rows_of(plain.agg(*sums)))
+
+
+def test_order_lines_are_not_shuffled_once_they_carry_names(spark, messy, plans):
+    facts = JOBS["sales_fact_build"](spark, messy)
+
+    after_catalogue, _ = plans[-1].split("Join [track_id")
+    assert "Exchange" not in after_catalogue
+    assert_matches_sql(facts, JOBS["sales_fact_build"], messy)

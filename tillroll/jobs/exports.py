@@ -28,8 +28,9 @@ def sales_fact_build(spark: SparkSession, source: Source, *, output: Output = No
     """
     tables = STORE_SCHEMAS.keys() - {"playlist"}
     folder = output_folder(spark, output, "sales_fact")
+    order = ("track_id", "invoice_id")
     return refresh(
-        StoredTable(spark, folder, partition_by="invoice_month"),
+        StoredTable(spark, folder, partition_by="invoice_month", sort_by=order),
         made_from(spark, source, sorted(tables)),
         lambda: _sales_facts(open_store(spark, source)),
     )
@@ -44,7 +45,7 @@ def _sales_facts(store: Store) -> DataFrame:
         "billing_country",
         month_of("invoice_date").alias("invoice_month"),
     )
-    # The catalogue comes last, so that its long names cross the network as little as possible.
+    # The catalogue comes last, so that its long names are never shuffled along with the lines.
     invoices = lookup(invoices, homes, "customer_id", "left", keys_from=store["invoice"])
     billed = lookup(lines, invoices, "invoice_id", "left")
     catalogue = flat_catalogue(store, "track_name")
