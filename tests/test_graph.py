@@ -1,5 +1,5 @@
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -7,6 +7,7 @@ import pytest
 from tests.helpers import duck, frame_of, rows_of
 from tillroll.operators.bulk import edges_and_bulk
 from tillroll.operators.graph import connected_components, pagerank
+from tillroll.operators.joins import choose_lookup
 from tillroll.reports.affinity import artist_centrality
 from tillroll.sources import scratch
 
@@ -94,3 +95,21 @@ def test_a_bulk_invoice_is_ranked_without_storing_its_pairs(spark, monkeypatch):
     assert [partners for _, partners, _ in ranks] == list((weights > 0).sum(axis=0))
     assert [score for _, _, score in ranks] == pytest.approx(list(scores), rel=1e-3)
     assert max(stored_rows) < 3 * size
+
+
+def test_a_pagerank_step_joins_short_lists_and_not_single_arcs(spark, monkeypatch):
+    joined = []
+
+    def recording_lookup(facts, *arguments, **options):
+        joined.extend(facts.collect())
+        return choose_lookup(facts, *arguments, **options)
+
+    monkeypatch.setattr("tillroll.operators.graph.choose_lookup", recording_lookup)
+    monkeypatch.setattr("tillroll.operators.graph.LIST_ARCS", 40)
+    edges = [(a, b, 1 + a * b % 5) for a, b in combinations(range(1, 40), 2)]
+    edges += [(0, leaf, 1) for leaf in range(1, 200)]
+    graph = frame_of(spark, edges, "item_1 long, item_2 long, weight long")
+
+    assert_close_to_solution(pagerank(graph, 0.85, 1e-3), edges, 1e-3)
+    assert len(joined) == 199 + 5
+    assert max(len(row.target) for row in joined) < 80

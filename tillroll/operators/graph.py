@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 from tillroll.operators.bulk import Twins
 from tillroll.operators.joins import choose_lookup, lookup
 from tillroll.operators.pairs import both_directions
+from tillroll.operators.shuffles import partitioned
 from tillroll.sources.scratch import materialize, scratch_tables
 
+# A node with more arcs than this has them in several lists of about this length.
+LIST_ARCS = 4096
+
 _STEPS_PER_PASS = 5
 _MAX_PASSES = 100
 _STATE = ("partners", "strength", "score", "previous")
 
 Spread = Callable[[DataFrame], DataFrame]
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -91,10 +96,14 @@ def pagerank(
         # takes back what the node sends to itself through its cliques.
         loops = nodes.selectExpr("node", "node AS target", "-cliques AS weight")
         arcs = arcs.unionByName(loops).withColumn("to_clique", F.lit(False))
+        if cliques:
+            inward = cliques.selectExpr("item AS node", "basket AS target", "1 AS weight")
+            arcs = arcs.unionByName(inward.withColumn("to_clique", F.lit(True)))
+        lists = _arc_lists(arcs, nodes, keep)
         restart, stationary = (1 - damping) / size, F.col("strength") / total
         start = restart + damping * stationary
         state = nodes.withColumns({"score": start, "previous": start})
-        spread = _through_cliques(arcs, state, cliques) if cliques else _along_arcs(arcs, state)
+        spread = _through_cliques(lists, state, cliques) if cliques else _along_arcs(lists, state)
 
         # A residual of at most e * (1 - damping) * (1 / size + stationary) everywhere means an
         # error of at most e * (score + stationary) everywhere.
@@ -132,24 +141,40 @@ def _degrees(arcs: DataFrame, cliques: DataFrame | None) -> DataFrame:
     return parts.groupBy("node").agg(*sums)
 
 
-def _along_arcs(arcs: DataFrame, like: DataFrame) -> Spread:
+def _arc_lists(arcs: DataFrame, nodes: DataFrame, keep: Keep) -> DataFrame:
+    """Each node's arcs as written arrays, so that a step joins a row per node and not per arc."""
+    parts = F.ceil((F.col("partners") + F.col("cliques")) / LIST_ARCS).alias("parts")
+    hubs = keep(nodes.select("node", parts).where(F.col("parts") > 1))
+    if not hubs.isEmpty():
+        part = F.pmod(F.hash("target"), "parts")
+        arcs = lookup(arcs, hubs, "node", "left").withColumn("part", part).drop("parts")
+    keys = arcs.drop("target", "weight").columns
+    listed = F.collect_list(F.struct("target", "weight")).alias("arcs")
+    lists = partitioned(arcs, *keys).groupBy(*keys).agg(listed)
+    return keep(lists.select("node", "to_clique", "arcs.target", "arcs.weight"))
+
+
+def _along_arcs(lists: DataFrame, like: DataFrame) -> Spread:
     """Gives each node, and each clique that arcs lead to, its ``inflow`` from a state."""
-    join = choose_lookup(arcs, like, "node")
+    join = choose_lookup(lists, like, "node", narrow=False)
     inflow = F.sum(F.col("score") * F.col("weight") / F.col("strength")).alias("inflow")
     is_loop = (F.col("node") == F.col("target")) & ~F.col("to_clique")
     own = [F.max(F.when(is_loop, F.col(name))).alias(name) for name in _STATE]
 
     def spread(state: DataFrame) -> DataFrame:
-        arriving = join(arcs, state.select("node", *_STATE)).groupBy("to_clique", "target")
+        arriving = (
+            join(lists, state.select("node", *_STATE))
+            .select("node", "to_clique", *_STATE, F.inline(F.arrays_zip("target", "weight")))
+            .groupBy("to_clique", "target")
+        )
         return arriving.agg(inflow, *own).withColumnRenamed("target", "node")
 
     return spread
 
 
-def _through_cliques(arcs: DataFrame, like: DataFrame, cliques: DataFrame) -> Spread:
+def _through_cliques(lists: DataFrame, like: DataFrame, cliques: DataFrame) -> Spread:
     """Adds a second hop, which takes each clique's sum to its items and leaves nodes in place."""
-    inward = cliques.selectExpr("item AS node", "basket AS target", "1 AS weight")
-    first_hop = _along_arcs(arcs.unionByName(inward.withColumn("to_clique", F.lit(True))), like)
+    first_hop = _along_arcs(lists, like)
     stop = F.concat_ws(":", "to_clique", "node").alias("stop")
     routes = cliques.selectExpr("true AS to_clique", "basket AS node", "item")
     routes = routes.union(like.selectExpr("false", "node", "node"))
