@@ -16,6 +16,7 @@ TASKS = 11
 # Jobs, and the keys of their shuffles that carry about as many rows as there are order lines.
 LARGE_SHUFFLES = [
     ("album_cross_sell", ["item, _part", "customer_id, item", "customer_id, _part"]),
+    ("affinity_report", ["track_id", "basket"]),
 ]
 
 
