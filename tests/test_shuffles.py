@@ -17,6 +17,7 @@ TASKS = 11
 LARGE_SHUFFLES = [
     ("album_cross_sell", ["item, _part", "customer_id, item", "customer_id, _part"]),
     ("affinity_report", ["track_id", "basket"]),
+    ("artist_pairs", ["track_id", "basket"]),
 ]
 
 
