@@ -18,6 +18,7 @@ LARGE_SHUFFLES = [
     ("album_cross_sell", ["item, _part", "customer_id, item", "customer_id, _part"]),
     ("affinity_report", ["track_id", "basket"]),
     ("artist_pairs", ["track_id", "basket"]),
+    ("genre_pairs", ["track_id", "basket"]),
 ]
 
 
