@@ -19,6 +19,7 @@ LARGE_SHUFFLES = [
     ("affinity_report", ["track_id", "basket"]),
     ("artist_pairs", ["track_id", "basket"]),
     ("genre_pairs", ["track_id", "basket"]),
+    ("stream_genre_pairs", ["track_id", "basket"]),
 ]
 
 

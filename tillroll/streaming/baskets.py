@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import lookup
 from tillroll.operators.merging import add_by
 from tillroll.operators.pairs import basket_pairs
+from tillroll.operators.shuffles import spread
 from tillroll.plans.baskets import as_members, basket_lines
 from tillroll.plans.catalogue import GENRE, genres_in_use
 from tillroll.sources.folders import Folder
@@ -49,9 +50,8 @@ def stream_genre_pairs(
 def _gained_pairs(old: DataFrame, new: DataFrame, genres: int) -> DataFrame:
     """How much each pair's frequency rises when baskets with ``old`` lines get ``new`` ones."""
     lines = old.withColumn("before", F.col("lines")).unionByName(new.withColumn("before", F.lit(0)))
-    members = lines.groupBy("basket", "item").agg(
-        F.sum("before").alias("before"), F.sum("lines").alias("after")
-    )
+    cells = spread(lines, "basket").groupBy("basket", "item")
+    members = cells.agg(F.sum("before").alias("before"), F.sum("lines").alias("after"))
     first, second = F.col("first"), F.col("second")
     gain = first["after"] * second["after"] - first["before"] * second["before"]
     return (
