@@ -20,6 +20,7 @@ LARGE_SHUFFLES = [
     ("artist_pairs", ["track_id", "basket"]),
     ("genre_pairs", ["track_id", "basket"]),
     ("stream_genre_pairs", ["track_id", "basket"]),
+    ("market_charts", ["invoice_id", "track_id"]),
 ]
 
 
