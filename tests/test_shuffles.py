@@ -21,6 +21,7 @@ LARGE_SHUFFLES = [
     ("genre_pairs", ["track_id", "basket"]),
     ("stream_genre_pairs", ["track_id", "basket"]),
     ("market_charts", ["invoice_id", "track_id"]),
+    ("top_track_per_customer", ["invoice_id", "customer_id, track_id", "track_id", "customer_id"]),
 ]
 
 
