@@ -22,6 +22,7 @@ LARGE_SHUFFLES = [
     ("stream_genre_pairs", ["track_id", "basket"]),
     ("market_charts", ["invoice_id", "track_id"]),
     ("top_track_per_customer", ["invoice_id", "customer_id, track_id", "track_id", "customer_id"]),
+    ("artist_affinity_groups", ["track_id", "item", "basket"]),
 ]
 
 

@@ -55,7 +55,8 @@ def similar_items(members: DataFrame, threshold: float, min_shared: int = 1) ->
     typical = breadths.agg(F.sum(F.col("breadth") ** 2) / F.sum("breadth")).first()[0]
     if typical is None or typical <= NARROW_BASKET:
         sizes = members.groupBy("item").agg(F.count("*").alias("size"))
-        pairs = _meetings(lookup(members, sizes, "item"), bar).withColumnRenamed("seen", "shared")
+        pairs = _meetings(lookup(members, sizes, "item"), bar, sizes_from=members)
+        pairs = pairs.withColumnRenamed("seen", "shared")
     else:
         pairs = _search(_with_cutoffs(members, breadths, bar), bar)
     return pairs.where(bar.met_in_pair(F.col("shared"))).select(
@@ -66,14 +67,16 @@ def similar_items(members: DataFrame, threshold: float, min_shared: int = 1) ->
     )
 
 
-def _meetings(members: DataFrame, bar: _Bar, *kept: str) -> DataFrame:
+def _meetings(
+    members: DataFrame, bar: _Bar, *kept: str, sizes_from: DataFrame | None = None
+) -> DataFrame:
     """Count the baskets in which an ``item`` is ``seen`` with a ``partner`` of comparable size.
 
     The item is the member of the two whose columns sort first. It brings its ``kept`` columns.
     """
     lead, other = F.least("first", "second"), F.greatest("first", "second")
     return (
-        basket_pairs(members)
+        basket_pairs(members, sizes_from=sizes_from)
         .withColumn("sizes", F.col("first.size") + F.col("second.size"))
         .where(bar.met_in_pair(F.least("first.size", "second.size")))
         .groupBy(
