@@ -23,6 +23,7 @@ LARGE_SHUFFLES = [
     ("market_charts", ["invoice_id", "track_id"]),
     ("top_track_per_customer", ["invoice_id", "customer_id, track_id", "track_id", "customer_id"]),
     ("artist_affinity_groups", ["track_id", "item", "basket"]),
+    ("album_pairs", ["track_id", "basket"]),
 ]
 
 
