@@ -24,6 +24,7 @@ LARGE_SHUFFLES = [
     ("top_track_per_customer", ["invoice_id", "customer_id, track_id", "track_id", "customer_id"]),
     ("artist_affinity_groups", ["track_id", "item", "basket"]),
     ("album_pairs", ["track_id", "basket"]),
+    ("top_tracks", ["invoice_id"]),
 ]
 
 
