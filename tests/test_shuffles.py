@@ -25,6 +25,7 @@ LARGE_SHUFFLES = [
     ("artist_affinity_groups", ["track_id", "item", "basket"]),
     ("album_pairs", ["track_id", "basket"]),
     ("top_tracks", ["invoice_id"]),
+    ("genre_sales_share", ["customer_id", "invoice_id"]),
 ]
 
 
