@@ -26,6 +26,7 @@ LARGE_SHUFFLES = [
     ("album_pairs", ["track_id", "basket"]),
     ("top_tracks", ["invoice_id"]),
     ("genre_sales_share", ["customer_id", "invoice_id"]),
+    ("genre_sales_rank", ["invoice_id"]),
 ]
 
 
