@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.helpers import assert_matches_sql, physical_plan, settings
-from tillroll.operators import joins
+from tests.helpers import assert_matches_sql, inspecting_writes, physical_plan, rows_of, settings
+from tillroll.operators import joins, pairs
+from tillroll.operators.shuffles import sum_by
 from tillroll.plans.catalogue import tracks
 from tillroll.registry import JOBS
 from tillroll.sources.store import open_store
@@ -35,3 +36,41 @@ def test_copies_of_tracks_are_dropped_in_enough_tasks(spark, messy, large):
     assert not any("track_id" in keys for keys in unsized_shuffles(result))
     assert unsized_shuffles(tracks(open_store(spark, messy), "album_id")) == set()
     assert_matches_sql(result, JOBS["genre_pairs"], messy)
+
+
+@pytest.mark.parametrize("name", ["album_pairs", "artist_pairs"])
+def test_pairs_of_many_items_are_summed_in_enough_tasks(spark, messy, large, name):
+    result = JOBS[name](spark, messy)
+    assert unsized_shuffles(result) == set()
+    assert_matches_sql(result, JOBS[name], messy)
+
+
+def test_pairs_of_few_items_are_summed_before_their_shuffle(spark, messy, large):
+    plan = physical_plan(JOBS["genre_pairs"](spark, messy))
+    assert plan.index("Exchange") < plan.index("partial_sum")
+
+
+def test_crowded_baskets_are_looked_for_in_enough_tasks(spark, large):
+    members = spark.range(40).selectExpr("if(id < 10, -1, id) AS basket", "id AS item")
+    written = []
+
+    with inspecting_writes(written.append):
+        ordinary, crowded = pairs.split_by_size(members, 9)
+
+    assert re.findall(r"hashpartitioning\(basket#\d+L, (\d+)\)", written[0]) == [str(TASKS)]
+    assert (ordinary.count(), crowded.count()) == (30, 10)
+
+
+def test_hot_keys_are_summed_in_parts_and_exactly(spark, large):
+    rows = spark.range(100_000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 100 END AS key",
+        "id AS value",
+        "if(id % 3 = 1, 1, NULL) AS gaps",
+    )
+
+    sums = sum_by(rows, ["key"], ["value", "gaps"], keys_from=rows)
+
+    assert re.search(r"hashpartitioning\(key#\d+L, _part", physical_plan(sums))
+    assert unsized_shuffles(sums) == set()
+    plain = rows.groupBy("key").sum("value", "gaps")
+    assert sorted(rows_of(sums), key=str) == sorted(rows_of(plain), key=str)
