@@ -8,6 +8,7 @@ from tests.helpers import assert_matches_sql, inspecting_writes, physical_plan,
 from tillroll.operators import joins, pairs
 from tillroll.operators.shuffles import sum_by
 from tillroll.plans.catalogue import tracks
+from tillroll.plans.sales import tracks_billed_to
 from tillroll.registry import JOBS
 from tillroll.sources.store import open_store
 
@@ -23,6 +24,13 @@ def large(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def hits(monkeypatch):
+    """Makes a few lines enough for a track to be a hit."""
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
+    monkeypatch.setattr(joins, "PROBE_FRACTION", 0.5)
+
+
 def unsized_shuffles(rows) -> set[str]:
     """The keys of the shuffles whose number of tasks does not follow the input."""
     plain = re.sub(r"#\d+L?", "", physical_plan(rows))
@@ -74,3 +82,12 @@ def test_hot_keys_are_summed_in_parts_and_exactly(spark, large):
     assert unsized_shuffles(sums) == set()
     plain = rows.groupBy("key").sum("value", "gaps")
     assert sorted(rows_of(sums), key=str) == sorted(rows_of(plain), key=str)
+
+
+def test_tracks_billed_to_a_country_are_summed_in_enough_tasks(spark, messy, large, hits):
+    totals = tracks_billed_to(open_store(spark, messy), "USA")
+
+    assert unsized_shuffles(totals) == set()
+    assert re.search(r"hashpartitioning\(track_id#\d+L, _part", physical_plan(totals))
+    for name in ("top_tracks", "market_charts"):
+        assert_matches_sql(JOBS[name](spark, messy), JOBS[name], messy)
