@@ -91,3 +91,11 @@ def test_tracks_billed_to_a_country_are_summed_in_enough_tasks(spark, messy, lar
     assert re.search(r"hashpartitioning\(track_id#\d+L, _part", physical_plan(totals))
     for name in ("top_tracks", "market_charts"):
         assert_matches_sql(JOBS[name](spark, messy), JOBS[name], messy)
+
+
+def test_tracks_sold_to_residents_are_summed_in_enough_tasks(spark, messy, large, hits):
+    result = JOBS["genre_sales_share"](spark, messy)
+
+    assert unsized_shuffles(result) == {"genre_id"}
+    assert re.search(r"hashpartitioning\(track_id#\d+L, _part", physical_plan(result))
+    assert_matches_sql(result, JOBS["genre_sales_share"], messy)
