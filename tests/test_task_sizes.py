@@ -99,3 +99,22 @@ def test_tracks_sold_to_residents_are_summed_in_enough_tasks(spark, messy, large
     assert unsized_shuffles(result) == {"genre_id"}
     assert re.search(r"hashpartitioning\(track_id#\d+L, _part", physical_plan(result))
     assert_matches_sql(result, JOBS["genre_sales_share"], messy)
+
+
+def test_genres_are_ranked_from_tracks_in_enough_tasks(spark, messy, large, hits):
+    result = JOBS["genre_sales_rank"](spark, messy)
+    assert not any("track_id" in keys for keys in unsized_shuffles(result))
+    assert_matches_sql(result, JOBS["genre_sales_rank"], messy)
+
+
+def test_a_large_catalogue_in_small_files_is_not_sent_to_every_task(spark, messy, tmp_path):
+    songs = spark.range(100_000, numPartitions=1).selectExpr(
+        "id AS track_id", "'' AS name", "1L AS album_id", "1L AS genre_id"
+    )
+    songs.write.parquet(str(tmp_path / "track"))
+    store = open_store(spark, messy).replacing(track=spark.read.parquet(str(tmp_path / "track")))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        plan = physical_plan(JOBS["genre_sales_rank"](spark, store))
+
+    assert re.findall(r"(\w+Join) \[track_id", plan) == ["SortMergeJoin"]
